@@ -117,8 +117,20 @@ def upsert_latest_stays(spark: SparkSession, data_dir: str, table_path: str | No
     return table.read().select(P.KEY, P.TARGET, "file_name", "arrived_at")
 
 
+def ingest_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Convert the present delivered lines into a headed CSV table of the 98 fields
+    (replacing earlier output at ``output``) and read key columns back from it."""
+    from chargewise.plans import jobs
+    from chargewise.sources.tables import table_path
+
+    layout = read_layout(spark, data_dir)
+    out = output or fresh_path(spark, "ingested-csv")
+    jobs.ingest(spark, table_path(data_dir, DISCHARGE_LINES), out, layout)
+    return jobs.read_ingested(spark, out, layout).select(P.KEY, P.HOSPITAL, P.TARGET, P.FIRST_DIAGNOSIS)
+
+
 __all__ = [
     "approx_distinct_stays_by_hospital", "cohort_from_lines", "duplicate_deliveries", "duplicate_stay_keys",
-    "first_arrival_lines", "fixed_width_parse", "hospital_volume", "layout_check", "latest_per_key",
+    "first_arrival_lines", "fixed_width_parse", "hospital_volume", "ingest_job", "layout_check", "latest_per_key",
     "parse_quarantine", "upsert_latest_stays",
 ]

@@ -5,7 +5,7 @@ layout table rather than restating it.
 """
 
 
-def _field(name: str, value: str = "value") -> str:
+def field_sql(name: str, value: str = "value") -> str:
     start = f"(SELECT start_pos FROM layout_fields WHERE field_name = '{name}')"
     width = f"(SELECT width FROM layout_fields WHERE field_name = '{name}')"
     return f"nullif(trim(substring({value}, {start}, {width}), ' '), '')"
@@ -50,19 +50,19 @@ FROM d GROUP BY file_name HAVING count(*) >= 2
 
 DUPLICATE_STAY_KEYS_SQL = f"""
 SELECT KEY_NIS, count(*) AS copies, count(DISTINCT value) AS versions
-FROM (SELECT {_field('KEY_NIS')} AS KEY_NIS, value FROM {PRESENT})
+FROM (SELECT {field_sql('KEY_NIS')} AS KEY_NIS, value FROM {PRESENT})
 WHERE KEY_NIS IS NOT NULL GROUP BY KEY_NIS HAVING count(*) >= 2
 """
 
 HOSPITAL_VOLUME_SQL = f"""
 SELECT HOSP_NIS, count(*) AS lines, count(DISTINCT KEY_NIS) AS stays
-FROM (SELECT {_field('HOSP_NIS')} AS HOSP_NIS, {_field('KEY_NIS')} AS KEY_NIS FROM {PRESENT})
+FROM (SELECT {field_sql('HOSP_NIS')} AS HOSP_NIS, {field_sql('KEY_NIS')} AS KEY_NIS FROM {PRESENT})
 GROUP BY HOSP_NIS
 """
 
 UPSERT_LATEST_STAYS_SQL = f"""
 SELECT KEY_NIS, arg_max(TOTCHG, w) AS TOTCHG, arg_max(file_name, w) AS file_name, arg_max(arrived_at, w) AS arrived_at
-FROM (SELECT {_field('KEY_NIS')} AS KEY_NIS, {_field('TOTCHG')} AS TOTCHG, file_name, arrived_at,
+FROM (SELECT {field_sql('KEY_NIS')} AS KEY_NIS, {field_sql('TOTCHG')} AS TOTCHG, file_name, arrived_at,
              (arrived_at, line_no, value, file_name) AS w FROM discharge_lines)
 WHERE KEY_NIS IS NOT NULL GROUP BY KEY_NIS
 """
@@ -70,7 +70,7 @@ WHERE KEY_NIS IS NOT NULL GROUP BY KEY_NIS
 _NUMERICS = ("AGE", "AGE_NEONATE", "AMONTH", "AWEEKEND", "DIED", "DQTR", "ELECTIVE", "FEMALE",
              "HCUP_ED", "I10_NDX", "I10_NECAUSE", "I10_NPR", "LOS", "TOTCHG")
 _PARSED = ", ".join(
-    f"{_field(c)} AS {c}" for c in ("KEY_NIS", "I10_DX1", "I10_DX2", "I10_PR1", "I10_PR2", *_NUMERICS)
+    f"{field_sql(c)} AS {c}" for c in ("KEY_NIS", "I10_DX1", "I10_DX2", "I10_PR1", "I10_PR2", *_NUMERICS)
 )
 
 COHORT_FROM_LINES_SQL = (
@@ -82,7 +82,7 @@ COHORT_FROM_LINES_SQL = (
 )
 
 INGEST_JOB_SQL = f"""
-SELECT {_field('KEY_NIS')} AS KEY_NIS, {_field('HOSP_NIS')} AS HOSP_NIS, {_field('TOTCHG')} AS TOTCHG,
-       {_field('I10_DX1')} AS I10_DX1
+SELECT {field_sql('KEY_NIS')} AS KEY_NIS, {field_sql('HOSP_NIS')} AS HOSP_NIS, {field_sql('TOTCHG')} AS TOTCHG,
+       {field_sql('I10_DX1')} AS I10_DX1
 FROM {PRESENT}
 """

@@ -1,0 +1,74 @@
+"""Exactly-once outputs for ``foreachBatch`` streams.
+
+Each micro-batch writes its outputs to new folders and then appends one record per
+output to a commit log. Readers see only committed folders, so a batch that failed
+half-way leaves nothing visible, and a batch replayed after a restart (same batch
+id, same input files) is recognised and skipped. Nothing is ever deleted or
+overwritten, and every write is an ordinary Spark job on the executors.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType(), False),
+        T.StructField("name", T.StringType(), False),
+        T.StructField("path", T.StringType(), False),
+    ]
+)
+
+
+class BatchLog:
+    """Committed per-batch outputs below ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log_path = f"{self.root}/_commits"
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.log_path)
+        except AnalysisException:
+            return None
+
+    def is_committed(self, batch_id: int) -> bool:
+        log = self._commits()
+        return log is not None and not log.filter(F.col("batch_id") == batch_id).isEmpty()
+
+    def paths(self, name: str, before: int | None = None) -> list[str]:
+        """Committed folders of one output (one per batch), optionally of earlier batches only.
+
+        One path per batch reaches the driver; the rows stay in the folders.
+        """
+        log = self._commits()
+        if log is None:
+            return []
+        log = log.filter(F.col("name") == name)
+        if before is not None:
+            log = log.filter(F.col("batch_id") < before)
+        firsts = log.groupBy("batch_id").agg(F.min("path").alias("path")).orderBy("batch_id")
+        return [r["path"] for r in firsts.collect()]
+
+    def read(self, name: str, schema: T.StructType | str, before: int | None = None) -> DataFrame:
+        """All committed rows of one output (an empty frame before the first commit)."""
+        paths = self.paths(name, before)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def commit(self, batch_id: int, outputs: dict[str, DataFrame]) -> None:
+        """Write each output to a new folder, then record them all in one log append."""
+        records = []
+        for name, df in outputs.items():
+            path = f"{self.root}/{name}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+            df.write.mode("errorifexists").parquet(path)
+            records.append((batch_id, name, path))
+        self.spark.createDataFrame(records, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
