@@ -206,13 +206,16 @@ def stream_hospital_volume(spark: SparkSession, landing: str, state: str, layout
     return parts.groupBy(P.HOSPITAL).agg(F.sum("lines").cast("bigint").alias("lines"))
 
 
-def stream_invalid_counts(spark: SparkSession, landing: str, state: str, layout: Layout, files_per_batch: int | None = 1) -> DataFrame:
+def stream_invalid_counts(
+    spark: SparkSession, landing: str, state: str, layout: Layout, files_per_batch: int | None = 1,
+    numerics: Sequence[str] = P.VALIDATED_NUMERICS,
+) -> DataFrame:
     """Running NULL and invalid counts per numeric field; every field is listed, with
     zeros before any line arrives."""
-    log = run_arrivals(spark, landing, state, invalid_counts_handler(layout), files_per_batch)
+    log = run_arrivals(spark, landing, state, invalid_counts_handler(layout, numerics), files_per_batch)
     parts = log.read("counts", "column string, lines bigint, nulls bigint, invalid bigint")
     totals = parts.groupBy("column").agg(*[F.sum(c).alias(c) for c in ("lines", "nulls", "invalid")])
-    names = spark.createDataFrame([(c, i) for i, c in enumerate(P.VALIDATED_NUMERICS)], "column string, pos int")
+    names = spark.createDataFrame([(c, i) for i, c in enumerate(numerics)], "column string, pos int")
     return (
         names.join(totals, "column", "left")
         .orderBy("pos")
