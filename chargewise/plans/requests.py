@@ -7,6 +7,7 @@ with a NULL prediction, so a bad request never stops the others.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,9 +92,9 @@ def request_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def score_checked(checked: DataFrame, model_path: str) -> DataFrame:
-    """Score checked requests with a saved model: request_id, prediction, error."""
-    trees = trees_of(jobs.load_model(model_path))
+def score_checked(checked: DataFrame, model: PipelineModel | str) -> DataFrame:
+    """Score checked requests with a fitted or saved model: request_id, prediction, error."""
+    trees = trees_of(jobs.load_model(model) if isinstance(model, str) else model)
     good = checked.filter(F.col("error").isNull()).withColumn("features", array_to_vector("values"))
     scored = trees.transform(good).select("request_id", "prediction", "error")
     bad = checked.filter(F.col("error").isNotNull()).select(
@@ -107,6 +108,6 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     prediction and a reason."""
     from chargewise.plans.modeling import saved_model
 
-    path = saved_model(spark, data_dir)
-    width = trees_of(jobs.load_model(path)).numFeatures
-    return score_checked(checked_requests(requests(spark, data_dir), width), path)
+    model = jobs.load_model(saved_model(spark, data_dir))
+    width = trees_of(model).numFeatures
+    return score_checked(checked_requests(requests(spark, data_dir), width), model)

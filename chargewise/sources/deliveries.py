@@ -28,7 +28,9 @@ def _chosen_delivery(lines: DataFrame, latest: bool) -> DataFrame:
     chosen = lines.groupBy("file_name").agg(pick("arrived_at").alias("arrived_at"))
     # One row per file: adaptive execution broadcasts it when the measured size is small
     # and falls back to a (skew-split) sort-merge join otherwise.
-    return lines.join(chosen, ["file_name", "arrived_at"], "left_semi").dropDuplicates(list(LINE_KEY))
+    # Copies are identical rows, so a plain distinct (a hash aggregate on the whole row,
+    # partial per task) removes them.
+    return lines.join(chosen, ["file_name", "arrived_at"], "left_semi").distinct()
 
 
 def present_lines(lines: DataFrame) -> DataFrame:

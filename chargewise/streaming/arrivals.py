@@ -276,13 +276,14 @@ def stream_score_requests(
     from chargewise.plans.jobs import load_model
     from chargewise.plans.requests import checked_requests, score_checked
 
-    width = trees_of(load_model(model_path)).numFeatures
+    model = load_model(model_path)
+    width = trees_of(model).numFeatures
     log = BatchLog(spark, f"{state}/out")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
             return
-        log.commit(batch_id, {"scores": score_checked(checked_requests(batch, width), model_path)})
+        log.commit(batch_id, {"scores": score_checked(checked_requests(batch, width), model)})
 
     run_batches(read_landing(spark, landing, REQUEST_SCHEMA, files_per_batch), f"{state}/checkpoint", process)
     return log.read("scores", "request_id bigint, prediction double, error string")
