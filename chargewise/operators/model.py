@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from chargewise import presets as P
 from chargewise.operators.features import feature_stages
+from chargewise.session import shared_root
 
 # Tree settings of the charge model: 15 rounds of squared-error boosting.
 MAX_DEPTH = 6
@@ -65,6 +66,8 @@ def fit_charge_model(
 
     Raises ``ValueError`` on an empty training set rather than fitting nothing.
     """
+    # Boosting cuts its lineage every few rounds into the shared checkpoint folder.
+    shared_root(train.sparkSession)
     pruned = train.select(*training_columns(numeric, categorical)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if pruned.isEmpty():

@@ -103,11 +103,18 @@ class StayTable:
         if batch_id is not None and batch_id in batches:
             return version
         incoming = arrivals.select(*RAW_COLUMNS).withColumn(P.KEY, field_text(self.layout.field(P.KEY)))
-        if path is not None:
-            current = self.spark.read.parquet(path).select(P.KEY, *RAW_COLUMNS)
-            incoming = current.unionByName(incoming)
-        merged = latest_per_key(incoming)
-        table = parse_lines(merged, self.layout, keep=RAW_COLUMNS)
+        incoming = incoming.filter(F.col(P.KEY).isNotNull())
+        if path is None:
+            table = parse_lines(latest_per_key(incoming), self.layout, keep=RAW_COLUMNS)
+        else:
+            # Only stays named by the arrivals can change. Their current rows join the
+            # merge; all other rows are carried over without a shuffle when the set of
+            # touched keys is small enough for Spark to broadcast.
+            current = self.spark.read.parquet(path)
+            touched = incoming.select(P.KEY).distinct()
+            kept = current.join(touched, P.KEY, "left_anti")
+            merged = latest_per_key(current.select(P.KEY, *RAW_COLUMNS).join(touched, P.KEY, "left_semi").unionByName(incoming))
+            table = kept.unionByName(parse_lines(merged, self.layout, keep=RAW_COLUMNS))
         new_version = version + 1
         new_path = f"{self.root}/v{new_version:08d}-{uuid.uuid4().hex[:8]}"
         table.write.mode("errorifexists").parquet(new_path)

@@ -2,10 +2,10 @@
 
 Both take their paths as arguments and can be started with ``spark-submit``::
 
-    spark-submit -m chargewise.plans.jobs ingest --source LINES --layout LAYOUT --output CSV_DIR
-    spark-submit -m chargewise.plans.jobs build-model --source RECORDS --diagnosis Z38 --model-root DIR
+    spark-submit chargewise/plans/jobs.py ingest --source LINES --layout LAYOUT --output CSV_DIR
+    spark-submit chargewise/plans/jobs.py build-model --source RECORDS --diagnosis Z38 --model-root DIR
 
-(or ``python -m chargewise.plans.jobs ...`` with a local session).
+(ship the package with ``--py-files``), or ``python -m chargewise.plans.jobs ...`` locally.
 """
 
 from __future__ import annotations

@@ -93,14 +93,20 @@ def request_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_checked(checked: DataFrame, model: PipelineModel | str) -> DataFrame:
-    """Score checked requests with a fitted or saved model: request_id, prediction, error."""
+    """Score checked requests with a fitted or saved model: request_id, prediction, error.
+
+    One pass: a request that cannot be scored carries a zero vector through the trees
+    and gets a NULL prediction, so the table is read and checked once.
+    """
     trees = trees_of(jobs.load_model(model) if isinstance(model, str) else model)
-    good = checked.filter(F.col("error").isNull()).withColumn("features", array_to_vector("values"))
-    scored = trees.transform(good).select("request_id", "prediction", "error")
-    bad = checked.filter(F.col("error").isNotNull()).select(
-        "request_id", F.lit(None).cast("double").alias("prediction"), "error"
+    placeholder = F.array_repeat(F.lit(0.0), trees.numFeatures)
+    vectors = checked.withColumn(
+        "features", array_to_vector(F.when(F.col("error").isNull(), F.col("values")).otherwise(placeholder))
+    )
+    scored = trees.transform(vectors)
+    return scored.select(
+        "request_id", F.when(F.col("error").isNull(), F.col("prediction")).alias("prediction"), "error"
     )
-    return scored.unionByName(bad)
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,9 @@ FILES_SCHEMA = T.StructType(
 
 Handler = Callable[[DataFrame, int], dict[str, DataFrame]]
 
+# The seen-files registry is rewritten into one folder every this many batches.
+COMPACT_EVERY = 16
+
 
 def read_landing(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     """A stream over Parquet files arriving in ``landing``, oldest first."""
@@ -90,6 +93,8 @@ def run_arrivals(
             new_files = firsts.join(seen, "file_name", "left_anti")
             lines = batch.join(new_files, ["file_name", "arrived_at"], "left_semi").dropDuplicates(list(LINE_KEY))
             log.commit(batch_id, {"files": new_files, **handler(lines, batch_id)})
+            if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+                log.compact("files", FILES_SCHEMA, batch_id)
         finally:
             batch.unpersist()
 

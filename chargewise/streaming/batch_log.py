@@ -5,6 +5,11 @@ output to a commit log. Readers see only committed folders, so a batch that fail
 half-way leaves nothing visible, and a batch replayed after a restart (same batch
 id, same input files) is recognised and skipped. Nothing is ever deleted or
 overwritten, and every write is an ordinary Spark job on the executors.
+
+The log is read once per run and then kept in memory (one small record per batch
+and output). An output read again by every batch, such as a registry of seen
+files, can be compacted: its rows up to a batch are rewritten into one folder, so a
+reader opens that folder plus the few written since, not one folder per batch.
 """
 
 from __future__ import annotations
@@ -13,7 +18,6 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMIT_SCHEMA = T.StructType(
@@ -23,6 +27,7 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("path", T.StringType(), False),
     ]
 )
+_COMPACT = "@compact"
 
 
 class BatchLog:
@@ -32,30 +37,38 @@ class BatchLog:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_commits"
+        self._records: list[tuple[int, str, str]] | None = None
 
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            return None
+    def _log(self) -> list[tuple[int, str, str]]:
+        if self._records is None:
+            try:
+                rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.log_path).collect()
+            except AnalysisException:
+                rows = []
+            self._records = [(int(r[0]), r[1], r[2]) for r in rows]
+        return self._records
 
     def is_committed(self, batch_id: int) -> bool:
-        log = self._commits()
-        return log is not None and not log.filter(F.col("batch_id") == batch_id).isEmpty()
+        return any(b == batch_id for b, _, _ in self._log())
 
     def paths(self, name: str, before: int | None = None) -> list[str]:
-        """Committed folders of one output (one per batch), optionally of earlier batches only.
+        """Committed folders holding the rows of one output from batches before ``before``.
 
-        One path per batch reaches the driver; the rows stay in the folders.
+        Uses the newest compaction that covers only such batches, plus the folders
+        committed after it; one path per batch or compaction reaches the driver.
         """
-        log = self._commits()
-        if log is None:
-            return []
-        log = log.filter(F.col("name") == name)
-        if before is not None:
-            log = log.filter(F.col("batch_id") < before)
-        firsts = log.groupBy("batch_id").agg(F.min("path").alias("path")).orderBy("batch_id")
-        return [r["path"] for r in firsts.collect()]
+        records = [r for r in self._log() if before is None or r[0] < before]
+        compacted = [r for r in records if r[1] == name + _COMPACT]
+        upto = -1
+        chosen: list[str] = []
+        if compacted:
+            upto, _, path = max(compacted)
+            chosen.append(path)
+        per_batch: dict[int, str] = {}
+        for b, n, p in records:
+            if n == name and b > upto:
+                per_batch[b] = min(p, per_batch.get(b, p))
+        return chosen + [per_batch[b] for b in sorted(per_batch)]
 
     def read(self, name: str, schema: T.StructType | str, before: int | None = None) -> DataFrame:
         """All committed rows of one output (an empty frame before the first commit)."""
@@ -64,6 +77,10 @@ class BatchLog:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _append(self, records: list[tuple[int, str, str]]) -> None:
+        self.spark.createDataFrame(records, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._log().extend(records)
+
     def commit(self, batch_id: int, outputs: dict[str, DataFrame]) -> None:
         """Write each output to a new folder, then record them all in one log append."""
         records = []
@@ -71,4 +88,11 @@ class BatchLog:
             path = f"{self.root}/{name}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
             df.write.mode("errorifexists").parquet(path)
             records.append((batch_id, name, path))
-        self.spark.createDataFrame(records, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._append(records)
+
+    def compact(self, name: str, schema: T.StructType | str, upto: int) -> None:
+        """Rewrite the committed rows of ``name`` from batches up to ``upto`` into one folder."""
+        rows = self.read(name, schema, before=upto + 1)
+        path = f"{self.root}/{name}{_COMPACT}/upto{upto:012d}-{uuid.uuid4().hex[:8]}"
+        rows.write.mode("errorifexists").parquet(path)
+        self._append([(upto, name + _COMPACT, path)])

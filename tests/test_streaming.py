@@ -89,3 +89,15 @@ def test_running_counts_match_a_batch_count(spark, tmp_path):
     out = A.stream_invalid_counts(spark, landing, state, LAYOUT, numerics=("TOTCHG", "HOSP_NIS"))
     counts = {r.column: (r.lines, r.nulls, r.invalid) for r in out.collect()}
     assert counts == {"TOTCHG": (6, 0, 0), "HOSP_NIS": (6, 1, 5)}
+
+
+def test_compaction_keeps_the_same_rows(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path / "log"))
+    for b in range(5):
+        log.commit(b, {"files": spark.createDataFrame([(f"f{b}",)], "file_name string")})
+    log.compact("files", "file_name string", 2)
+    assert len(log.paths("files")) == 3
+    assert sorted(r[0] for r in log.read("files", "file_name string").collect()) == [f"f{b}" for b in range(5)]
+    assert sorted(r[0] for r in log.read("files", "file_name string", before=2).collect()) == ["f0", "f1"]
+    fresh = BatchLog(spark, str(tmp_path / "log"))
+    assert fresh.is_committed(4) and len(fresh.paths("files")) == 3
