@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from chargewise import presets as P
 from chargewise.operators import cohort as C
-from chargewise.operators.upsert import latest_per_key
 from chargewise.session import fresh_path
-from chargewise.sources.deliveries import first_arrival_lines, present_lines, repeated_deliveries
+from chargewise.sources.deliveries import present_lines, repeated_deliveries
 from chargewise.sources.fixed_width import Layout, check_layout, field_text, parse_lines, parse_long, read_layout
 from chargewise.sources.tables import DISCHARGE_LINES, LAYOUT_FIELDS, read_table
 
@@ -129,8 +128,67 @@ def ingest_job(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return jobs.read_ingested(spark, out, layout).select(P.KEY, P.HOSPITAL, P.TARGET, P.FIRST_DIAGNOSIS)
 
 
+def stay_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays delivered with two or more different charges, to audit corrections before
+    retraining: distinct charges, the first and the latest charge by arrival, and the
+    first and last arrival. Every delivery counts; copies once.
+
+    One aggregate per stay key with map-side partial aggregation; a stay repeated many
+    times costs one row per task before the shuffle.
+    """
+    layout = read_layout(spark, data_dir)
+    df = _keyed(lines(spark, data_dir).distinct(), layout, P.KEY, P.TARGET).filter(F.col(P.KEY).isNotNull())
+    order = F.struct("arrived_at", "line_no", "value", "file_name")
+    return (
+        df.groupBy(P.KEY)
+        .agg(
+            F.count_distinct(P.TARGET).alias("charges"),
+            F.min_by(P.TARGET, order).alias("first_charge"),
+            F.max_by(P.TARGET, order).alias("latest_charge"),
+            F.min("arrived_at").alias("first_arrived_at"),
+            F.max("arrived_at").alias("last_arrived_at"),
+        )
+        .filter(F.col("charges") >= 2)
+    )
+
+
+def arrival_lag_by_quarter(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """How long after the end of each discharge quarter its stays arrived, counting each
+    file at its first delivery: lines, files, and the minimum, median, 90th percentile
+    and maximum lag in days. Used to decide when a data year is complete.
+
+    Lines whose YEAR or DQTR is not a valid year and quarter are left out. Quantiles
+    come from fixed-size sketches, so a quarter holding most lines is no hot spot.
+    """
+    from chargewise.sources.deliveries import first_arrival_lines
+
+    layout = read_layout(spark, data_dir)
+    df = _keyed(first_arrival_lines(lines(spark, data_dir)), layout, "YEAR", "DQTR")
+    year, qtr = F.col("YEAR").try_cast("int"), F.col("DQTR").try_cast("int")
+    valid = F.col("YEAR").rlike(r"\A[0-9]{4}\z") & F.col("DQTR").rlike(r"\A[1-4]\z")
+    quarter_end = F.date_sub(F.add_months(F.make_date(year, qtr * 3, F.lit(1)), 1), 1)
+    lag = F.datediff(F.to_date("arrived_at"), quarter_end)
+    q = F.percentile_approx("lag", [0.5, 0.9], accuracy)
+    return (
+        df.filter(F.coalesce(valid, F.lit(False)))
+        .select(year.alias("YEAR"), qtr.alias("DQTR"), "file_name", lag.alias("lag"))
+        .groupBy("YEAR", "DQTR")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_distinct("file_name").alias("files"),
+            F.min("lag").alias("min_lag_days"),
+            q.alias("q"),
+            F.max("lag").alias("max_lag_days"),
+        )
+        .select(
+            "YEAR", "DQTR", "lines", "files", "min_lag_days",
+            F.col("q")[0].alias("p50_lag_days"), F.col("q")[1].alias("p90_lag_days"), "max_lag_days",
+        )
+    )
+
+
 __all__ = [
-    "approx_distinct_stays_by_hospital", "cohort_from_lines", "duplicate_deliveries", "duplicate_stay_keys",
-    "first_arrival_lines", "fixed_width_parse", "hospital_volume", "ingest_job", "layout_check", "latest_per_key",
-    "parse_quarantine", "upsert_latest_stays",
+    "approx_distinct_stays_by_hospital", "arrival_lag_by_quarter", "cohort_from_lines", "duplicate_deliveries", "duplicate_stay_keys",
+    "fixed_width_parse", "hospital_volume", "ingest_job", "layout_check",
+    "parse_quarantine", "stay_corrections", "upsert_latest_stays",
 ]

@@ -86,3 +86,11 @@ SELECT {field_sql('KEY_NIS')} AS KEY_NIS, {field_sql('HOSP_NIS')} AS HOSP_NIS, {
        {field_sql('I10_DX1')} AS I10_DX1
 FROM {PRESENT}
 """
+
+STAY_CORRECTIONS_SQL = f"""
+SELECT KEY_NIS, count(DISTINCT TOTCHG) AS charges, arg_min(TOTCHG, w) AS first_charge,
+       arg_max(TOTCHG, w) AS latest_charge, min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at
+FROM (SELECT {field_sql('KEY_NIS')} AS KEY_NIS, {field_sql('TOTCHG')} AS TOTCHG, arrived_at,
+             (arrived_at, line_no, value, file_name) AS w FROM (SELECT DISTINCT * FROM discharge_lines))
+WHERE KEY_NIS IS NOT NULL GROUP BY KEY_NIS HAVING count(DISTINCT TOTCHG) >= 2
+"""

@@ -83,3 +83,34 @@ def test_direct_and_csv_paths_give_the_same_cohort(spark, sf001, tmp_path):
     via_csv = prepare_cohort(jobs.read_ingested(spark, out, layout)).select(*cohort_from_lines(spark, sf001).columns)
     direct = cohort_from_lines(spark, sf001)
     assert via_csv.exceptAll(direct).count() == 0 and direct.exceptAll(via_csv).count() == 0
+
+
+def test_arrival_lag_by_quarter_against_brute_force(spark, sf001):
+    import datetime as dt
+    import math
+
+    from chargewise.plans.lines import arrival_lag_by_quarter, lines
+    from chargewise.sources.deliveries import first_arrival_lines
+    from chargewise.sources.fixed_width import field_text, read_layout
+
+    layout = read_layout(spark, sf001)
+    rows = first_arrival_lines(lines(spark, sf001)).select(
+        "file_name", "arrived_at", field_text(layout.field("YEAR")).alias("y"), field_text(layout.field("DQTR")).alias("q")
+    ).collect()
+    groups = {}
+    for r in rows:
+        if r.y and r.q and len(r.y) == 4 and r.y.isdigit() and r.q in {"1", "2", "3", "4"}:
+            y, q = int(r.y), int(r.q)
+            end = (dt.date(y + (q == 4), 1 if q == 4 else 3 * q + 1, 1) - dt.timedelta(days=1))
+            groups.setdefault((y, q), []).append(((r.arrived_at.date() - end).days, r.file_name))
+    got = {(r.YEAR, r.DQTR): r for r in arrival_lag_by_quarter(spark, sf001).collect()}
+    assert set(got) == set(groups)
+    for key, items in groups.items():
+        lags = sorted(x for x, _ in items)
+        r = got[key]
+        assert (r.lines, r.files) == (len(items), len({f for _, f in items}))
+        assert (r.min_lag_days, r.max_lag_days) == (lags[0], lags[-1])
+        n = len(lags)
+        for p, est in ((0.5, r.p50_lag_days), (0.9, r.p90_lag_days)):
+            tol = max(1, math.ceil(0.01 * n))
+            assert sum(v < est for v in lags) + 1 - tol <= p * n <= sum(v <= est for v in lags) + tol

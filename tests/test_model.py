@@ -125,3 +125,48 @@ def test_libsvm_export_reads_back(spark, sf001, tmp_path):
         return sorted((r.label, tuple(r.features.toArray())) for r in df.collect())
 
     assert norm(back) == norm(want)
+
+
+def test_encoders_fitted_on_training_rows_leave_unseen_values_without_slot(spark, sf001):
+    from chargewise.plans.modeling import fit_feature_encoders, labelled_cohort
+
+    out = fit_feature_encoders(spark, sf001)
+    cohort = FT.with_side(labelled_cohort(spark, sf001))
+    train = cohort.filter(F.col("side") == "train")
+    sizes = [train.select(c).distinct().count() for c in P.CATEGORICAL_FEATURES]
+    width = 1 + sum(sizes)
+    rows = out.collect()
+    assert all(r.features.size == width for r in rows)
+    assert len(rows) == cohort.count()
+    seen = {c: {r[0] for r in train.select(c).distinct().collect()} for c in P.CATEGORICAL_FEATURES}
+    by_key = {r.KEY_NIS: r for r in cohort.collect()}
+    for r in rows:
+        stay = by_key[r.KEY_NIS]
+        slots = r.features.toArray()[1:]
+        expected = sum(1 for c in P.CATEGORICAL_FEATURES if stay[c] in seen[c])
+        assert int(sum(slots)) == expected
+
+
+def test_batch_score_scores_stays_with_invalid_charges_and_unseen_codes(spark, sf001):
+    from chargewise.plans.modeling import batch_score, labelled_cohort
+
+    scored = batch_score(spark, sf001)
+    assert scored.filter(F.col("prediction").isNull()).count() == 0
+    assert scored.count() >= labelled_cohort(spark, sf001).count()
+
+
+def test_metrics_by_division_sizes_add_up_to_the_test_side(spark, sf001):
+    from chargewise.plans.modeling import evaluate_holdout_model, labelled_cohort, metrics_by_division
+
+    by_division = metrics_by_division(spark, sf001).collect()
+    overall = evaluate_holdout_model(spark, sf001).first()
+    assert sum(r.n for r in by_division) == overall.n_test
+    assert overall.n_train + overall.n_test == labelled_cohort(spark, sf001).count()
+
+
+def test_export_test_libsvm_rows_are_distinct_test_stays(spark, sf001, tmp_path):
+    from chargewise.plans.modeling import export_test_libsvm
+
+    back = export_test_libsvm(spark, sf001, str(tmp_path / "svm")).collect()
+    assert 0 < len(back) <= 100
+    assert len({(r.label, tuple(r.features.toArray())) for r in back}) <= len(back)

@@ -46,6 +46,7 @@ CASES = {
     "cohort_from_lines": (L.cohort_from_lines, LS.COHORT_FROM_LINES_SQL),
     "upsert_latest_stays": (L.upsert_latest_stays, LS.UPSERT_LATEST_STAYS_SQL),
     "ingest_job": (L.ingest_job, LS.INGEST_JOB_SQL),
+    "stay_corrections": (L.stay_corrections, LS.STAY_CORRECTIONS_SQL),
     "parse_requests": (Q.parse_requests, Q.PARSE_REQUESTS_SQL),
     "request_error_counts": (Q.request_error_counts, Q.REQUEST_ERROR_COUNTS_SQL),
 }
