@@ -57,6 +57,10 @@ def _keyed(df: DataFrame, layout: Layout, *names: str) -> DataFrame:
     return df.withColumns({n: field_text(layout.field(n)) for n in names})
 
 
+def _cut(layout: Layout, *names: str) -> dict:
+    return {n: field_text(layout.field(n)) for n in names}
+
+
 def duplicate_stay_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stay keys on two or more present lines, with the number of distinct line texts."""
     layout = read_layout(spark, data_dir)
@@ -75,7 +79,7 @@ def hospital_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     hospital holding a large share of lines is spread over many tasks.
     """
     layout = read_layout(spark, data_dir)
-    present = _keyed(present_lines(lines(spark, data_dir)), layout, P.HOSPITAL, P.KEY)
+    present = present_lines(lines(spark, data_dir), _cut(layout, P.HOSPITAL, P.KEY))
     return present.groupBy(P.HOSPITAL).agg(F.count("*").alias("lines"), F.count_distinct(P.KEY).alias("stays"))
 
 
@@ -97,7 +101,8 @@ def cohort_from_lines(spark: SparkSession, data_dir: str, diagnosis: str = P.DEF
     from chargewise.plans.records import NUMERICS_IN_RECORD_ORDER
 
     layout = read_layout(spark, data_dir)
-    parsed = parse_lines(present_lines(lines(spark, data_dir)), layout)
+    needed = (P.KEY, P.FIRST_DIAGNOSIS, P.SECOND_DIAGNOSIS, P.FIRST_PROCEDURE, P.SECOND_PROCEDURE, *P.VALIDATED_NUMERICS)
+    parsed = present_lines(lines(spark, data_dir), _cut(layout, *needed))
     cohort = C.prepare_cohort(parsed, diagnosis)
     return cohort.select(P.KEY, P.FIRST_DIAGNOSIS, P.FIRST_PROCEDURE, *NUMERICS_IN_RECORD_ORDER)
 
@@ -137,7 +142,9 @@ def stay_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     times costs one row per task before the shuffle.
     """
     layout = read_layout(spark, data_dir)
-    df = _keyed(lines(spark, data_dir).distinct(), layout, P.KEY, P.TARGET).filter(F.col(P.KEY).isNotNull())
+    # Every aggregate below gives the same result with or without copies, so no
+    # shuffle is spent removing them.
+    df = _keyed(lines(spark, data_dir), layout, P.KEY, P.TARGET).filter(F.col(P.KEY).isNotNull())
     order = F.struct("arrived_at", "line_no", "value", "file_name")
     return (
         df.groupBy(P.KEY)
@@ -163,7 +170,7 @@ def arrival_lag_by_quarter(spark: SparkSession, data_dir: str, accuracy: int = 1
     from chargewise.sources.deliveries import first_arrival_lines
 
     layout = read_layout(spark, data_dir)
-    df = _keyed(first_arrival_lines(lines(spark, data_dir)), layout, "YEAR", "DQTR")
+    df = first_arrival_lines(lines(spark, data_dir), _cut(layout, "YEAR", "DQTR"))
     year, qtr = F.col("YEAR").try_cast("int"), F.col("DQTR").try_cast("int")
     valid = F.col("YEAR").rlike(r"\A[0-9]{4}\z") & F.col("DQTR").rlike(r"\A[1-4]\z")
     quarter_end = F.date_sub(F.add_months(F.make_date(year, qtr * 3, F.lit(1)), 1), 1)

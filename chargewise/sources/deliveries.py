@@ -17,30 +17,41 @@ or a large group of copies is collapsed before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LINE_KEY = ("file_name", "arrived_at", "line_no")
 
 
-def _chosen_delivery(lines: DataFrame, latest: bool) -> DataFrame:
+def _chosen_delivery(lines: DataFrame, latest: bool, fields: Mapping[str, Column] | None) -> DataFrame:
     pick = F.max if latest else F.min
     chosen = lines.groupBy("file_name").agg(pick("arrived_at").alias("arrived_at"))
     # One row per file: adaptive execution broadcasts it when the measured size is small
     # and falls back to a (skew-split) sort-merge join otherwise.
+    kept = lines.join(chosen, ["file_name", "arrived_at"], "left_semi")
+    if fields is not None:
+        # Copies are identical, so cutting the needed fields before removing them gives
+        # the same rows while the shuffle carries a few short fields, not whole lines.
+        kept = kept.select(*LINE_KEY, *[expr.alias(name) for name, expr in fields.items()])
     # Copies are identical rows, so a plain distinct (a hash aggregate on the whole row,
     # partial per task) removes them.
-    return lines.join(chosen, ["file_name", "arrived_at"], "left_semi").distinct()
+    return kept.distinct()
+
 
+def present_lines(lines: DataFrame, fields: Mapping[str, Column] | None = None) -> DataFrame:
+    """Lines of each file's latest delivery, copies once.
 
-def present_lines(lines: DataFrame) -> DataFrame:
-    """Lines of each file's latest delivery, copies once."""
-    return _chosen_delivery(lines, latest=True)
+    With ``fields`` (name -> expression on the line), the result holds the line key and
+    those columns instead of the whole line.
+    """
+    return _chosen_delivery(lines, True, fields)
 
 
-def first_arrival_lines(lines: DataFrame) -> DataFrame:
-    """Lines of each file's first delivery, copies once."""
-    return _chosen_delivery(lines, latest=False)
+def first_arrival_lines(lines: DataFrame, fields: Mapping[str, Column] | None = None) -> DataFrame:
+    """Lines of each file's first delivery, copies once (``fields`` as in :func:`present_lines`)."""
+    return _chosen_delivery(lines, False, fields)
 
 
 def repeated_deliveries(lines: DataFrame) -> DataFrame:

@@ -27,7 +27,6 @@ from pyspark.sql import types as T
 from chargewise import presets as P
 from chargewise.functions.codes import contains_code, single_code
 from chargewise.functions.numeric import all_digits, all_valid
-from chargewise.sources.deliveries import LINE_KEY
 from chargewise.sources.fixed_width import Layout, field_text, parse_lines
 from chargewise.streaming.batch_log import BatchLog
 
@@ -91,7 +90,7 @@ def run_arrivals(
             seen = log.read("files", FILES_SCHEMA, before=batch_id).select("file_name")
             firsts = batch.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
             new_files = firsts.join(seen, "file_name", "left_anti")
-            lines = batch.join(new_files, ["file_name", "arrived_at"], "left_semi").dropDuplicates(list(LINE_KEY))
+            lines = batch.join(new_files, ["file_name", "arrived_at"], "left_semi").distinct()
             log.commit(batch_id, {"files": new_files, **handler(lines, batch_id)})
             if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
                 log.compact("files", FILES_SCHEMA, batch_id)
