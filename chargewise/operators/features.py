@@ -114,6 +114,14 @@ def with_side(df: DataFrame, seed: int = P.SPLIT_SEED, train_fraction: float = P
     return df.withColumn("side", split_side(df, seed, train_fraction, key))
 
 
+def first_rows(df: DataFrame, n: int, order: Sequence[str] | None = None) -> DataFrame:
+    """``n`` rows of ``df``: the first ``n`` by ``order`` when given (repeatable), else any ``n``.
+
+    Ordered, this plans as a per-task top-n and a merge of those short lists.
+    """
+    return df.orderBy(*order).limit(n) if order else df.limit(n)
+
+
 def encoding_dictionary(model: PipelineModel, df: DataFrame, categorical: Sequence[str] = P.CATEGORICAL_FEATURES) -> DataFrame:
     """Every non-NULL value of each categorical column with its learned index and its
     indicator vector (length n, no slot dropped).

@@ -31,16 +31,16 @@ def top_values(counts: DataFrame, k: int | Mapping[str, int] = 20) -> DataFrame:
     its own top rows.
     """
     w = Window.partitionBy("column").orderBy(F.col("count").desc(), F.col("value").asc_nulls_last())
-    ranked = counts.withColumn("rank", F.row_number().over(w))
+    largest = max(k.values()) if isinstance(k, Mapping) else k
+    # A literal bound lets Spark keep only the first rows of each column in every task
+    # before the shuffle; the per-column limits are applied afterwards.
+    ranked = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= largest)
     if isinstance(k, Mapping):
-        default = k.get("*", 20)
-        limit: Column = F.lit(default)
+        limit: Column = F.lit(k.get("*", 20))
         for name, n in k.items():
             if name != "*":
                 limit = F.when(F.col("column") == name, F.lit(n)).otherwise(limit)
         ranked = ranked.filter(F.col("rank") <= limit)
-    else:
-        ranked = ranked.filter(F.col("rank") <= k)
     return ranked.select("column", F.col("rank").cast("int"), "value", "count")
 
 

@@ -206,7 +206,7 @@ def export_test_libsvm(spark: SparkSession, data_dir: str, path: str | None = No
     cohort = FT.with_side(labelled_cohort(spark, data_dir))
     model = _fitted(cohort.filter(F.col("side") == FT.TRAIN), handle_invalid="keep")
     width = model.transform(cohort.limit(0)).schema["features"].metadata["ml_attr"]["num_attrs"]
-    test = cohort.filter(F.col("side") == FT.TEST).orderBy(P.KEY, P.LABEL).limit(n)
+    test = FT.first_rows(cohort.filter(F.col("side") == FT.TEST), n, [P.KEY, P.LABEL])
     out = path or fresh_path(spark, "libsvm-test")
     write_libsvm(model.transform(test), out)
     return read_libsvm(spark, out, width)

@@ -114,3 +114,27 @@ def test_arrival_lag_by_quarter_against_brute_force(spark, sf001):
         for p, est in ((0.5, r.p50_lag_days), (0.9, r.p90_lag_days)):
             tol = max(1, math.ceil(0.01 * n))
             assert sum(v < est for v in lags) + 1 - tol <= p * n <= sum(v <= est for v in lags) + tol
+
+
+def test_ingest_reads_plain_fixed_width_text_files(spark, tmp_path):
+    # Fixed-width files below are made up for the test.
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "core_a.asc").write_text(
+        render_line({"KEY_NIS": "1", "CODE": "Z38", "N": "5"}, LAYOUT, ["CODE"]) + "\n"
+        + render_line({"KEY_NIS": "2", "CODE": "O80", "N": None}, LAYOUT, ["CODE"]) + "\n"
+    )
+    (landing / "core_b.asc").write_text(render_line({"KEY_NIS": "3", "CODE": "Z3801", "N": "7"}, LAYOUT, ["CODE"]) + "\r\n")
+    out = str(tmp_path / "csv")
+    jobs.ingest(spark, str(landing), out, LAYOUT, source_format="text")
+    back = sorted(tuple(r) for r in jobs.read_ingested(spark, out, LAYOUT).collect())
+    assert back == [("1", "Z38", "5"), ("2", "O80", None), ("3", "Z3801", "7")]
+
+
+def test_first_rows_is_repeatable(spark):
+    from chargewise.operators.features import first_rows
+
+    df = spark.range(1000).selectExpr("cast(id * 7919 % 1000 as string) as k")
+    a = [r.k for r in first_rows(df.repartition(5), 10, ["k"]).collect()]
+    b = [r.k for r in first_rows(df.repartition(3), 10, ["k"]).collect()]
+    assert a == b == sorted(r.k for r in df.collect())[:10]
