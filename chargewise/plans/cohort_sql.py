@@ -148,3 +148,19 @@ m AS (SELECT count(*) AS n, avg((label - prediction) * (label - prediction)) AS
              avg(abs(label - prediction)) AS mae, var_pop(label) AS v FROM c)
 SELECT n, mse, sqrt(mse) AS rmse, CASE WHEN v > 0 THEN 1 - mse / v END AS r2, mae FROM m
 """
+
+
+def _index(c: str) -> str:
+    return (
+        f"(SELECT {c} AS v, CAST(row_number() OVER (ORDER BY count(*) DESC, {c}) - 1 AS DOUBLE) AS i "
+        f"FROM {COHORT} GROUP BY {c})"
+    )
+
+
+STRING_INDEX_SQL = f"""
+SELECT c.KEY_NIS, d.i AS I10_DX1_IND, p.i AS I10_PR1_IND, h.i AS HOSP_DIVISION_IND
+FROM {COHORT} c
+JOIN {_index('I10_DX1')} d ON c.I10_DX1 = d.v
+JOIN {_index('I10_PR1')} p ON c.I10_PR1 = p.v
+JOIN {_index('HOSP_DIVISION')} h ON c.HOSP_DIVISION = h.v
+"""

@@ -170,3 +170,48 @@ def test_export_test_libsvm_rows_are_distinct_test_stays(spark, sf001, tmp_path)
     back = export_test_libsvm(spark, sf001, str(tmp_path / "svm")).collect()
     assert 0 < len(back) <= 100
     assert len({(r.label, tuple(r.features.toArray())) for r in back}) <= len(back)
+
+
+def test_assembled_vectors_equal_length_of_stay_and_indicator_blocks(spark, sf001):
+    """Brute force: rebuild each vector from the frequency order of the cohort's values."""
+    from collections import Counter
+
+    from chargewise.plans.modeling import assemble_features
+    from chargewise.plans.records import z38_cohort
+
+    cohort = z38_cohort(spark, sf001).collect()
+    orders = {}
+    for c in P.CATEGORICAL_FEATURES:
+        counts = Counter(r[c] for r in cohort)
+        orders[c] = {v: i for i, (v, _) in enumerate(sorted(counts.items(), key=lambda kv: (-kv[1], kv[0])))}
+    expected = []
+    for r in cohort:
+        vec = [r["LOS"]]
+        for c in P.CATEGORICAL_FEATURES:
+            block = [0.0] * len(orders[c])
+            block[orders[c][r[c]]] = 1.0
+            vec += block
+        expected.append((r["KEY_NIS"], r["TOTCHG"], tuple(vec)))
+    got = [(r.KEY_NIS, r.label, tuple(r.features.toArray())) for r in assemble_features(spark, sf001).collect()]
+    assert sorted(got) == sorted(expected)
+
+
+def test_models_per_category_sizes(spark, data_root):
+    from chargewise.functions.codes import category, single_code
+    from chargewise.functions.numeric import all_valid
+    from chargewise.plans.modeling import models_per_category
+    from chargewise.plans.records import records
+
+    folder = str(data_root / "sf0.1")
+    sizes = {
+        r[0]: r[1]
+        for r in records(spark, folder)
+        .filter(single_code() & all_valid(P.VALIDATED_NUMERICS))
+        .groupBy(category())
+        .count()
+        .collect()
+    }
+    out = models_per_category(spark, folder).collect()
+    assert {r.category for r in out} == {c for c, n in sizes.items() if n >= 200}
+    for r in out:
+        assert r.n_train + r.n_test == sizes[r.category] and r.rmse is not None

@@ -8,6 +8,7 @@ import pytest
 from chargewise.plans import cohort_sql as S
 from chargewise.plans import lines as L
 from chargewise.plans import lines_sql as LS
+from chargewise.plans import modeling as M
 from chargewise.plans import records as R
 from chargewise.plans import requests as Q
 
@@ -47,6 +48,7 @@ CASES = {
     "upsert_latest_stays": (L.upsert_latest_stays, LS.UPSERT_LATEST_STAYS_SQL),
     "ingest_job": (L.ingest_job, LS.INGEST_JOB_SQL),
     "stay_corrections": (L.stay_corrections, LS.STAY_CORRECTIONS_SQL),
+    "string_index": (M.string_index, S.STRING_INDEX_SQL),
     "parse_requests": (Q.parse_requests, Q.PARSE_REQUESTS_SQL),
     "request_error_counts": (Q.request_error_counts, Q.REQUEST_ERROR_COUNTS_SQL),
 }
@@ -66,6 +68,10 @@ def _key(row):
     return tuple((x is None, str(x)) for x in row)
 
 
+# A NULL category in the cohort is an indexing error, as stated for string_index.
+RAISES_ON = {("odd", "string_index")}
+
+
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request, data_root):
     return str(data_root / request.param)
@@ -82,6 +88,10 @@ def duck(folder):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_sql(spark, folder, duck, name):
     query, sql = CASES[name]
+    if (folder.rsplit("/", 1)[-1], name) in RAISES_ON:
+        with pytest.raises(Exception, match="NULL"):
+            query(spark, folder).collect()
+        return
     df = query(spark, folder)
     got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
     cur = duck.execute(sql)
