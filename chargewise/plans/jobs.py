@@ -1,9 +1,15 @@
 """Batch jobs: ingest fixed-width files into CSV, and build the charge model.
 
-Both take their paths as arguments and can be started with ``spark-submit``::
+All take their paths as arguments and can be started with ``spark-submit``::
 
     spark-submit chargewise/plans/jobs.py ingest --source LINES --layout LAYOUT --output CSV_DIR
     spark-submit chargewise/plans/jobs.py build-model --source RECORDS --diagnosis Z38 --model-root DIR
+    spark-submit chargewise/plans/jobs.py ingest-on-arrival --landing DIR --state DIR --layout LAYOUT
+    spark-submit chargewise/plans/jobs.py retrain-on-arrival --landing DIR --state DIR --layout LAYOUT \
+        --diagnosis Z38 --model-root DIR
+
+The arrival commands process every landing file not yet seen and stop, so a scheduler
+or storage notification can start them whenever files land.
 
 (ship the package with ``--py-files``), or ``python -m chargewise.plans.jobs ...`` locally.
 """
@@ -112,13 +118,35 @@ def main(argv: list[str] | None = None) -> int:
     bm.add_argument("--diagnosis", required=True)
     bm.add_argument("--model-root", required=True)
     bm.add_argument("--source-format", default="parquet", choices=["parquet", "csv"])
+    for name, helptext in (
+        ("ingest-on-arrival", "parse newly landed files once and append them to the job's sink"),
+        ("retrain-on-arrival", "ingest newly landed files, then retrain the charge model"),
+    ):
+        arr = sub.add_parser(name, help=helptext)
+        arr.add_argument("--landing", required=True)
+        arr.add_argument("--state", required=True, help="folder for the stream's progress and outputs")
+        arr.add_argument("--layout", required=True, help="Parquet table of the record layout")
+        arr.add_argument("--files-per-batch", type=int, default=None)
+        if name == "retrain-on-arrival":
+            arr.add_argument("--diagnosis", required=True)
+            arr.add_argument("--model-root", required=True)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.getOrCreate()
     if args.command == "ingest":
         ingest(spark, args.source, args.output, args.layout, args.source_format)
-    else:
+    elif args.command == "build-model":
         build_model(spark, _records_frame(spark, args.source, args.source_format), args.diagnosis, args.model_root)
+    else:
+        from chargewise.streaming import arrivals
+
+        layout = layout_from_frame(spark.read.parquet(args.layout))
+        if args.command == "ingest-on-arrival":
+            arrivals.ingest_on_arrival(spark, args.landing, args.state, layout, args.files_per_batch)
+        else:
+            arrivals.retrain_on_arrival(
+                spark, args.landing, args.state, layout, args.model_root, args.diagnosis, args.files_per_batch
+            )
     return 0
 
 

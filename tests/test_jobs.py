@@ -138,3 +138,23 @@ def test_first_rows_is_repeatable(spark):
     a = [r.k for r in first_rows(df.repartition(5), 10, ["k"]).collect()]
     b = [r.k for r in first_rows(df.repartition(3), 10, ["k"]).collect()]
     assert a == b == sorted(r.k for r in df.collect())[:10]
+
+
+def test_command_line_ingests_arrivals(spark, tmp_path, sf001):
+    from chargewise.sources.tables import table_path
+
+    landing = tmp_path / "landing"
+    # Whole table as one landed file of deliveries.
+    spark.read.parquet(table_path(sf001, "discharge_lines")).coalesce(1).write.parquet(str(landing / "part"))
+    state = str(tmp_path / "state")
+    args = ["ingest-on-arrival", "--landing", str(landing), "--state", state,
+            "--layout", table_path(sf001, "layout_fields")]
+    assert jobs.main(args) == 0
+    assert jobs.main(args) == 0
+    from chargewise.sources.fixed_width import read_layout
+    from chargewise.streaming.arrivals import ingest_on_arrival
+
+    rows = ingest_on_arrival(spark, str(landing), state, read_layout(spark, sf001)).count()
+    from chargewise.sources.deliveries import first_arrival_lines
+
+    assert rows == first_arrival_lines(spark.read.parquet(table_path(sf001, "discharge_lines"))).count()
