@@ -10,6 +10,7 @@ CODES = "I10_DX1 string, I10_DX2 string, I10_DX3 string, I10_PR1 string, I10_PR2
 
 
 def test_cohort_selection_cases(spark):
+    # Stays below are made up for the test.
     rows = [
         ("Z3800", None, None, "0VTTXZZ", None, True),
         ("XZ389", None, None, "0VTTXZZ", None, True),
@@ -67,6 +68,7 @@ def test_stage_counts_are_monotone_and_match_the_filters(spark, odd):
 
 def test_rejected_rows_name_the_first_failing_column(spark):
     cols = ["KEY_NIS", "I10_DX1", "I10_DX2", "I10_PR1", "I10_PR2", *P.VALIDATED_NUMERICS]
+    # Stays below are made up for the test.
     good = {c: "1" for c in P.VALIDATED_NUMERICS}
     base = {"KEY_NIS": "k", "I10_DX1": "Z3800", "I10_DX2": None, "I10_PR1": "X", "I10_PR2": None}
     rows = [

@@ -69,6 +69,7 @@ def test_split_rows_without_key_still_spread(spark):
 
 def test_trees_on_one_category_predict_group_means(spark):
     """A model given only a five-valued category learns each group's mean label."""
+    # Stays below are made up for the test.
     rows = [(f"k{i}", f"p{i % 5}", 100.0 * (i % 5) + (i % 3)) for i in range(300)]
     df = spark.createDataFrame(rows, "KEY_NIS string, I10_PR1 string, label double")
     model = fit_charge_model(df, numeric=[], categorical=["I10_PR1"])
