@@ -62,14 +62,17 @@ class StayTable:
             return None
 
     def _head(self) -> tuple[int, str | None, set[int]]:
+        """Current version, its folder and the batch ids applied so far.
+
+        The log holds one small row per upsert, so it is read in one go.
+        """
         log = self._log()
-        if log is None:
-            return 0, None, set()
-        rows = log.orderBy(F.col("version").desc()).limit(1).collect()
+        rows = log.collect() if log is not None else []
         if not rows:
             return 0, None, set()
-        batches = {r[0] for r in log.select("batch_id").filter(F.col("batch_id").isNotNull()).collect()}
-        return int(rows[0]["version"]), rows[0]["path"], batches
+        head = max(rows, key=lambda r: r["version"])
+        batches = {int(r["batch_id"]) for r in rows if r["batch_id"] is not None}
+        return int(head["version"]), head["path"], batches
 
     def version(self) -> int:
         return self._head()[0]
