@@ -103,3 +103,29 @@ def test_prepare_cohort_requires_layout_columns(spark):
     df = spark.createDataFrame([("Z38",)], "I10_DX1 string")
     with pytest.raises(ValueError, match="expected column"):
         C.prepare_cohort(df, required=["I10_DX1", "KEY_NIS"])
+
+
+def _python_rule(text, limit):
+    if text is None or text == "" or not all("0" <= ch <= "9" for ch in text):
+        return -1.0
+    return float(int(text)) if int(text) >= limit else -1.0
+
+
+def test_digits_only_conversion_matches_a_plain_rule(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    samples = []
+
+    @settings(max_examples=200, deadline=None)
+    @given(st.one_of(st.none(), st.text(alphabet="0123456789 -+.eEaN\t\n١", max_size=6)), st.integers(0, 20))
+    def collect(text, limit):
+        samples.append((text, limit))
+
+    collect()
+    df = spark.createDataFrame(samples, "v string, lim int")
+    got = [r[0] for r in df.select(to_number("v", 0).alias("n")).collect()]
+    assert got == [_python_rule(t, 0) for t, _ in samples]
+    for limit in (5, 20):
+        got = [r[0] for r in df.select(to_number("v", limit)).collect()]
+        assert got == [_python_rule(t, limit) for t, _ in samples]
