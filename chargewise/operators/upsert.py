@@ -3,13 +3,19 @@
 Which line wins for a stay key is decided by the largest ``(arrived_at, line_no,
 value, file_name)``. Taking a maximum is associative and commutative, so merging
 arrivals all at once, one delivery at a time, or in any grouping gives the same
-table. The maximum is an aggregate with a map-side partial step: a key repeated
-many times costs one row per task before the shuffle.
-
-The table is stored as numbered versions below a root folder. A version is
-written to a new folder first and becomes current only when a row naming it is
-appended to the table's log, so a failed write never changes what readers see,
-and an upsert tagged with a batch number is applied at most once.
+table.
+
+The table is merge-on-read. An upsert writes only a *delta*: the winning line of each
+stay among the arrivals, parsed into all fields. Reading takes, per stay, the winning
+row of the newest *base* and the deltas after it; Spark keeps only the best row per
+stay in each task before the shuffle. Every few deltas a compaction writes the merged
+table as a new base, so reads stay cheap. An upsert therefore costs in proportion to
+its arrivals, not to the table, and every version (the table after each upsert)
+stays readable.
+
+Folders are written first and become visible only when a row naming them is
+appended to the table's log, so a failed write never changes what readers see, and
+an upsert tagged with a batch number is applied at most once. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -17,7 +23,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,19 +31,22 @@ from chargewise import presets as P
 from chargewise.sources.fixed_width import Layout, field_text, parse_lines
 
 RAW_COLUMNS = ("file_name", "line_no", "arrived_at", "value")
+_ORDER = ("arrived_at", "line_no", "value", "file_name")
 _LOG_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType(), False),
+        T.StructField("kind", T.StringType(), False),
         T.StructField("path", T.StringType(), False),
         T.StructField("batch_id", T.LongType(), True),
     ]
 )
+BASE, DELTA = "base", "delta"
 
 
 def latest_per_key(df: DataFrame, key: str = P.KEY) -> DataFrame:
     """One row per non-NULL ``key``: the line with the latest arrival, then the largest
     line number, then the largest text (file name last, so ties are settled)."""
-    winner = F.max(F.struct("arrived_at", "line_no", "value", "file_name")).alias("w")
+    winner = F.max(F.struct(*_ORDER)).alias("w")
     return (
         df.filter(F.col(key).isNotNull())
         .groupBy(key)
@@ -47,54 +56,60 @@ def latest_per_key(df: DataFrame, key: str = P.KEY) -> DataFrame:
 
 
 class StayTable:
-    """Versioned keyed table of parsed stays under ``root``."""
+    """Versioned, merge-on-read keyed table of parsed stays under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, layout: Layout):
+    def __init__(self, spark: SparkSession, root: str, layout: Layout, compact_every: int = 8):
         self.spark = spark
         self.root = root.rstrip("/")
         self.layout = layout
+        self.compact_every = compact_every
         self.log_path = f"{self.root}/_log"
-
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            return None
-
-    def _head(self) -> tuple[int, str | None, set[int]]:
-        """Current version, its folder and the batch ids applied so far.
-
-        The log holds one small row per upsert, so it is read in one go.
-        """
-        log = self._log()
-        rows = log.collect() if log is not None else []
-        if not rows:
-            return 0, None, set()
-        head = max(rows, key=lambda r: r["version"])
-        batches = {int(r["batch_id"]) for r in rows if r["batch_id"] is not None}
-        return int(head["version"]), head["path"], batches
-
-    def version(self) -> int:
-        return self._head()[0]
-
-    def read(self) -> DataFrame:
-        """The current table: key, winning line's file, number, arrival and text, and all fields."""
-        _, path, _ = self._head()
-        if path is None:
-            return self._empty()
-        return self.spark.read.parquet(path)
-
-    def _empty(self) -> DataFrame:
-        schema = T.StructType(
+        self.schema = T.StructType(
             [
                 T.StructField("file_name", T.StringType()),
                 T.StructField("line_no", T.LongType()),
-                T.StructField("arrived_at", T.TimestampType()),
+                T.StructField("arrived_at", T.TimestampNTZType()),
                 T.StructField("value", T.StringType()),
-                *self.layout.schema().fields,
+                *layout.schema().fields,
             ]
         )
-        return self.spark.createDataFrame([], schema)
+
+    def _entries(self) -> list[tuple[int, str, str, int | None]]:
+        """The log: one small row per upsert or compaction."""
+        try:
+            rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).collect()
+        except AnalysisException:
+            return []
+        return [(int(r[0]), r[1], r[2], None if r[3] is None else int(r[3])) for r in rows]
+
+    def version(self) -> int:
+        return max((v for v, kind, _, _ in self._entries() if kind == DELTA), default=0)
+
+    def _parts(self, entries: list, version: int) -> tuple[list[str], int]:
+        """Folders making up ``version``: the newest base at or below it, and the deltas
+        after that base; also the number of those deltas."""
+        bases = [(v, p) for v, kind, p, _ in entries if kind == BASE and v <= version]
+        base_version, base_path = max(bases) if bases else (0, None)
+        deltas = sorted((v, p) for v, kind, p, _ in entries if kind == DELTA and base_version < v <= version)
+        return ([base_path] if base_path else []) + [p for _, p in deltas], len(deltas)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as of ``version`` (default: the latest): one row per stay key with the
+        winning line's file, number, arrival and text, and all parsed fields."""
+        entries = self._entries()
+        version = self.version() if version is None else version
+        paths, n_deltas = self._parts(entries, version)
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        if n_deltas == 0:
+            return rows
+        best_first = Window.partitionBy(P.KEY).orderBy(*[F.col(c).desc() for c in _ORDER])
+        return rows.withColumn("_rank", F.row_number().over(best_first)).filter(F.col("_rank") <= 1).drop("_rank")
+
+    def _append(self, version: int, kind: str, path: str, batch_id: int | None) -> None:
+        entry = self.spark.createDataFrame([(version, kind, path, batch_id)], _LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self.log_path)
 
     def upsert(self, arrivals: DataFrame, batch_id: int | None = None) -> int:
         """Merge arrived lines (file_name, line_no, arrived_at, value) into the table.
@@ -102,25 +117,26 @@ class StayTable:
         Returns the new version. An upsert whose ``batch_id`` was already applied
         is skipped, which makes a replayed stream batch harmless.
         """
-        version, path, batches = self._head()
-        if batch_id is not None and batch_id in batches:
+        entries = self._entries()
+        version = max((v for v, kind, _, _ in entries if kind == DELTA), default=0)
+        if batch_id is not None and any(b == batch_id for _, kind, _, b in entries if kind == DELTA):
             return version
         incoming = arrivals.select(*RAW_COLUMNS).withColumn(P.KEY, field_text(self.layout.field(P.KEY)))
-        incoming = incoming.filter(F.col(P.KEY).isNotNull())
-        if path is None:
-            table = parse_lines(latest_per_key(incoming), self.layout, keep=RAW_COLUMNS)
-        else:
-            # Only stays named by the arrivals can change. Their current rows join the
-            # merge; all other rows are carried over without a shuffle when the set of
-            # touched keys is small enough for Spark to broadcast.
-            current = self.spark.read.parquet(path)
-            touched = incoming.select(P.KEY).distinct()
-            kept = current.join(touched, P.KEY, "left_anti")
-            merged = latest_per_key(current.select(P.KEY, *RAW_COLUMNS).join(touched, P.KEY, "left_semi").unionByName(incoming))
-            table = kept.unionByName(parse_lines(merged, self.layout, keep=RAW_COLUMNS))
+        delta = parse_lines(latest_per_key(incoming), self.layout, keep=RAW_COLUMNS)
         new_version = version + 1
-        new_path = f"{self.root}/v{new_version:08d}-{uuid.uuid4().hex[:8]}"
-        table.write.mode("errorifexists").parquet(new_path)
-        entry = self.spark.createDataFrame([(new_version, new_path, batch_id)], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        path = f"{self.root}/{DELTA}-{new_version:08d}-{uuid.uuid4().hex[:8]}"
+        delta.write.mode("errorifexists").parquet(path)
+        self._append(new_version, DELTA, path, batch_id)
+        _, n_deltas = self._parts(entries + [(new_version, DELTA, path, batch_id)], new_version)
+        if n_deltas >= self.compact_every:
+            self.compact()
         return new_version
+
+    def compact(self) -> None:
+        """Write the latest version as a new base, so later reads start from it."""
+        version = self.version()
+        if version == 0:
+            return
+        path = f"{self.root}/{BASE}-{version:08d}-{uuid.uuid4().hex[:8]}"
+        self.read(version).write.mode("errorifexists").parquet(path)
+        self._append(version, BASE, path, None)

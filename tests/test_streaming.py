@@ -101,3 +101,22 @@ def test_compaction_keeps_the_same_rows(spark, tmp_path):
     assert sorted(r[0] for r in log.read("files", "file_name string", before=2).collect()) == ["f0", "f1"]
     fresh = BatchLog(spark, str(tmp_path / "log"))
     assert fresh.is_committed(4) and len(fresh.paths("files")) == 3
+
+
+def test_stay_table_keeps_every_version_and_compaction_changes_nothing(spark, tmp_path):
+    from chargewise.operators.upsert import StayTable
+
+    table = StayTable(spark, str(tmp_path / "stays"), LAYOUT, compact_every=2)
+    for rows in (FIRST, SECOND, THIRD):
+        table.upsert(spark.createDataFrame(rows, A.LINE_SCHEMA))
+    assert table.version() == 3
+
+    def charges(df):
+        return sorted((r.KEY_NIS, r.TOTCHG) for r in df.collect())
+
+    assert charges(table.read(1)) == [("1", "100"), ("2", "200"), ("3", "300")]
+    assert charges(table.read()) == [("1", "150"), ("2", "200"), ("3", "300"), ("4", "400"), ("5", "500"), ("6", "600")]
+    one_go = StayTable(spark, str(tmp_path / "one"), LAYOUT)
+    one_go.upsert(spark.createDataFrame(FIRST + SECOND + THIRD, A.LINE_SCHEMA))
+    assert charges(one_go.read()) == charges(table.read())
+    assert table.read(2).count() == 4
