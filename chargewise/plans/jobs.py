@@ -127,6 +127,7 @@ def main(argv: list[str] | None = None) -> int:
         arr.add_argument("--state", required=True, help="folder for the stream's progress and outputs")
         arr.add_argument("--layout", required=True, help="Parquet table of the record layout")
         arr.add_argument("--files-per-batch", type=int, default=None)
+        arr.add_argument("--landing-format", default="parquet", choices=["parquet", "text"])
         if name == "retrain-on-arrival":
             arr.add_argument("--diagnosis", required=True)
             arr.add_argument("--model-root", required=True)
@@ -142,10 +143,13 @@ def main(argv: list[str] | None = None) -> int:
 
         layout = layout_from_frame(spark.read.parquet(args.layout))
         if args.command == "ingest-on-arrival":
-            arrivals.ingest_on_arrival(spark, args.landing, args.state, layout, args.files_per_batch)
+            arrivals.ingest_on_arrival(
+                spark, args.landing, args.state, layout, args.files_per_batch, args.landing_format
+            )
         else:
             arrivals.retrain_on_arrival(
-                spark, args.landing, args.state, layout, args.model_root, args.diagnosis, args.files_per_batch
+                spark, args.landing, args.state, layout, args.model_root, args.diagnosis,
+                args.files_per_batch, args.landing_format,
             )
     return 0
 

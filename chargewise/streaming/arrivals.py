@@ -57,6 +57,31 @@ def read_landing(spark: SparkSession, landing: str, schema: T.StructType, files_
     return reader.parquet(landing)
 
 
+def read_landing_lines(
+    spark: SparkSession, landing: str, landing_format: str = "parquet", files_per_batch: int | None = None
+) -> DataFrame:
+    """Delivered lines as a stream.
+
+    ``parquet``: files of delivered lines (file_name, line_no, arrived_at, value).
+    ``text``: the fixed-width files themselves; the file name and its modification time
+    stand for file_name and arrived_at, and line_no is NULL, so identical lines within
+    a file count once.
+    """
+    if landing_format == "parquet":
+        return read_landing(spark, landing, LINE_SCHEMA, files_per_batch)
+    if landing_format == "text":
+        reader = spark.readStream.option("recursiveFileLookup", "true")
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+        return reader.text(landing).select(
+            F.col("_metadata.file_name").alias("file_name"),
+            F.lit(None).cast("bigint").alias("line_no"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
+            "value",
+        )
+    raise ValueError(f"unknown landing format {landing_format!r}; use 'parquet' or 'text'")
+
+
 def run_batches(stream: DataFrame, checkpoint: str, process: Callable[[DataFrame, int], None]) -> None:
     """Process everything available now in micro-batches, then stop."""
     query = (
@@ -74,6 +99,7 @@ def run_arrivals(
     state: str,
     handler: Handler,
     files_per_batch: int | None = 1,
+    landing_format: str = "parquet",
 ) -> BatchLog:
     """Feed each batch's first-arrival lines to ``handler`` and commit its outputs.
 
@@ -97,7 +123,8 @@ def run_arrivals(
         finally:
             batch.unpersist()
 
-    run_batches(read_landing(spark, landing, LINE_SCHEMA, files_per_batch), f"{state}/checkpoint", process)
+    stream = read_landing_lines(spark, landing, landing_format, files_per_batch)
+    run_batches(stream, f"{state}/checkpoint", process)
     return log
 
 
@@ -179,10 +206,13 @@ def invalid_counts_handler(layout: Layout, numerics: Sequence[str] = P.VALIDATED
 # ---- jobs -----------------------------------------------------------------------------
 
 
-def ingest_on_arrival(spark: SparkSession, landing: str, state: str, layout: Layout, files_per_batch: int | None = 1) -> DataFrame:
+def ingest_on_arrival(
+    spark: SparkSession, landing: str, state: str, layout: Layout, files_per_batch: int | None = 1,
+    landing_format: str = "parquet",
+) -> DataFrame:
     """Parse each newly arrived file once and append its 98 fields to the job's own
     sink; returns every ingested record so far."""
-    log = run_arrivals(spark, landing, state, ingest_handler(layout), files_per_batch)
+    log = run_arrivals(spark, landing, state, ingest_handler(layout), files_per_batch, landing_format)
     return log.read("records", layout.schema())
 
 
@@ -295,7 +325,7 @@ def stream_score_requests(
 
 def retrain_on_arrival(
     spark: SparkSession, landing: str, state: str, layout: Layout, model_root: str,
-    diagnosis: str = P.DEFAULT_DIAGNOSIS, files_per_batch: int | None = 1,
+    diagnosis: str = P.DEFAULT_DIAGNOSIS, files_per_batch: int | None = 1, landing_format: str = "parquet",
 ) -> DataFrame:
     """Ingest newly arrived files, then retrain the charge model on the updated cohort.
 
@@ -305,7 +335,7 @@ def retrain_on_arrival(
     from chargewise.operators.cohort import prepare_cohort
     from chargewise.plans.jobs import build_model, load_model
 
-    records = ingest_on_arrival(spark, landing, f"{state}/ingest", layout, files_per_batch)
+    records = ingest_on_arrival(spark, landing, f"{state}/ingest", layout, files_per_batch, landing_format)
     path = build_model(spark, records, diagnosis, model_root)
     cohort = prepare_cohort(records, diagnosis).withColumnRenamed(P.TARGET, P.LABEL)
     return load_model(path).transform(cohort).select(P.KEY, P.LABEL, "prediction")

@@ -120,3 +120,18 @@ def test_stay_table_keeps_every_version_and_compaction_changes_nothing(spark, tm
     one_go.upsert(spark.createDataFrame(FIRST + SECOND + THIRD, A.LINE_SCHEMA))
     assert charges(one_go.read()) == charges(table.read())
     assert table.read(2).count() == 4
+
+
+def test_text_landing_counts_each_file_once(spark, tmp_path):
+    # Fixed-width files below are made up for the test.
+    landing = tmp_path / "landing"
+    (landing / "day1").mkdir(parents=True)
+    (landing / "day1" / "f1.asc").write_text(_line("1", "H1", "100") + "\n" + _line("1", "H1", "100") + "\n" + _line("2", "H1", "200") + "\n")
+    state = str(tmp_path / "state")
+    first = A.ingest_on_arrival(spark, str(landing), state, LAYOUT, landing_format="text")
+    assert sorted((r.KEY_NIS, r.TOTCHG) for r in first.collect()) == [("1", "100"), ("2", "200")]
+    (landing / "day2").mkdir()
+    (landing / "day2" / "f1.asc").write_text(_line("9", "H9", "900") + "\r\n")
+    (landing / "day2" / "f2.asc").write_text(_line("3", "H2", "300") + "\r\n")
+    again = A.ingest_on_arrival(spark, str(landing), state, LAYOUT, landing_format="text")
+    assert sorted((r.KEY_NIS, r.TOTCHG) for r in again.collect()) == [("1", "100"), ("2", "200"), ("3", "300")]
