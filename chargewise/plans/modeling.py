@@ -216,18 +216,22 @@ def models_per_category(spark: SparkSession, data_dir: str, min_rows: int = 200,
     """One charge model per three-character diagnosis category with at least ``min_rows``
     clean single-code stays: split 70/30, train, save, and report test RMSE and R-squared.
 
-    Categories are few (ICD-10 has under 2,000), so the driver loops over them; each
-    fit is a distributed job over that category's rows only.
+    The clean single-code stays are written once to a table in the shared folder,
+    partitioned by category, so each category's fit reads only its own partition
+    instead of rescanning the records. Categories are few (ICD-10 has under 2,000), so
+    the driver loops over them; each fit is a distributed job over that category's rows.
     """
-    base = (
-        records(spark, data_dir)
-        .filter(single_code() & all_valid(P.VALIDATED_NUMERICS))
-        .withColumn("category", category())
-    )
     from chargewise.operators.cohort import valid_stays
 
-    typed = FT.with_side(valid_stays(base).withColumnRenamed(P.TARGET, P.LABEL))
-    sizes = typed.groupBy("category").agg(
+    base = records(spark, data_dir).filter(single_code() & all_valid(P.VALIDATED_NUMERICS))
+    typed = FT.with_side(valid_stays(base).withColumnRenamed(P.TARGET, P.LABEL)).select(
+        P.KEY, P.LABEL, *P.NUMERIC_FEATURES, *P.CATEGORICAL_FEATURES, "side", category().alias("category")
+    )
+    stays_path = fresh_path(spark, "stays-by-category")
+    typed.write.partitionBy("category").parquet(stays_path)
+    # The schema is given so category folders are read back as text ("001" stays "001").
+    stays = spark.read.schema(typed.schema).parquet(stays_path)
+    sizes = stays.groupBy("category").agg(
         F.count("*").alias("n"),
         F.count_if(F.col("side") == FT.TRAIN).alias("n_train"),
         F.count_if(F.col("side") == FT.TEST).alias("n_test"),
@@ -236,7 +240,7 @@ def models_per_category(spark: SparkSession, data_dir: str, min_rows: int = 200,
     root = model_root or fresh_path(spark, "models-per-category")
     results = []
     for row in chosen:
-        rows = typed.filter(F.col("category") == row["category"])
+        rows = stays.filter(F.col("category") == row["category"])
         model = fit_charge_model(rows.filter(F.col("side") == FT.TRAIN))
         model.write().overwrite().save(f"{root}/{row['category']}")
         m = regression_metrics(model.transform(rows.filter(F.col("side") == FT.TEST))).collect()
