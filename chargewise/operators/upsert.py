@@ -102,7 +102,8 @@ class StayTable:
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         rows = self.spark.read.schema(self.schema).parquet(*paths)
-        if n_deltas == 0:
+        if len(paths) == 1:
+            # A base or a single delta already holds one row per stay.
             return rows
         best_first = Window.partitionBy(P.KEY).orderBy(*[F.col(c).desc() for c in _ORDER])
         return rows.withColumn("_rank", F.row_number().over(best_first)).filter(F.col("_rank") <= 1).drop("_rank")
