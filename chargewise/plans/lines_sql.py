@@ -17,9 +17,13 @@ PRESENT = """(SELECT DISTINCT l.file_name, l.line_no, l.arrived_at, l.value
     USING (file_name, arrived_at))"""
 
 FIXED_WIDTH_PARSE_SQL = """
-SELECT l.file_name, l.line_no, l.arrived_at, f.field_no, f.field_name,
-       nullif(trim(substring(l.value, f.start_pos, f.width), ' '), '') AS value
-FROM discharge_lines l CROSS JOIN layout_fields f
+SELECT file_name, line_no, arrived_at, f.field_no AS field_no, f.field_name AS field_name,
+       nullif(trim(substring(value, f.start_pos, f.width), ' '), '') AS value
+FROM (SELECT file_name, line_no, arrived_at, value,
+             unnest((SELECT list(struct_pack(field_no := field_no, field_name := field_name,
+                                             start_pos := start_pos, width := width))
+                     FROM layout_fields)) AS f
+      FROM discharge_lines)
 """
 
 PARSE_QUARANTINE_SQL = """
@@ -36,9 +40,11 @@ t AS (SELECT count(*) AS n_fields, CAST(max(start_pos + width - 1) AS INTEGER) A
              CAST(min(start_pos) AS INTEGER) AS first_start FROM f),
 g AS (SELECT count(*) FILTER (WHERE start_pos > prev_end + 1) AS gaps,
              count(*) FILTER (WHERE start_pos <= prev_end) AS "overlaps" FROM p)
-SELECT n_fields, record_length, gaps, "overlaps", duplicate_names, first_start,
-       gaps = 0 AND "overlaps" = 0 AND duplicate_names = 0 AND first_start = 1 AND record_length = 497 AS ok
-FROM t, g, d
+SELECT n_fields, record_length, (SELECT gaps FROM g) AS gaps, (SELECT "overlaps" FROM g) AS "overlaps",
+       (SELECT duplicate_names FROM d) AS duplicate_names, first_start,
+       (SELECT gaps FROM g) = 0 AND (SELECT "overlaps" FROM g) = 0 AND (SELECT duplicate_names FROM d) = 0
+       AND first_start = 1 AND record_length = 497 AS ok
+FROM t
 """
 
 DUPLICATE_DELIVERIES_SQL = """
