@@ -17,16 +17,17 @@ grouped into batches.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargewise import presets as P
 from chargewise.functions.codes import contains_code, single_code
 from chargewise.functions.numeric import all_digits, all_valid
+from chargewise.sources.deliveries import LINE_KEY
 from chargewise.sources.fixed_width import Layout, field_text, parse_lines
 from chargewise.streaming.batch_log import BatchLog
 
@@ -100,10 +101,13 @@ def run_arrivals(
     handler: Handler,
     files_per_batch: int | None = 1,
     landing_format: str = "parquet",
+    fields: Mapping[str, Column] | None = None,
 ) -> BatchLog:
     """Feed each batch's first-arrival lines to ``handler`` and commit its outputs.
 
     ``handler(lines, batch_id)`` returns named DataFrames to commit for the batch.
+    With ``fields`` (name -> expression on the line), the handler gets the line key and
+    those fields instead of whole lines, which keeps the copy-removing shuffle narrow.
     Returns the log holding the committed outputs.
     """
     log = BatchLog(spark, f"{state}/out")
@@ -116,7 +120,11 @@ def run_arrivals(
             seen = log.read("files", FILES_SCHEMA, before=batch_id).select("file_name")
             firsts = batch.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
             new_files = firsts.join(seen, "file_name", "left_anti")
-            lines = batch.join(new_files, ["file_name", "arrived_at"], "left_semi").distinct()
+            lines = batch.join(new_files, ["file_name", "arrived_at"], "left_semi")
+            if fields is not None:
+                lines = lines.select(*LINE_KEY, *[expr.alias(name) for name, expr in fields.items()])
+            # Copies are identical rows: a hash aggregate, partial per task, removes them.
+            lines = lines.distinct()
             log.commit(batch_id, {"files": new_files, **handler(lines, batch_id)})
             if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
                 log.compact("files", FILES_SCHEMA, batch_id)
@@ -132,7 +140,13 @@ def run_arrivals(
 
 
 def _fields(lines: DataFrame, layout: Layout, names: Sequence[str]) -> DataFrame:
-    return lines.withColumns({n: field_text(layout.field(n)) for n in names})
+    """Add the named fields that are not cut already."""
+    missing = {n: field_text(layout.field(n)) for n in names if n not in lines.columns}
+    return lines.withColumns(missing) if missing else lines
+
+
+def _cut(layout: Layout, names: Sequence[str]) -> dict[str, Column]:
+    return {n: field_text(layout.field(n)) for n in dict.fromkeys(names)}
 
 
 def ingest_handler(layout: Layout) -> Handler:
@@ -218,7 +232,8 @@ def ingest_on_arrival(
 
 def stream_cohort_counts(spark: SparkSession, landing: str, state: str, layout: Layout, files_per_batch: int | None = 1) -> DataFrame:
     """Running counts of arrived lines passing each cohort step."""
-    log = run_arrivals(spark, landing, state, cohort_counts_handler(layout), files_per_batch)
+    fields = _cut(layout, [*COHORT_FIELDS, *P.VALIDATED_NUMERICS])
+    log = run_arrivals(spark, landing, state, cohort_counts_handler(layout), files_per_batch, fields=fields)
     schema = "single_code bigint, diagnosis bigint, valid bigint"
     parts = log.read("counts", schema)
     return parts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("single_code", "diagnosis", "valid")])
@@ -226,7 +241,8 @@ def stream_cohort_counts(spark: SparkSession, landing: str, state: str, layout:
 
 def stream_diagnosis_counts(spark: SparkSession, landing: str, state: str, layout: Layout, files_per_batch: int | None = 1) -> DataFrame:
     """Running stays and charge total per Z38 diagnosis code."""
-    log = run_arrivals(spark, landing, state, diagnosis_counts_handler(layout), files_per_batch)
+    fields = _cut(layout, [*COHORT_FIELDS, *P.VALIDATED_NUMERICS])
+    log = run_arrivals(spark, landing, state, diagnosis_counts_handler(layout), files_per_batch, fields=fields)
     parts = log.read("counts", "I10_DX1 string, stays bigint, total_charge double")
     return parts.groupBy(P.FIRST_DIAGNOSIS).agg(
         F.sum("stays").cast("bigint").alias("stays"), F.sum("total_charge").alias("total_charge")
@@ -235,7 +251,8 @@ def stream_diagnosis_counts(spark: SparkSession, landing: str, state: str, layou
 
 def stream_hospital_volume(spark: SparkSession, landing: str, state: str, layout: Layout, files_per_batch: int | None = 1) -> DataFrame:
     """Running line counts per hospital."""
-    log = run_arrivals(spark, landing, state, hospital_volume_handler(layout), files_per_batch)
+    fields = _cut(layout, [P.HOSPITAL])
+    log = run_arrivals(spark, landing, state, hospital_volume_handler(layout), files_per_batch, fields=fields)
     parts = log.read("counts", "HOSP_NIS string, lines bigint")
     return parts.groupBy(P.HOSPITAL).agg(F.sum("lines").cast("bigint").alias("lines"))
 
@@ -246,7 +263,8 @@ def stream_invalid_counts(
 ) -> DataFrame:
     """Running NULL and invalid counts per numeric field; every field is listed, with
     zeros before any line arrives."""
-    log = run_arrivals(spark, landing, state, invalid_counts_handler(layout, numerics), files_per_batch)
+    fields = _cut(layout, numerics)
+    log = run_arrivals(spark, landing, state, invalid_counts_handler(layout, numerics), files_per_batch, fields=fields)
     parts = log.read("counts", "column string, lines bigint, nulls bigint, invalid bigint")
     totals = parts.groupBy("column").agg(*[F.sum(c).alias(c) for c in ("lines", "nulls", "invalid")])
     names = spark.createDataFrame([(c, i) for i, c in enumerate(numerics)], "column string, pos int")
@@ -289,7 +307,7 @@ def stream_score_stays(
         scored = model.transform(df.withColumn("LOS", F.col("LOS").try_cast("double")))
         return {"scores": scored.select("file_name", "line_no", P.KEY, "prediction")}
 
-    log = run_arrivals(spark, landing, state, handle, files_per_batch)
+    log = run_arrivals(spark, landing, state, handle, files_per_batch, fields=_cut(layout, needed))
     return log.read("scores", "file_name string, line_no bigint, KEY_NIS string, prediction double")
 
 
