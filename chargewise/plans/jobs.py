@@ -8,8 +8,12 @@ All take their paths as arguments and can be started with ``spark-submit``::
     spark-submit chargewise/plans/jobs.py retrain-on-arrival --landing DIR --state DIR --layout LAYOUT \
         --diagnosis Z38 --model-root DIR
 
+    spark-submit chargewise/plans/jobs.py run-analysis --name cohort_charges_by_diagnosis \
+        --data DATA_DIR --output OUT [--format parquet|csv]
+
 The arrival commands process every landing file not yet seen and stop, so a scheduler
-or storage notification can start them whenever files land.
+or storage notification can start them whenever files land. ``run-analysis`` runs any
+analysis of :mod:`chargewise.plans` on a folder of tables and writes its result.
 
 (ship the package with ``--py-files``), or ``python -m chargewise.plans.jobs ...`` locally.
 """
@@ -105,6 +109,38 @@ def _records_frame(spark: SparkSession, source: str, source_format: str) -> Data
     raise ValueError(f"unknown records format {source_format!r}; use 'parquet' or 'csv'")
 
 
+ANALYSIS_MODULES = ("records", "lines", "approx", "modeling", "requests")
+
+
+def analyses() -> dict:
+    """Every analysis ``(spark, data_dir) -> DataFrame`` of the plans modules, by name."""
+    import importlib
+    import inspect
+
+    found = {}
+    for name in ANALYSIS_MODULES:
+        module = importlib.import_module(f"chargewise.plans.{name}")
+        for fname, fn in inspect.getmembers(module, inspect.isfunction):
+            sig = inspect.signature(fn)
+            returns_frame = sig.return_annotation in ("DataFrame", DataFrame)
+            takes_folder = list(sig.parameters)[:2] == ["spark", "data_dir"]
+            if fn.__module__ == module.__name__ and not fname.startswith("_") and takes_folder and returns_frame:
+                found[fname] = fn
+    return found
+
+
+def run_analysis(spark: SparkSession, name: str, data_dir: str, output: str, fmt: str = "parquet") -> None:
+    """Run one analysis and write its result (``csv`` only for results without vectors)."""
+    found = analyses()
+    if name not in found:
+        raise ValueError(f"unknown analysis {name!r}; known: {', '.join(sorted(found))}")
+    result = found[name](spark, data_dir)
+    if fmt == "csv":
+        write_csv(result, output)
+    else:
+        result.write.mode("overwrite").parquet(output)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="chargewise.plans.jobs", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -131,10 +167,17 @@ def main(argv: list[str] | None = None) -> int:
         if name == "retrain-on-arrival":
             arr.add_argument("--diagnosis", required=True)
             arr.add_argument("--model-root", required=True)
+    ra = sub.add_parser("run-analysis", help="run a named analysis on a folder of tables and write its result")
+    ra.add_argument("--name", required=True)
+    ra.add_argument("--data", required=True, help="folder holding the discharge tables")
+    ra.add_argument("--output", required=True)
+    ra.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.getOrCreate()
-    if args.command == "ingest":
+    if args.command == "run-analysis":
+        run_analysis(spark, args.name, args.data, args.output, args.format)
+    elif args.command == "ingest":
         ingest(spark, args.source, args.output, args.layout, args.source_format)
     elif args.command == "build-model":
         build_model(spark, _records_frame(spark, args.source, args.source_format), args.diagnosis, args.model_root)

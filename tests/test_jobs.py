@@ -159,3 +159,16 @@ def test_command_line_ingests_arrivals(spark, tmp_path, sf001):
     from chargewise.sources.deliveries import first_arrival_lines
 
     assert rows == first_arrival_lines(spark.read.parquet(table_path(sf001, "discharge_lines"))).count()
+
+
+def test_run_analysis_writes_a_named_result(spark, sf001, tmp_path):
+    from chargewise.plans.records import cohort_charges_by_diagnosis
+
+    names = jobs.analyses()
+    assert {"cohort_charges_by_diagnosis", "hospital_volume", "score_requests", "approx_top_procedures"} <= set(names)
+    out = str(tmp_path / "out")
+    assert jobs.main(["run-analysis", "--name", "cohort_charges_by_diagnosis", "--data", sf001, "--output", out]) == 0
+    written = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert written == sorted(tuple(r) for r in cohort_charges_by_diagnosis(spark, sf001).collect())
+    with pytest.raises(ValueError, match="unknown analysis"):
+        jobs.run_analysis(spark, "no_such_analysis", sf001, out)
