@@ -82,8 +82,12 @@ class StayTable:
             return []
         return [(int(r[0]), r[1], r[2], None if r[3] is None else int(r[3])) for r in rows]
 
+    @staticmethod
+    def _latest(entries: list) -> int:
+        return max((v for v, kind, _, _ in entries if kind == DELTA), default=0)
+
     def version(self) -> int:
-        return max((v for v, kind, _, _ in self._entries() if kind == DELTA), default=0)
+        return self._latest(self._entries())
 
     def _parts(self, entries: list, version: int) -> tuple[list[str], int]:
         """Folders making up ``version``: the newest base at or below it, and the deltas
@@ -97,7 +101,7 @@ class StayTable:
         """The table as of ``version`` (default: the latest): one row per stay key with the
         winning line's file, number, arrival and text, and all parsed fields."""
         entries = self._entries()
-        version = self.version() if version is None else version
+        version = self._latest(entries) if version is None else version
         paths, n_deltas = self._parts(entries, version)
         if not paths:
             return self.spark.createDataFrame([], self.schema)
@@ -119,7 +123,7 @@ class StayTable:
         is skipped, which makes a replayed stream batch harmless.
         """
         entries = self._entries()
-        version = max((v for v, kind, _, _ in entries if kind == DELTA), default=0)
+        version = self._latest(entries)
         if batch_id is not None and any(b == batch_id for _, kind, _, b in entries if kind == DELTA):
             return version
         incoming = arrivals.select(*RAW_COLUMNS).withColumn(P.KEY, field_text(self.layout.field(P.KEY)))
