@@ -164,3 +164,11 @@ JOIN {_index('I10_DX1')} d ON c.I10_DX1 = d.v
 JOIN {_index('I10_PR1')} p ON c.I10_PR1 = p.v
 JOIN {_index('HOSP_DIVISION')} h ON c.HOSP_DIVISION = h.v
 """
+
+CHARGE_BY_STAY_LENGTH_BAND_SQL = f"""
+SELECT CASE WHEN LOS >= 31 THEN '31+' WHEN LOS >= 8 THEN '8-30' WHEN LOS >= 3 THEN '3-7' ELSE '0-2' END AS band,
+       CAST(CASE WHEN LOS >= 31 THEN 31 WHEN LOS >= 8 THEN 8 WHEN LOS >= 3 THEN 3 ELSE 0 END AS INTEGER) AS first_day,
+       count(*) AS stays, avg(TOTCHG) AS mean_charge, stddev_samp(TOTCHG) AS stddev_charge,
+       min(TOTCHG) AS min_charge, max(TOTCHG) AS max_charge
+FROM {COHORT} GROUP BY 1, 2
+"""

@@ -180,6 +180,31 @@ def los_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.group_summary(z38_cohort(spark, data_dir), "LOS", stays=F.count("*"), mean_charge=F.avg(P.TARGET))
 
 
+# Length-of-stay bands, as (first day, label): 0-2, 3-7, 8-30 and over 30 days.
+STAY_LENGTH_BANDS = ((0, "0-2"), (3, "3-7"), (8, "8-30"), (31, "31+"))
+
+
+def charge_by_stay_length_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort charges per length-of-stay band (0-2, 3-7, 8-30, over 30 days): stays, mean,
+    sample standard deviation, minimum and maximum charge, to see how charges grow with
+    the stay and where long stays sit."""
+    los = F.col("LOS")
+    band, first_day = F.lit(None).cast("string"), F.lit(None).cast("int")
+    for start, label in STAY_LENGTH_BANDS:
+        band = F.when(los >= start, F.lit(label)).otherwise(band)
+        first_day = F.when(los >= start, F.lit(start)).otherwise(first_day)
+    df = z38_cohort(spark, data_dir).withColumns({"band": band, "first_day": first_day})
+    return prof.group_summary(
+        df,
+        ["band", "first_day"],
+        stays=F.count("*"),
+        mean_charge=F.avg(P.TARGET),
+        stddev_charge=F.stddev_samp(P.TARGET),
+        min_charge=F.min(P.TARGET),
+        max_charge=F.max(P.TARGET),
+    )
+
+
 def hospital_charge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hospital, valid single-code stays of any diagnosis and their charges.
 

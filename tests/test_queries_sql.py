@@ -49,6 +49,7 @@ CASES = {
     "ingest_job": (L.ingest_job, LS.INGEST_JOB_SQL),
     "stay_corrections": (L.stay_corrections, LS.STAY_CORRECTIONS_SQL),
     "string_index": (M.string_index, S.STRING_INDEX_SQL),
+    "charge_by_stay_length_band": (R.charge_by_stay_length_band, S.CHARGE_BY_STAY_LENGTH_BAND_SQL),
     "parse_requests": (Q.parse_requests, Q.PARSE_REQUESTS_SQL),
     "request_error_counts": (Q.request_error_counts, Q.REQUEST_ERROR_COUNTS_SQL),
 }
