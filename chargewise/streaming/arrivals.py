@@ -12,7 +12,8 @@ point, or rerunning with no new files, repeats and loses nothing.
 
 Running totals are kept as per-batch partial aggregates and summed on read, which
 is exact, cheap (the partials are small) and independent of how arrivals were
-grouped into batches.
+grouped into batches. Because no result depends on the grouping, a trigger takes all
+new landing files by default; ``files_per_batch`` bounds a batch (for a backfill, say).
 """
 
 from __future__ import annotations
@@ -99,7 +100,7 @@ def run_arrivals(
     landing: str,
     state: str,
     handler: Handler,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     landing_format: str = "parquet",
     fields: Mapping[str, Column] | None = None,
 ) -> BatchLog:
@@ -221,7 +222,7 @@ def invalid_counts_handler(layout: Layout, numerics: Sequence[str] = P.VALIDATED
 
 
 def ingest_on_arrival(
-    spark: SparkSession, landing: str, state: str, layout: Layout, files_per_batch: int | None = 1,
+    spark: SparkSession, landing: str, state: str, layout: Layout, files_per_batch: int | None = None,
     landing_format: str = "parquet",
 ) -> DataFrame:
     """Parse each newly arrived file once and append its 98 fields to the job's own
@@ -230,7 +231,7 @@ def ingest_on_arrival(
     return log.read("records", layout.schema())
 
 
-def stream_cohort_counts(spark: SparkSession, landing: str, state: str, layout: Layout, files_per_batch: int | None = 1) -> DataFrame:
+def stream_cohort_counts(spark: SparkSession, landing: str, state: str, layout: Layout, files_per_batch: int | None = None) -> DataFrame:
     """Running counts of arrived lines passing each cohort step."""
     fields = _cut(layout, [*COHORT_FIELDS, *P.VALIDATED_NUMERICS])
     log = run_arrivals(spark, landing, state, cohort_counts_handler(layout), files_per_batch, fields=fields)
@@ -239,7 +240,7 @@ def stream_cohort_counts(spark: SparkSession, landing: str, state: str, layout:
     return parts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("single_code", "diagnosis", "valid")])
 
 
-def stream_diagnosis_counts(spark: SparkSession, landing: str, state: str, layout: Layout, files_per_batch: int | None = 1) -> DataFrame:
+def stream_diagnosis_counts(spark: SparkSession, landing: str, state: str, layout: Layout, files_per_batch: int | None = None) -> DataFrame:
     """Running stays and charge total per Z38 diagnosis code."""
     fields = _cut(layout, [*COHORT_FIELDS, *P.VALIDATED_NUMERICS])
     log = run_arrivals(spark, landing, state, diagnosis_counts_handler(layout), files_per_batch, fields=fields)
@@ -249,7 +250,7 @@ def stream_diagnosis_counts(spark: SparkSession, landing: str, state: str, layou
     )
 
 
-def stream_hospital_volume(spark: SparkSession, landing: str, state: str, layout: Layout, files_per_batch: int | None = 1) -> DataFrame:
+def stream_hospital_volume(spark: SparkSession, landing: str, state: str, layout: Layout, files_per_batch: int | None = None) -> DataFrame:
     """Running line counts per hospital."""
     fields = _cut(layout, [P.HOSPITAL])
     log = run_arrivals(spark, landing, state, hospital_volume_handler(layout), files_per_batch, fields=fields)
@@ -258,7 +259,7 @@ def stream_hospital_volume(spark: SparkSession, landing: str, state: str, layout
 
 
 def stream_invalid_counts(
-    spark: SparkSession, landing: str, state: str, layout: Layout, files_per_batch: int | None = 1,
+    spark: SparkSession, landing: str, state: str, layout: Layout, files_per_batch: int | None = None,
     numerics: Sequence[str] = P.VALIDATED_NUMERICS,
 ) -> DataFrame:
     """Running NULL and invalid counts per numeric field; every field is listed, with
@@ -275,7 +276,7 @@ def stream_invalid_counts(
     )
 
 
-def stream_upsert_stays(spark: SparkSession, landing: str, state: str, layout: Layout, files_per_batch: int | None = 1) -> DataFrame:
+def stream_upsert_stays(spark: SparkSession, landing: str, state: str, layout: Layout, files_per_batch: int | None = None) -> DataFrame:
     """Merge each batch of arrived lines into the keyed stay table; returns the table."""
     from chargewise.operators.upsert import StayTable
 
@@ -291,7 +292,7 @@ def stream_upsert_stays(spark: SparkSession, landing: str, state: str, layout: L
 
 def stream_score_stays(
     spark: SparkSession, landing: str, state: str, layout: Layout, model_path: str,
-    diagnosis: str = P.DEFAULT_DIAGNOSIS, files_per_batch: int | None = 1,
+    diagnosis: str = P.DEFAULT_DIAGNOSIS, files_per_batch: int | None = None,
 ) -> DataFrame:
     """Predicted charge of each arriving Z38 single-code line with a usable length of stay
     and division, scored once by the saved model."""
@@ -321,7 +322,7 @@ REQUEST_SCHEMA = T.StructType(
 
 
 def stream_score_requests(
-    spark: SparkSession, landing: str, state: str, model_path: str, files_per_batch: int | None = 1
+    spark: SparkSession, landing: str, state: str, model_path: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Score prediction requests as they land; each request is scored exactly once."""
     from chargewise.operators.model import trees_of
@@ -343,7 +344,7 @@ def stream_score_requests(
 
 def retrain_on_arrival(
     spark: SparkSession, landing: str, state: str, layout: Layout, model_root: str,
-    diagnosis: str = P.DEFAULT_DIAGNOSIS, files_per_batch: int | None = 1, landing_format: str = "parquet",
+    diagnosis: str = P.DEFAULT_DIAGNOSIS, files_per_batch: int | None = None, landing_format: str = "parquet",
 ) -> DataFrame:
     """Ingest newly arrived files, then retrain the charge model on the updated cohort.
 

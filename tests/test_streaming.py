@@ -67,7 +67,9 @@ def test_stream_upsert_does_not_depend_on_batching(spark, tmp_path):
     for name, rows in (("a", FIRST), ("b", SECOND), ("c", THIRD)):
         _land(spark, many, name, rows)
     a = A.stream_upsert_stays(spark, one, str(tmp_path / "s1"), LAYOUT).select("KEY_NIS", "TOTCHG", "file_name")
-    b = A.stream_upsert_stays(spark, many, str(tmp_path / "s2"), LAYOUT).select("KEY_NIS", "TOTCHG", "file_name")
+    b = A.stream_upsert_stays(spark, many, str(tmp_path / "s2"), LAYOUT, files_per_batch=1).select(
+        "KEY_NIS", "TOTCHG", "file_name"
+    )
     assert sorted(a.collect()) == sorted(b.collect())
     got = {r.KEY_NIS: (r.TOTCHG, r.file_name) for r in b.collect()}
     assert got["1"] == ("150", "f3")
