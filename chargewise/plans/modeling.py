@@ -247,3 +247,39 @@ def models_per_category(spark: SparkSession, data_dir: str, min_rows: int = 200,
         rmse, r2 = (m[0]["rmse"], m[0]["r2"]) if m else (None, None)
         results.append((row["category"], int(row["n_train"]), int(row["n_test"]), rmse, r2))
     return spark.createDataFrame(results, "category string, n_train bigint, n_test bigint, rmse double, r2 double")
+
+
+def model_error_by_arrival_month(spark: SparkSession, data_dir: str, diagnosis: str = P.DEFAULT_DIAGNOSIS) -> DataFrame:
+    """Error of the saved charge model on the cohort stays of delivered lines, per month of
+    their file's first arrival: stays, RMSE, MAE and the median relative error. The model
+    is trained on the record table, so these stays are new to it; a month whose error
+    grows says retraining on arrival would pay off.
+
+    Lines are cut to the fields the cohort and the model need before copies are removed;
+    the median comes from a fixed-size quantile sketch per month.
+    """
+    from chargewise.operators.cohort import prepare_cohort
+    from chargewise.plans.lines import lines
+    from chargewise.sources.deliveries import first_arrival_lines
+    from chargewise.sources.fixed_width import field_text, read_layout
+
+    layout = read_layout(spark, data_dir)
+    needed = (
+        P.KEY, P.FIRST_DIAGNOSIS, P.SECOND_DIAGNOSIS, P.FIRST_PROCEDURE, P.SECOND_PROCEDURE,
+        "HOSP_DIVISION", *P.VALIDATED_NUMERICS,
+    )
+    fields = {n: field_text(layout.field(n)) for n in dict.fromkeys(needed)}
+    arrived = first_arrival_lines(lines(spark, data_dir), fields)
+    cohort = prepare_cohort(arrived, diagnosis).withColumnRenamed(P.TARGET, P.LABEL)
+    scored = jobs.load_model(saved_model(spark, data_dir, diagnosis)).transform(cohort)
+    e = F.col(P.LABEL) - F.col("prediction")
+    relative = F.when(F.col(P.LABEL) > 0, F.abs(e) / F.col(P.LABEL))
+    return (
+        scored.groupBy(F.date_trunc("month", "arrived_at").cast("date").alias("arrival_month"))
+        .agg(
+            F.count("*").alias("stays"),
+            F.sqrt(F.avg(e * e)).alias("rmse"),
+            F.avg(F.abs(e)).alias("mae"),
+            F.percentile_approx(relative, 0.5, 10_000).alias("median_relative_error"),
+        )
+    )

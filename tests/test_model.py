@@ -216,3 +216,37 @@ def test_models_per_category_sizes(spark, data_root):
     assert {r.category for r in out} == {c for c, n in sizes.items() if n >= 200}
     for r in out:
         assert r.n_train + r.n_test == sizes[r.category] and r.rmse is not None
+
+
+def test_model_error_by_arrival_month_against_brute_force(spark, sf001):
+    import math
+    import statistics
+
+    from chargewise.operators.cohort import prepare_cohort
+    from chargewise.plans import jobs
+    from chargewise.plans.lines import lines
+    from chargewise.plans.modeling import model_error_by_arrival_month, saved_model
+    from chargewise.sources.deliveries import first_arrival_lines
+    from chargewise.sources.fixed_width import parse_lines, read_layout
+
+    layout = read_layout(spark, sf001)
+    parsed = parse_lines(first_arrival_lines(lines(spark, sf001)), layout, keep=["arrived_at"])
+    cohort = prepare_cohort(parsed).withColumnRenamed("TOTCHG", "label")
+    rows = jobs.load_model(saved_model(spark, sf001)).transform(cohort).select("arrived_at", "label", "prediction").collect()
+    months = {}
+    for r in rows:
+        months.setdefault(r.arrived_at.date().replace(day=1), []).append((r.label, r.prediction))
+    got = {r.arrival_month: r for r in model_error_by_arrival_month(spark, sf001).collect()}
+    assert set(got) == set(months)
+    for month, pairs in months.items():
+        r = got[month]
+        errors = [y - p for y, p in pairs]
+        assert r.stays == len(pairs)
+        assert math.isclose(r.rmse, math.sqrt(sum(x * x for x in errors) / len(errors)), rel_tol=1e-9)
+        assert math.isclose(r.mae, sum(abs(x) for x in errors) / len(errors), rel_tol=1e-9)
+        rel = sorted(abs(y - p) / y for y, p in pairs if y > 0)
+        n = len(rel)
+        lo = sum(v < r.median_relative_error for v in rel) + 1
+        hi = sum(v <= r.median_relative_error for v in rel)
+        assert lo - max(1, math.ceil(0.01 * n)) <= 0.5 * n <= hi + max(1, math.ceil(0.01 * n))
+        assert statistics.median(rel) >= 0
