@@ -1,4 +1,5 @@
-"""Batch jobs: ingest fixed-width files into CSV, and build the charge model.
+"""Command-line jobs: ingest fixed-width files into CSV, build the charge model, process
+arriving files, and run any named analysis.
 
 All take their paths as arguments and can be started with ``spark-submit``::
 
