@@ -172,3 +172,13 @@ def test_run_analysis_writes_a_named_result(spark, sf001, tmp_path):
     assert written == sorted(tuple(r) for r in cohort_charges_by_diagnosis(spark, sf001).collect())
     with pytest.raises(ValueError, match="unknown analysis"):
         jobs.run_analysis(spark, "no_such_analysis", sf001, out)
+
+
+def test_work_folders_live_under_the_checkpoint_folder(spark):
+    from chargewise.session import fresh_path, shared_root, work_path
+
+    root = shared_root(spark)
+    assert spark.sparkContext.getCheckpointDir() is not None
+    assert work_path(spark, "models", "Z38") == f"{root}/models/Z38"
+    a, b = fresh_path(spark, "x"), fresh_path(spark, "x")
+    assert a != b and a.startswith(f"{root}/runs/x-")
