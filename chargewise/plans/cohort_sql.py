@@ -172,3 +172,11 @@ SELECT CASE WHEN LOS >= 31 THEN '31+' WHEN LOS >= 8 THEN '8-30' WHEN LOS >= 3 TH
        min(TOTCHG) AS min_charge, max(TOTCHG) AS max_charge
 FROM {COHORT} GROUP BY 1, 2
 """
+
+PROCEDURE_MIX_BY_HOSPITAL_SQL = f"""
+WITH c AS (SELECT HOSP_NIS, I10_PR1, count(*) AS stays FROM {COHORT} GROUP BY HOSP_NIS, I10_PR1)
+SELECT HOSP_NIS, I10_PR1, stays,
+       stays / sum(stays) OVER (PARTITION BY HOSP_NIS) AS hospital_share,
+       sum(stays) OVER (PARTITION BY I10_PR1) / (SELECT sum(stays) FROM c) AS overall_share
+FROM c
+"""

@@ -205,6 +205,31 @@ def charge_by_stay_length_band(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def procedure_mix_by_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each first procedure among a hospital's cohort stays beside its share over
+    all hospitals, to spot hospitals whose coding differs before pooling them in one model.
+
+    Counts are aggregated per (hospital, procedure) first; the per-hospital and
+    per-procedure totals are windows over those few aggregated rows, and the grand total
+    is a single number, so no step gathers stays of a large hospital into one task.
+    """
+    counts = (
+        z38_cohort(spark, data_dir)
+        .groupBy(P.HOSPITAL, P.FIRST_PROCEDURE)
+        .agg(F.count("*").alias("stays"))
+    )
+    total = counts.agg(F.sum("stays")).first()[0] or 0
+    by_hospital = Window.partitionBy(P.HOSPITAL)
+    by_procedure = Window.partitionBy(P.FIRST_PROCEDURE)
+    return counts.select(
+        P.HOSPITAL,
+        P.FIRST_PROCEDURE,
+        "stays",
+        (F.col("stays") / F.sum("stays").over(by_hospital)).alias("hospital_share"),
+        (F.sum("stays").over(by_procedure) / F.lit(float(total))).alias("overall_share"),
+    )
+
+
 def hospital_charge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hospital, valid single-code stays of any diagnosis and their charges.
 

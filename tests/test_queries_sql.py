@@ -50,6 +50,7 @@ CASES = {
     "stay_corrections": (L.stay_corrections, LS.STAY_CORRECTIONS_SQL),
     "string_index": (M.string_index, S.STRING_INDEX_SQL),
     "charge_by_stay_length_band": (R.charge_by_stay_length_band, S.CHARGE_BY_STAY_LENGTH_BAND_SQL),
+    "procedure_mix_by_hospital": (R.procedure_mix_by_hospital, S.PROCEDURE_MIX_BY_HOSPITAL_SQL),
     "parse_requests": (Q.parse_requests, Q.PARSE_REQUESTS_SQL),
     "request_error_counts": (Q.request_error_counts, Q.REQUEST_ERROR_COUNTS_SQL),
 }
