@@ -114,3 +114,15 @@ def test_approx_distinct_stays_by_hospital_within_error(spark, odd):
         n_lines, stays = exact[r.HOSP_NIS]
         assert r.lines == n_lines
         assert abs(r.stays - stays) <= (1 if stays < 20 else 0.05 * stays)
+
+
+def test_procedure_mix_shares_add_up(spark, odd):
+    from chargewise.plans.records import procedure_mix_by_hospital
+
+    rows = procedure_mix_by_hospital(spark, odd).collect()
+    per_hospital, overall = {}, {}
+    for r in rows:
+        per_hospital[r.HOSP_NIS] = per_hospital.get(r.HOSP_NIS, 0.0) + r.hospital_share
+        overall[r.I10_PR1] = r.overall_share
+    assert all(math.isclose(v, 1.0, rel_tol=1e-9) for v in per_hospital.values())
+    assert math.isclose(sum(overall.values()), 1.0, rel_tol=1e-9)
