@@ -24,8 +24,9 @@ def single_code(
 
 def contains_code(text: str, column: str = P.FIRST_DIAGNOSIS) -> Column:
     """Case-sensitive substring test: ``'Z38'`` matches ``'Z3800'``, ``'XZ389'`` and
-    ``'Z38.00'`` but not ``'z3800'``; an empty text matches every non-NULL code."""
-    return F.coalesce(F.col(column).contains(text), F.lit(False))
+    ``'Z38.00'`` but not ``'z3800'``; an empty text matches every non-NULL code. NULL gives
+    NULL, which a filter takes as false; left plain, the test reaches the table scan."""
+    return F.col(column).contains(text)
 
 
 def category(column: str = P.FIRST_DIAGNOSIS) -> Column:

@@ -5,7 +5,9 @@ of comma-separated decimal numbers (white space around each is ignored; NaN and
 infinities are refused), as many as the model has feature slots. Otherwise the
 reason is the first that applies of ``invalid_json`` (also a NULL body),
 ``no_data`` (no ``data`` member, or not a string), ``bad_value`` and ``wrong_width``.
-Parsing uses Spark's JSON variant functions, so it stays inside the JVM.
+Parsing uses Spark's JSON variant functions, so it stays inside the JVM. They stop after
+the first value, so a body is also parsed inside an array and inside an object: text after
+the value breaks one of them or adds an element.
 """
 
 from __future__ import annotations
@@ -24,7 +26,10 @@ def request_fields(body: str | Column, width: int) -> tuple[Column, Column]:
     """``(values, error)`` for a request body: the numbers as ``array<double>`` when the
     request is good (else NULL), and the reason it is not (else NULL)."""
     b = F.col(body) if isinstance(body, str) else body
-    v = F.try_parse_json(b)
+    listed = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"b":'), b, F.lit("}")))
+    one = (F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1) & held.isNotNull()
+    v = F.when(one, F.try_parse_json(b))
     member = F.variant_get(v, "$.data", "variant")
     is_string = F.schema_of_variant(member) == F.lit("STRING")
     data = F.try_variant_get(v, "$.data", "string")

@@ -22,9 +22,6 @@ from pyspark.sql import types as T
 
 from chargewise.sources.tables import LAYOUT_FIELDS, read_table
 
-# A layout larger than this is not a record layout; refuse to pull it to the driver.
-MAX_LAYOUT_FIELDS = 10_000
-
 
 @dataclass(frozen=True)
 class Field:
@@ -67,14 +64,7 @@ class Layout:
 
 def layout_from_frame(layout_df: DataFrame) -> Layout:
     """Collect a layout table (field_no, field_name, start_pos, width) in field order."""
-    rows = (
-        layout_df.select("field_no", "field_name", "start_pos", "width")
-        .orderBy("field_no")
-        .limit(MAX_LAYOUT_FIELDS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_LAYOUT_FIELDS:
-        raise ValueError(f"layout has more than {MAX_LAYOUT_FIELDS} fields")
+    rows = layout_df.select("field_no", "field_name", "start_pos", "width").orderBy("field_no").collect()
     if not rows:
         raise ValueError("layout is empty")
     return Layout(tuple(Field(int(r[0]), str(r[1]), int(r[2]), int(r[3])) for r in rows))

@@ -9,6 +9,13 @@ def _check(spark, bodies, width=3):
     return [(r.values, r.error) for r in df.select("i", values.alias("values"), error.alias("error")).orderBy("i").collect()]
 
 
+def test_text_after_the_json_value_is_invalid(spark):
+    # Request bodies below are made up for the test.
+    good = '{"data":"1,2,3"}'
+    bodies = [good + " xyz", good + "}", good + " " + good, good + "," + good, good + "],[1", "", " ", f" {good}\n"]
+    assert [e for _, e in _check(spark, bodies)] == ["invalid_json"] * 7 + [None]
+
+
 def test_request_outcomes(spark):
     # Request bodies below are made up for the test.
     bodies = [
