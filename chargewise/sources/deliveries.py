@@ -27,17 +27,20 @@ LINE_KEY = ("file_name", "arrived_at", "line_no")
 
 def _chosen_delivery(lines: DataFrame, latest: bool, fields: Mapping[str, Column] | None) -> DataFrame:
     pick = F.max if latest else F.min
-    chosen = lines.groupBy("file_name").agg(pick("arrived_at").alias("arrived_at"))
-    # One row per file: adaptive execution broadcasts it when the measured size is small
-    # and falls back to a (skew-split) sort-merge join otherwise.
-    kept = lines.join(chosen, ["file_name", "arrived_at"], "left_semi")
+    delivery = ["file_name", "arrived_at"]
     if fields is not None:
-        # Copies are identical, so cutting the needed fields before removing them gives
-        # the same rows while the shuffle carries a few short fields, not whole lines.
-        kept = kept.select(*LINE_KEY, *[expr.alias(name) for name, expr in fields.items()])
-    # Copies are identical rows, so a plain distinct (a hash aggregate on the whole row,
-    # partial per task) removes them.
-    return kept.distinct()
+        # Cut first: neither the join nor the removal of copies then moves whole lines.
+        cut = lines.select(*LINE_KEY, *[expr.alias(name) for name, expr in fields.items()])
+        chosen = lines.groupBy("file_name").agg(pick("arrived_at").alias("arrived_at"))
+        return cut.join(chosen, delivery, "left_semi").distinct()
+    # Whole lines are shuffled only where a delivery lists some twice, which the line
+    # numbers alone tell.
+    counts = lines.groupBy(*delivery).agg((F.count("*") > F.count_distinct("line_no")).alias("copies"))
+    chosen = counts.groupBy("file_name").agg(
+        pick("arrived_at").alias("arrived_at"), (F.max_by if latest else F.min_by)("copies", "arrived_at").alias("copies")
+    )
+    clean = lines.join(chosen.where("not copies"), delivery, "left_semi")
+    return clean.union(lines.join(chosen.where("copies"), delivery, "left_semi").distinct())
 
 
 def present_lines(lines: DataFrame, fields: Mapping[str, Column] | None = None) -> DataFrame:
