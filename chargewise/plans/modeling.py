@@ -7,6 +7,8 @@ same sides whatever the partitioning.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +21,9 @@ from chargewise.operators import features as FT
 from chargewise.operators.model import error_by_round, fit_charge_model, regression_metrics
 from chargewise.plans import jobs
 from chargewise.plans.records import records, z38_cohort
-from chargewise.session import fresh_path
+from chargewise.session import fresh_path, path_exists, work_path
 from chargewise.sources.libsvm import read_libsvm, write_libsvm
 
-# Saved models built in this process, by (data folder, diagnosis), so several
-# analyses in one session score with one trained model.
-_SAVED_MODELS: dict[tuple[str, str], str] = {}
-
 
 def labelled_cohort(spark: SparkSession, data_dir: str, diagnosis: str = P.DEFAULT_DIAGNOSIS) -> DataFrame:
     """The cohort with the charge renamed ``label``."""
@@ -90,22 +88,24 @@ def boosted_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(cohort).select(P.KEY, P.LABEL, "prediction")
 
 
+def model_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the models trained on a data folder are kept, the same for every process."""
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return work_path(spark, "models", name)
+
+
 def saved_model(spark: SparkSession, data_dir: str, diagnosis: str = P.DEFAULT_DIAGNOSIS) -> str:
-    """Path of the model that :func:`build_model_job` saves for these tables, building it
-    once per process."""
-    key = (data_dir, diagnosis)
-    if key not in _SAVED_MODELS:
-        root = fresh_path(spark, "models")
-        _SAVED_MODELS[key] = jobs.build_model(spark, records(spark, data_dir), diagnosis, root)
-    return _SAVED_MODELS[key]
+    """Path of the model that :func:`build_model_job` saved for these tables; only if there
+    is none is one trained."""
+    root = model_root(spark, data_dir)
+    path = jobs.model_path(root, diagnosis)
+    return path if path_exists(spark, f"{path}/metadata") else jobs.build_model(spark, records(spark, data_dir), diagnosis, root)
 
 
 def build_model_job(spark: SparkSession, data_dir: str, diagnosis: str = P.DEFAULT_DIAGNOSIS) -> DataFrame:
-    """Train on the whole cohort, save the fitted model under the diagnosis, reload it,
-    and return its predictions for the cohort."""
-    root = fresh_path(spark, "models")
-    path = jobs.build_model(spark, records(spark, data_dir), diagnosis, root)
-    _SAVED_MODELS[(data_dir, diagnosis)] = path
+    """Train on the whole cohort, save the fitted model under the diagnosis in place of an
+    earlier one, reload it, and return its predictions for the cohort."""
+    path = jobs.build_model(spark, records(spark, data_dir), diagnosis, model_root(spark, data_dir))
     cohort = labelled_cohort(spark, data_dir, diagnosis)
     return jobs.load_model(path).transform(cohort).select(P.KEY, P.LABEL, "prediction")
 
@@ -118,10 +118,10 @@ def scorable_stays(df: DataFrame, diagnosis: str = P.DEFAULT_DIAGNOSIS) -> DataF
     ).withColumn("LOS", F.col("LOS").try_cast("double"))
 
 
-def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_score(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Predicted charge from the saved model for Z38 single-code stays, including stays
     whose recorded charge is missing or invalid; unseen codes still get a prediction."""
-    model = jobs.load_model(saved_model(spark, data_dir))
+    model = jobs.load_model(model_path or saved_model(spark, data_dir))
     stays = scorable_stays(records(spark, data_dir))
     return model.transform(stays).select(P.KEY, "LOS", "prediction")
 
@@ -212,13 +212,14 @@ def export_test_libsvm(spark: SparkSession, data_dir: str, path: str | None = No
     return read_libsvm(spark, out, width)
 
 
-def models_per_category(spark: SparkSession, data_dir: str, min_rows: int = 200, model_root: str | None = None) -> DataFrame:
+def models_per_category(spark: SparkSession, data_dir: str, min_rows: int = 200, models: str | None = None) -> DataFrame:
     """One charge model per three-character diagnosis category with at least ``min_rows``
     clean single-code stays: split 70/30, train, save, and report test RMSE and R-squared.
 
     The clean single-code stays are written once to a table in the shared folder,
     partitioned by category, so each category's fit reads only its own partition
-    instead of rescanning the records. Categories are few (ICD-10 has under 2,000), so
+    instead of rescanning the records; rows are dealt by category first, so a category has
+    few files. Categories are few (ICD-10 has under 2,000), so
     the driver loops over them; each fit is a distributed job over that category's rows.
     """
     from chargewise.operators.cohort import valid_stays
@@ -228,7 +229,7 @@ def models_per_category(spark: SparkSession, data_dir: str, min_rows: int = 200,
         P.KEY, P.LABEL, *P.NUMERIC_FEATURES, *P.CATEGORICAL_FEATURES, "side", category().alias("category")
     )
     stays_path = fresh_path(spark, "stays-by-category")
-    typed.write.partitionBy("category").parquet(stays_path)
+    typed.hint("rebalance", "category").write.partitionBy("category").parquet(stays_path)
     # The schema is given so category folders are read back as text ("001" stays "001").
     stays = spark.read.schema(typed.schema).parquet(stays_path)
     sizes = stays.groupBy("category").agg(
@@ -237,7 +238,7 @@ def models_per_category(spark: SparkSession, data_dir: str, min_rows: int = 200,
         F.count_if(F.col("side") == FT.TEST).alias("n_test"),
     )
     chosen = sizes.filter((F.col("n") >= min_rows) & (F.col("n_train") > 0)).orderBy("category").collect()
-    root = model_root or fresh_path(spark, "models-per-category")
+    root = models or fresh_path(spark, "models-per-category")
     results = []
     for row in chosen:
         rows = stays.filter(F.col("category") == row["category"])

@@ -109,11 +109,11 @@ def score_checked(checked: DataFrame, model: PipelineModel | str) -> DataFrame:
     )
 
 
-def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_requests(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Score every request with the saved charge model; malformed requests get a NULL
     prediction and a reason."""
     from chargewise.plans.modeling import saved_model
 
-    model = jobs.load_model(saved_model(spark, data_dir))
+    model = jobs.load_model(model_path or saved_model(spark, data_dir))
     width = trees_of(model).numFeatures
     return score_checked(checked_requests(requests(spark, data_dir), width), model)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: UTC timestamps and adaptive execution (runtime
@@ -43,7 +44,8 @@ def shared_root(spark: SparkSession) -> str:
     Only a local session without the setting gets a fresh folder of its own.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    # The setting comes first: Spark adds a folder of its own for each application.
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
@@ -57,6 +59,17 @@ def shared_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder can be read; any other fault than its absence is raised."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared root, e.g. ``work_path(spark, "models", "Z38")``."""
     return "/".join([shared_root(spark), *[p.strip("/") for p in parts]])
