@@ -1,147 +1,39 @@
-"""Keyed stay table: one current version of each stay, later arrivals replacing earlier ones.
+"""Keyed stays: one current version of each stay, later arrivals replacing earlier ones.
 
 Which line wins for a stay key is decided by the largest ``(arrived_at, line_no,
 value, file_name)``. Taking a maximum is associative and commutative, so merging
-arrivals all at once, one delivery at a time, or in any grouping gives the same
-table.
+arrivals all at once, one delivery at a time, or in any grouping gives the same table.
 
-The table is merge-on-read. An upsert writes only a *delta*: the winning line of each
-stay among the arrivals, parsed into all fields. Reading takes, per stay, the winning
-row of the newest *base* and the deltas after it; Spark keeps only the best row per
-stay in each task before the shuffle. Every few deltas a compaction writes the merged
-table as a new base, so reads stay cheap. An upsert therefore costs in proportion to
-its arrivals, not to the table, and every version (the table after each upsert)
-stays readable.
-
-Folders are written first and become visible only when a row naming them is
-appended to the table's log, so a failed write never changes what readers see, and
-an upsert tagged with a batch number is applied at most once. Nothing is deleted.
+The table holds the best line per stay and arrival time. The stays after any delivery are
+the latest of these up to its time, so one write keeps every version, and adding arrivals
+only appends. Lines are stored whole and cut into fields on reading.
 """
 
 from __future__ import annotations
 
-import uuid
+from datetime import datetime
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chargewise import presets as P
 from chargewise.sources.fixed_width import Layout, field_text, parse_lines
 
 RAW_COLUMNS = ("file_name", "line_no", "arrived_at", "value")
+VERSION_SCHEMA = "KEY_NIS string, arrived_at timestamp_ntz, line_no bigint, value string, file_name string"
 _ORDER = ("arrived_at", "line_no", "value", "file_name")
-_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType(), False),
-        T.StructField("kind", T.StringType(), False),
-        T.StructField("path", T.StringType(), False),
-        T.StructField("batch_id", T.LongType(), True),
-    ]
-)
-BASE, DELTA = "base", "delta"
-
-
-def latest_per_key(df: DataFrame, key: str = P.KEY) -> DataFrame:
-    """One row per non-NULL ``key``: the line with the latest arrival, then the largest
-    line number, then the largest text (file name last, so ties are settled)."""
-    winner = F.max(F.struct(*_ORDER)).alias("w")
-    return (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(winner)
-        .select(key, "w.file_name", "w.line_no", "w.arrived_at", "w.value")
-    )
-
-
-class StayTable:
-    """Versioned, merge-on-read keyed table of parsed stays under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str, layout: Layout, compact_every: int = 8):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.layout = layout
-        self.compact_every = compact_every
-        self.log_path = f"{self.root}/_log"
-        self.schema = T.StructType(
-            [
-                T.StructField("file_name", T.StringType()),
-                T.StructField("line_no", T.LongType()),
-                T.StructField("arrived_at", T.TimestampNTZType()),
-                T.StructField("value", T.StringType()),
-                *layout.schema().fields,
-            ]
-        )
-
-    def _entries(self) -> list[tuple[int, str, str, int | None]]:
-        """The log: one small row per upsert or compaction."""
-        try:
-            rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).collect()
-        except AnalysisException:
-            return []
-        return [(int(r[0]), r[1], r[2], None if r[3] is None else int(r[3])) for r in rows]
-
-    @staticmethod
-    def _latest(entries: list) -> int:
-        return max((v for v, kind, _, _ in entries if kind == DELTA), default=0)
-
-    def version(self) -> int:
-        return self._latest(self._entries())
-
-    def _parts(self, entries: list, version: int) -> tuple[list[str], int]:
-        """Folders making up ``version``: the newest base at or below it, and the deltas
-        after that base; also the number of those deltas."""
-        bases = [(v, p) for v, kind, p, _ in entries if kind == BASE and v <= version]
-        base_version, base_path = max(bases) if bases else (0, None)
-        deltas = sorted((v, p) for v, kind, p, _ in entries if kind == DELTA and base_version < v <= version)
-        return ([base_path] if base_path else []) + [p for _, p in deltas], len(deltas)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of ``version`` (default: the latest): one row per stay key with the
-        winning line's file, number, arrival and text, and all parsed fields."""
-        entries = self._entries()
-        version = self._latest(entries) if version is None else version
-        paths, n_deltas = self._parts(entries, version)
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
-        if len(paths) == 1:
-            # A base or a single delta already holds one row per stay.
-            return rows
-        best_first = Window.partitionBy(P.KEY).orderBy(*[F.col(c).desc() for c in _ORDER])
-        return rows.withColumn("_rank", F.row_number().over(best_first)).filter(F.col("_rank") <= 1).drop("_rank")
 
-    def _append(self, version: int, kind: str, path: str, batch_id: int | None) -> None:
-        entry = self.spark.createDataFrame([(version, kind, path, batch_id)], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
 
-    def upsert(self, arrivals: DataFrame, batch_id: int | None = None) -> int:
-        """Merge arrived lines (file_name, line_no, arrived_at, value) into the table.
+def stay_versions(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The winning line of each stay at each arrival time. Lines without a key have none."""
+    keyed = lines.select(field_text(layout.field(P.KEY)).alias(P.KEY), *_ORDER).filter(F.col(P.KEY).isNotNull())
+    return keyed.groupBy(P.KEY, "arrived_at").agg(F.max(F.struct(*_ORDER[1:])).alias("w")).select(P.KEY, "arrived_at", "w.*")
 
-        Returns the new version. An upsert whose ``batch_id`` was already applied
-        is skipped, which makes a replayed stream batch harmless.
-        """
-        entries = self._entries()
-        version = self._latest(entries)
-        if batch_id is not None and any(b == batch_id for _, kind, _, b in entries if kind == DELTA):
-            return version
-        incoming = arrivals.select(*RAW_COLUMNS).withColumn(P.KEY, field_text(self.layout.field(P.KEY)))
-        delta = parse_lines(latest_per_key(incoming), self.layout, keep=RAW_COLUMNS)
-        new_version = version + 1
-        path = f"{self.root}/{DELTA}-{new_version:08d}-{uuid.uuid4().hex[:8]}"
-        delta.write.mode("errorifexists").parquet(path)
-        self._append(new_version, DELTA, path, batch_id)
-        _, n_deltas = self._parts(entries + [(new_version, DELTA, path, batch_id)], new_version)
-        if n_deltas >= self.compact_every:
-            self.compact()
-        return new_version
 
-    def compact(self) -> None:
-        """Write the latest version as a new base, so later reads start from it."""
-        version = self.version()
-        if version == 0:
-            return
-        path = f"{self.root}/{BASE}-{version:08d}-{uuid.uuid4().hex[:8]}"
-        self.read(version).write.mode("errorifexists").parquet(path)
-        self._append(version, BASE, path, None)
+def stays_as_of(versions: DataFrame, layout: Layout, time: datetime | None = None) -> DataFrame:
+    """One row per stay: its latest version, up to ``time`` if given, with the line's file,
+    number, arrival and text and all parsed fields."""
+    if time is not None:
+        versions = versions.filter(F.col("arrived_at") <= F.lit(time).cast("timestamp_ntz"))
+    latest = versions.groupBy(P.KEY).agg(F.max(F.struct(*_ORDER)).alias("w")).select("w.*")
+    return parse_lines(latest, layout, keep=RAW_COLUMNS)

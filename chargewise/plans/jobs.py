@@ -53,7 +53,7 @@ def read_arrived_lines(spark: SparkSession, source: str, source_format: str = "l
     if source_format == "lines":
         return present_lines(spark.read.parquet(source))
     if source_format == "text":
-        return spark.read.text(source).select(
+        return spark.read.text(source, lineSep="\n").select(
             F.col("_metadata.file_name").alias("file_name"),
             F.lit(None).cast("bigint").alias("line_no"),
             F.col("_metadata.file_modification_time").alias("arrived_at"),

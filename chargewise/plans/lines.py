@@ -6,6 +6,8 @@ computed. Deliveries are resolved as described in :mod:`chargewise.sources.deliv
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,10 +66,11 @@ def _cut(layout: Layout, *names: str) -> dict:
 def duplicate_stay_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stay keys on two or more present lines, with the number of distinct line texts."""
     layout = read_layout(spark, data_dir)
-    present = _keyed(present_lines(lines(spark, data_dir)), layout, P.KEY).filter(F.col(P.KEY).isNotNull())
+    fields = _cut(layout, P.KEY) | {"text": F.sha2("value", 256)}
+    present = present_lines(lines(spark, data_dir), fields).filter(F.col(P.KEY).isNotNull())
     return (
         present.groupBy(P.KEY)
-        .agg(F.count("*").alias("copies"), F.count_distinct("value").alias("versions"))
+        .agg(F.count("*").alias("copies"), F.count_distinct("text").alias("versions"))
         .filter(F.col("copies") >= 2)
     )
 
@@ -107,18 +110,19 @@ def cohort_from_lines(spark: SparkSession, data_dir: str, diagnosis: str = P.DEF
     return cohort.select(P.KEY, P.FIRST_DIAGNOSIS, P.FIRST_PROCEDURE, *NUMERICS_IN_RECORD_ORDER)
 
 
-def upsert_latest_stays(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+def upsert_latest_stays(
+    spark: SparkSession, data_dir: str, table_path: str | None = None, as_of: datetime | None = None
+) -> DataFrame:
     """One current version per stay key from all arrived lines, later arrivals winning.
 
-    All arrivals are merged into the keyed stay table in one upsert, which gives the
-    same table as applying the deliveries one at a time in arrival order.
-    """
-    from chargewise.operators.upsert import StayTable
+    The table keeps the version of every stay after each delivery; ``as_of`` reads it as
+    it was after the deliveries up to that time."""
+    from chargewise.operators.upsert import stay_versions, stays_as_of
 
     layout = read_layout(spark, data_dir)
-    table = StayTable(spark, table_path or fresh_path(spark, "stay-table"), layout)
-    table.upsert(lines(spark, data_dir))
-    return table.read().select(P.KEY, P.TARGET, "file_name", "arrived_at")
+    path = table_path or fresh_path(spark, "stay-versions")
+    stay_versions(lines(spark, data_dir), layout).write.mode("overwrite").parquet(path)
+    return stays_as_of(spark.read.parquet(path), layout, as_of).select(P.KEY, P.TARGET, "file_name", "arrived_at")
 
 
 def ingest_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,14 +1,15 @@
 """Streaming jobs over delivered discharge lines.
 
 Deliveries land in a folder as Parquet files of lines ``(file_name, line_no,
-arrived_at, value)``; one landing file holds whole deliveries. The stream reads new
+arrived_at, value)``. The stream reads new
 landing files in arrival order and counts each discharge file once, at its first
 delivery: a later delivery of the same file name, and repeated rows, add nothing.
 
-That rule is kept with a small registry of seen file names (one row per file, not
-per line), joined against each micro-batch. Outputs are committed per batch through
-:class:`~chargewise.streaming.batch_log.BatchLog`, so stopping and restarting at any
-point, or rerunning with no new files, repeats and loses nothing.
+That rule is kept with a small registry of seen files and their first arrival, joined
+against each micro-batch. A delivery may land in several files and over several runs: the
+numbers of its lines taken so far tell which of the new ones to add. Each batch writes its
+outputs to folders named for it and replaces them when it is replayed, so stopping and
+restarting at any point, or rerunning with no new files, repeats and loses nothing.
 
 Running totals are kept as per-batch partial aggregates and summed on read, which
 is exact, cheap (the partials are small) and independent of how arrivals were
@@ -20,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +31,6 @@ from chargewise.functions.codes import contains_code, single_code
 from chargewise.functions.numeric import all_digits, all_valid
 from chargewise.sources.deliveries import LINE_KEY
 from chargewise.sources.fixed_width import Layout, field_text, parse_lines
-from chargewise.streaming.batch_log import BatchLog
 
 LINE_SCHEMA = T.StructType(
     [
@@ -46,8 +46,35 @@ FILES_SCHEMA = T.StructType(
 
 Handler = Callable[[DataFrame, int], dict[str, DataFrame]]
 
-# The seen-files registry is rewritten into one folder every this many batches.
-COMPACT_EVERY = 16
+TAKEN_SCHEMA = "file_name string, arrived_at timestamp_ntz, line_no bigint"
+
+
+class BatchOutputs:
+    """Named outputs of a stream, one folder per batch: ``<root>/<name>/batch_id=<n>``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        #: Whether a batch of this run has added a line.
+        self.added = False
+
+    def write(self, batch_id: int, outputs: Mapping[str, DataFrame]) -> None:
+        """Write a batch's outputs; a replayed batch replaces what it wrote before."""
+        for name, df in outputs.items():
+            df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch_id={batch_id}")
+
+    def read(self, name: str, schema: T.StructType | str, before: int | None = None) -> DataFrame:
+        """All rows of an output, or those of the batches before one; none if there is no batch."""
+        empty = self.spark.createDataFrame([], schema)
+        try:
+            rows = self.spark.read.schema(T.StructType([*empty.schema, T.StructField("batch_id", T.LongType())])).parquet(
+                f"{self.root}/{name}"
+            )
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":
+                return empty
+            raise
+        return (rows if before is None else rows.filter(F.col("batch_id") < before)).drop("batch_id")
 
 
 def read_landing(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -66,13 +93,13 @@ def read_landing_lines(
 
     ``parquet``: files of delivered lines (file_name, line_no, arrived_at, value).
     ``text``: the fixed-width files themselves; the file name and its modification time
-    stand for file_name and arrived_at, and line_no is NULL, so identical lines within
-    a file count once.
+    stand for file_name and arrived_at, and line_no is NULL. A text file is a whole
+    delivery, and all its lines count, equal ones too.
     """
     if landing_format == "parquet":
         return read_landing(spark, landing, LINE_SCHEMA, files_per_batch)
     if landing_format == "text":
-        reader = spark.readStream.option("recursiveFileLookup", "true")
+        reader = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
         return reader.text(landing).select(
@@ -103,38 +130,40 @@ def run_arrivals(
     files_per_batch: int | None = None,
     landing_format: str = "parquet",
     fields: Mapping[str, Column] | None = None,
-) -> BatchLog:
-    """Feed each batch's first-arrival lines to ``handler`` and commit its outputs.
+) -> BatchOutputs:
+    """Feed each batch's first-arrival lines to ``handler`` and write its outputs.
 
-    ``handler(lines, batch_id)`` returns named DataFrames to commit for the batch.
+    ``handler(lines, batch_id)`` returns named DataFrames to write for the batch.
     With ``fields`` (name -> expression on the line), the handler gets the line key and
     those fields instead of whole lines, which keeps the copy-removing shuffle narrow.
-    Returns the log holding the committed outputs.
     """
-    log = BatchLog(spark, f"{state}/out")
+    out = BatchOutputs(spark, f"{state}/out")
+    delivery = ["file_name", "arrived_at"]
+    numbered = landing_format == "parquet"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if log.is_committed(batch_id):
-            return
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            seen = log.read("files", FILES_SCHEMA, before=batch_id).select("file_name")
-            firsts = batch.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-            new_files = firsts.join(seen, "file_name", "left_anti")
-            lines = batch.join(new_files, ["file_name", "arrived_at"], "left_semi")
-            if fields is not None:
-                lines = lines.select(*LINE_KEY, *[expr.alias(name) for name, expr in fields.items()])
-            # Copies are identical rows: a hash aggregate, partial per task, removes them.
+        seen = out.read("files", FILES_SCHEMA, before=batch_id)
+        arrived = batch.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
+        chosen = arrived.join(seen, "file_name", "left_anti")
+        out.write(batch_id, {"files": chosen})
+        # Files whose first delivery began to land in an earlier batch.
+        begun = seen.join(batch.select(*delivery).distinct(), delivery, "left_semi")
+        resumed = numbered and not begun.isEmpty()
+        lines = batch
+        if fields is not None:
+            lines = lines.select(*LINE_KEY, *[expr.alias(name) for name, expr in fields.items()])
+        lines = lines.join(chosen.union(begun) if resumed else chosen, delivery, "left_semi")
+        if numbered:
             lines = lines.distinct()
-            log.commit(batch_id, {"files": new_files, **handler(lines, batch_id)})
-            if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-                log.compact("files", FILES_SCHEMA, batch_id)
-        finally:
-            batch.unpersist()
+        if resumed:
+            taken = out.read("taken", TAKEN_SCHEMA, before=batch_id).join(begun, delivery, "left_semi")
+            lines = lines.join(taken, list(LINE_KEY), "left_anti")
+        out.write(batch_id, {**handler(lines, batch_id), "taken": lines.select(*LINE_KEY)})
+        out.added = out.added or not spark.read.parquet(f"{out.root}/taken/batch_id={batch_id}").isEmpty()
 
     stream = read_landing_lines(spark, landing, landing_format, files_per_batch)
     run_batches(stream, f"{state}/checkpoint", process)
-    return log
+    return out
 
 
 # ---- handlers -------------------------------------------------------------------------
@@ -277,17 +306,14 @@ def stream_invalid_counts(
 
 
 def stream_upsert_stays(spark: SparkSession, landing: str, state: str, layout: Layout, files_per_batch: int | None = None) -> DataFrame:
-    """Merge each batch of arrived lines into the keyed stay table; returns the table."""
-    from chargewise.operators.upsert import StayTable
-
-    table = StayTable(spark, f"{state}/stays", layout)
+    """Merge arrived lines into the keyed stays: each batch adds the versions it brings."""
+    from chargewise.operators.upsert import VERSION_SCHEMA, stay_versions, stays_as_of
 
     def handle(lines: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        table.upsert(lines, batch_id=batch_id)
-        return {}
+        return {"stays": stay_versions(lines, layout)}
 
-    run_arrivals(spark, landing, state, handle, files_per_batch)
-    return table.read()
+    out = run_arrivals(spark, landing, state, handle, files_per_batch)
+    return stays_as_of(out.read("stays", VERSION_SCHEMA), layout)
 
 
 def stream_score_stays(
@@ -331,12 +357,10 @@ def stream_score_requests(
 
     model = load_model(model_path)
     width = trees_of(model).numFeatures
-    log = BatchLog(spark, f"{state}/out")
+    log = BatchOutputs(spark, f"{state}/out")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if log.is_committed(batch_id):
-            return
-        log.commit(batch_id, {"scores": score_checked(checked_requests(batch, width), model)})
+        log.write(batch_id, {"scores": score_checked(checked_requests(batch, width), model)})
 
     run_batches(read_landing(spark, landing, REQUEST_SCHEMA, files_per_batch), f"{state}/checkpoint", process)
     return log.read("scores", "request_id bigint, prediction double, error string")
@@ -349,12 +373,16 @@ def retrain_on_arrival(
     """Ingest newly arrived files, then retrain the charge model on the updated cohort.
 
     Training starts only after ingestion finished: an ingest failure raises before
-    any model is touched. Returns the retrained model's predictions for the cohort.
+    any model is touched. Without a new line the saved model stays. Returns the retrained model's predictions for the cohort.
     """
     from chargewise.operators.cohort import prepare_cohort
-    from chargewise.plans.jobs import build_model, load_model
-
-    records = ingest_on_arrival(spark, landing, f"{state}/ingest", layout, files_per_batch, landing_format)
-    path = build_model(spark, records, diagnosis, model_root)
+    from chargewise.plans.jobs import build_model, load_model, model_path
+    from chargewise.session import path_exists
+
+    out = run_arrivals(spark, landing, f"{state}/ingest", ingest_handler(layout), files_per_batch, landing_format)
+    records = out.read("records", layout.schema())
+    path = model_path(model_root, diagnosis)
+    if out.added or not path_exists(spark, f"{path}/metadata"):
+        build_model(spark, records, diagnosis, model_root)
     cohort = prepare_cohort(records, diagnosis).withColumnRenamed(P.TARGET, P.LABEL)
     return load_model(path).transform(cohort).select(P.KEY, P.LABEL, "prediction")

@@ -4,7 +4,6 @@ import datetime as dt
 
 from chargewise.sources.fixed_width import Field, Layout, render_line
 from chargewise.streaming import arrivals as A
-from chargewise.streaming.batch_log import BatchLog
 
 LAYOUT = Layout(
     (Field(1, "KEY_NIS", 1, 4), Field(2, "HOSP_NIS", 5, 3), Field(3, "TOTCHG", 8, 5))
@@ -45,7 +44,7 @@ def test_first_arrival_only_and_restart_resumes(spark, tmp_path):
     _land(spark, landing, "c", THIRD)
     A.stream_hospital_volume(spark, landing, state, LAYOUT)
     again = {r.HOSP_NIS: r.lines for r in A.stream_hospital_volume(spark, landing, state, LAYOUT).collect()}
-    # f1's second delivery and f3's late lines (its file was first seen at T1) add nothing.
+    # f1's second delivery and f3's lines of T2 (its file was first seen at T1) add nothing.
     assert again == {"H1": 2, "H2": 2, None: 1, "H3": 1}
 
 
@@ -75,15 +74,6 @@ def test_stream_upsert_does_not_depend_on_batching(spark, tmp_path):
     assert got["1"] == ("150", "f3")
 
 
-def test_batch_log_skips_a_replayed_batch(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path / "log"))
-    df = spark.createDataFrame([(1,)], "x int")
-    log.commit(0, {"out": df})
-    assert log.is_committed(0) and not log.is_committed(1)
-    assert log.read("out", "x int").count() == 1
-    assert log.read("out", "x int", before=0).count() == 0
-
-
 def test_running_counts_match_a_batch_count(spark, tmp_path):
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
     for name, rows in (("a", FIRST), ("b", SECOND), ("c", THIRD)):
@@ -93,47 +83,76 @@ def test_running_counts_match_a_batch_count(spark, tmp_path):
     assert counts == {"TOTCHG": (6, 0, 0), "HOSP_NIS": (6, 1, 5)}
 
 
-def test_compaction_keeps_the_same_rows(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path / "log"))
-    for b in range(5):
-        log.commit(b, {"files": spark.createDataFrame([(f"f{b}",)], "file_name string")})
-    log.compact("files", "file_name string", 2)
-    assert len(log.paths("files")) == 3
-    assert sorted(r[0] for r in log.read("files", "file_name string").collect()) == [f"f{b}" for b in range(5)]
-    assert sorted(r[0] for r in log.read("files", "file_name string", before=2).collect()) == ["f0", "f1"]
-    fresh = BatchLog(spark, str(tmp_path / "log"))
-    assert fresh.is_committed(4) and len(fresh.paths("files")) == 3
-
-
-def test_stay_table_keeps_every_version_and_compaction_changes_nothing(spark, tmp_path):
-    from chargewise.operators.upsert import StayTable
-
-    table = StayTable(spark, str(tmp_path / "stays"), LAYOUT, compact_every=2)
-    for rows in (FIRST, SECOND, THIRD):
-        table.upsert(spark.createDataFrame(rows, A.LINE_SCHEMA))
-    assert table.version() == 3
-
-    def charges(df):
-        return sorted((r.KEY_NIS, r.TOTCHG) for r in df.collect())
-
-    assert charges(table.read(1)) == [("1", "100"), ("2", "200"), ("3", "300")]
-    assert charges(table.read()) == [("1", "150"), ("2", "200"), ("3", "300"), ("4", "400"), ("5", "500"), ("6", "600")]
-    one_go = StayTable(spark, str(tmp_path / "one"), LAYOUT)
-    one_go.upsert(spark.createDataFrame(FIRST + SECOND + THIRD, A.LINE_SCHEMA))
-    assert charges(one_go.read()) == charges(table.read())
-    assert table.read(2).count() == 4
-
-
-def test_text_landing_counts_each_file_once(spark, tmp_path):
+def test_a_delivery_may_land_in_several_files_and_runs(spark, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    _land(spark, landing, "a", FIRST[:1])
+    _land(spark, landing, "b", FIRST[1:2])
+    A.ingest_on_arrival(spark, landing, state, LAYOUT, files_per_batch=1)
+    _land(spark, landing, "c", FIRST[1:] + SECOND[:1])
+    out = A.ingest_on_arrival(spark, landing, state, LAYOUT, files_per_batch=1)
+    assert sorted((r.KEY_NIS, r.TOTCHG) for r in out.collect()) == [("1", "100"), ("2", "200"), ("3", "300")]
+
+
+def test_a_replayed_batch_replaces_its_output(spark, tmp_path):
+    out = A.BatchOutputs(spark, str(tmp_path / "out"))
+    assert out.read("x", "x int").count() == 0
+    for value in (1, 2):
+        out.write(0, {"x": spark.createDataFrame([(value,)], "x int")})
+    out.write(1, {"x": spark.createDataFrame([(3,)], "x int")})
+    assert sorted(r.x for r in out.read("x", "x int").collect()) == [2, 3]
+    assert [r.x for r in out.read("x", "x int", before=1).collect()] == [2]
+
+
+def test_stays_after_each_delivery_equal_stepwise_upserts(spark):
+    from chargewise.operators.upsert import stay_versions, stays_as_of
+
+    rows = FIRST + SECOND + THIRD
+    versions = stay_versions(spark.createDataFrame(rows, A.LINE_SCHEMA), LAYOUT)
+    table = {}
+    for time in (T0, T1, T2):
+        for file_name, line_no, _, value in sorted((r for r in rows if r[2] == time), key=lambda r: (r[1], r[3], r[0])):
+            table[value[:4].strip()] = (value[7:].strip(), file_name)
+        got = {r.KEY_NIS: (r.TOTCHG, r.file_name) for r in stays_as_of(versions, LAYOUT, time).collect()}
+        assert got == table
+
+
+def test_text_landing_keeps_equal_lines_and_counts_each_file_once(spark, tmp_path):
     # Fixed-width files below are made up for the test.
-    landing = tmp_path / "landing"
+    landing, state = tmp_path / "landing", str(tmp_path / "state")
     (landing / "day1").mkdir(parents=True)
-    (landing / "day1" / "f1.asc").write_text(_line("1", "H1", "100") + "\n" + _line("1", "H1", "100") + "\n" + _line("2", "H1", "200") + "\n")
-    state = str(tmp_path / "state")
+    (landing / "day1" / "f1.asc").write_text((_line("1", "H1", "100") + "\n") * 2 + _line("2", "H1", "200") + "\rx\n")
     first = A.ingest_on_arrival(spark, str(landing), state, LAYOUT, landing_format="text")
-    assert sorted((r.KEY_NIS, r.TOTCHG) for r in first.collect()) == [("1", "100"), ("2", "200")]
+    once = [("1", "100"), ("1", "100"), ("2", "200")]
+    assert sorted((r.KEY_NIS, r.TOTCHG) for r in first.collect()) == once
     (landing / "day2").mkdir()
     (landing / "day2" / "f1.asc").write_text(_line("9", "H9", "900") + "\r\n")
     (landing / "day2" / "f2.asc").write_text(_line("3", "H2", "300") + "\r\n")
     again = A.ingest_on_arrival(spark, str(landing), state, LAYOUT, landing_format="text")
-    assert sorted((r.KEY_NIS, r.TOTCHG) for r in again.collect()) == [("1", "100"), ("2", "200"), ("3", "300")]
+    assert sorted((r.KEY_NIS, r.TOTCHG) for r in again.collect()) == [*once, ("3", "300")]
+
+
+def test_retraining_needs_new_lines(spark, tmp_path, monkeypatch):
+    from chargewise.plans import jobs
+
+    landing, state, built = str(tmp_path / "landing"), str(tmp_path / "state"), []
+    _land(spark, landing, "a", FIRST)
+
+    def build(spark, records, diagnosis, root):
+        built.append(records.count())
+        spark.range(1).write.mode("overwrite").parquet(f"{root}/{diagnosis}/metadata")
+
+    class Stopped(Exception):
+        pass
+
+    def load(path):
+        raise Stopped
+
+    monkeypatch.setattr(jobs, "build_model", build)
+    monkeypatch.setattr(jobs, "load_model", load)
+    monkeypatch.setattr("chargewise.operators.cohort.prepare_cohort", lambda records, diagnosis: records)
+    for _ in range(2):
+        try:
+            A.retrain_on_arrival(spark, landing, state, LAYOUT, str(tmp_path / "models"))
+        except Stopped:
+            pass
+    assert built == [3]
