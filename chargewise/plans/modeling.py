@@ -126,6 +126,22 @@ def batch_score(spark: SparkSession, data_dir: str, model_path: str | None = Non
     return model.transform(stays).select(P.KEY, "LOS", "prediction")
 
 
+def hospital_charge_index(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Charges of each hospital's cohort stays beside what the saved model expects for them;
+    an index above 1 marks a hospital dearer than its mix of stays explains."""
+    model = jobs.load_model(model_path or saved_model(spark, data_dir))
+    scored = model.transform(labelled_cohort(spark, data_dir))
+    return (
+        scored.groupBy(P.HOSPITAL)
+        .agg(
+            F.count("*").alias("stays"),
+            F.sum(P.LABEL).alias("observed_charge"),
+            F.sum("prediction").alias("expected_charge"),
+        )
+        .withColumn("charge_index", F.try_divide("observed_charge", "expected_charge"))
+    )
+
+
 def _holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PipelineModel]:
     cohort = FT.with_side(labelled_cohort(spark, data_dir))
     model = fit_charge_model(cohort.filter(F.col("side") == FT.TRAIN))

@@ -156,6 +156,24 @@ def test_batch_score_scores_stays_with_invalid_charges_and_unseen_codes(spark, s
     assert scored.count() >= labelled_cohort(spark, sf001).count()
 
 
+def test_hospital_charge_index_against_scored_stays(spark, sf001):
+    from chargewise.plans import jobs
+    from chargewise.plans.modeling import hospital_charge_index, labelled_cohort, saved_model
+
+    path = saved_model(spark, sf001)
+    sums = {}
+    for r in jobs.load_model(path).transform(labelled_cohort(spark, sf001)).select("HOSP_NIS", "label", "prediction").collect():
+        n, y, p = sums.get(r.HOSP_NIS, (0, 0.0, 0.0))
+        sums[r.HOSP_NIS] = (n + 1, y + r.label, p + r.prediction)
+    got = hospital_charge_index(spark, sf001, path).collect()
+    assert len(got) == len(sums)
+    for r in got:
+        n, y, p = sums[r.HOSP_NIS]
+        assert r.stays == n and math.isclose(r.observed_charge, y) and math.isclose(r.expected_charge, p)
+        assert math.isclose(r.charge_index, y / p)
+    assert math.isclose(sum(r.expected_charge for r in got), sum(r.observed_charge for r in got), rel_tol=0.05)
+
+
 def test_metrics_by_division_sizes_add_up_to_the_test_side(spark, sf001):
     from chargewise.plans.modeling import evaluate_holdout_model, labelled_cohort, metrics_by_division
 

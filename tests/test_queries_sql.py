@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from chargewise.plans import cohort_sql as S
+from chargewise.plans import comparisons as C
 from chargewise.plans import lines as L
 from chargewise.plans import lines_sql as LS
 from chargewise.plans import modeling as M
@@ -51,6 +52,9 @@ CASES = {
     "string_index": (M.string_index, S.STRING_INDEX_SQL),
     "charge_by_stay_length_band": (R.charge_by_stay_length_band, S.CHARGE_BY_STAY_LENGTH_BAND_SQL),
     "procedure_mix_by_hospital": (R.procedure_mix_by_hospital, S.PROCEDURE_MIX_BY_HOSPITAL_SQL),
+    "national_estimates": (C.national_estimates, C.NATIONAL_ESTIMATES_SQL),
+    "comorbidity_charges": (C.comorbidity_charges, C.COMORBIDITY_CHARGES_SQL),
+    "cohort_drift": (C.cohort_drift, C.COHORT_DRIFT_SQL),
     "parse_requests": (Q.parse_requests, Q.PARSE_REQUESTS_SQL),
     "request_error_counts": (Q.request_error_counts, Q.REQUEST_ERROR_COUNTS_SQL),
 }
