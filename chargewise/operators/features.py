@@ -19,8 +19,10 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from chargewise import presets as P
 
@@ -122,29 +124,13 @@ def first_rows(df: DataFrame, n: int, order: Sequence[str] | None = None) -> Dat
     return df.orderBy(*order).limit(n) if order else df.limit(n)
 
 
-def encoding_dictionary(model: PipelineModel, df: DataFrame, categorical: Sequence[str] = P.CATEGORICAL_FEATURES) -> DataFrame:
+def encoding_dictionary(spark: SparkSession, model: StringIndexerModel, categorical: Sequence[str] = P.CATEGORICAL_FEATURES) -> DataFrame:
     """Every non-NULL value of each categorical column with its learned index and its
-    indicator vector (length n, no slot dropped).
-
-    ``model`` is a fitted feature pipeline whose first stage is the indexer; only the
-    distinct values of ``df`` pass through the per-column encoders.
-    """
-    labels = model.stages[0].labelsArray
-    parts = []
-    for c, labs in zip(categorical, labels):
-        values = df.select(c).filter(F.col(c).isNotNull()).distinct()
-        idx = StringIndexerModel.from_labels(labs, inputCol=c, outputCol=index_col(c), handleInvalid="error")
-        indexed = idx.transform(values)
-        enc = OneHotEncoder(inputCol=index_col(c), outputCol=vector_col(c), dropLast=False).fit(indexed)
-        parts.append(
-            enc.transform(indexed).select(
-                F.lit(c).alias("column"),
-                F.col(c).alias("value"),
-                F.col(index_col(c)).alias("index"),
-                F.col(vector_col(c)).alias("vector"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    indicator vector (length n, no slot dropped), from the value lists of a fitted indexer."""
+    rows = [
+        (c, value, float(i), Vectors.sparse(len(values), [i], [1.0]))
+        for c, values in zip(categorical, model.labelsArray)
+        for i, value in enumerate(values)
+    ]
+    kinds = {"column": StringType(), "value": StringType(), "index": DoubleType(), "vector": VectorUDT()}
+    return spark.createDataFrame(rows, StructType([StructField(name, kind) for name, kind in kinds.items()]))

@@ -90,32 +90,23 @@ def numeric_summary(df: DataFrame, columns: Sequence[str], names: Sequence[str]
 
 
 def correlations_with(df: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:
-    """Pearson correlation of ``target`` with each column, one row per column in order.
+    """Pearson correlation of ``target`` with each column, one row per column in order,
+    over the rows that have all of them.
 
-    Correlation is cov(y, x) / sqrt(var(y) * var(x)) with every term a population
-    covariance over rows where both values are present, so a column with itself
-    gives exactly 1.0, and a constant column (or fewer than two rows) gives NULL
-    rather than a division error.
+    Correlation is cov(y, x) / sqrt(cov(y, y) * cov(x, x)), so a column with itself gives
+    exactly 1.0, and a constant column (or fewer than two rows) gives NULL rather than a
+    division error.
     """
     y = F.col(target).cast("double")
-    aggs = []
+    aggs = [F.covar_pop(y, y).alias("yy")]
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
-        both = y.isNotNull() & x.isNotNull()
-        yy = F.when(both, y)
-        xx = F.when(both, x)
-        aggs += [
-            F.covar_pop(yy, xx).alias(f"cxy{i}"),
-            F.covar_pop(yy, yy).alias(f"cyy{i}"),
-            F.covar_pop(xx, xx).alias(f"cxx{i}"),
-        ]
-    wide = df.agg(*aggs)
+        aggs += [F.covar_pop(y, x).alias(f"xy{i}"), F.covar_pop(x, x).alias(f"xx{i}")]
     cells = []
     for i, c in enumerate(columns):
-        denom = F.sqrt(F.col(f"cyy{i}") * F.col(f"cxx{i}"))
-        corr = F.when(denom > 0, F.col(f"cxy{i}") / denom)
-        cells.append(F.struct(F.lit(c).alias("column"), corr.alias("correlation")))
-    return wide.select(F.inline(F.array(*cells)))
+        scale = F.sqrt(F.col("yy") * F.col(f"xx{i}"))
+        cells.append(F.struct(F.lit(c).alias("column"), F.when(scale > 0, F.col(f"xy{i}") / scale).alias("correlation")))
+    return df.dropna(subset=[target, *columns]).agg(*aggs).select(F.inline(F.array(*cells)))
 
 
 def group_summary(df: DataFrame, by: str | Sequence[str], **stats: Column) -> DataFrame:

@@ -8,10 +8,12 @@ same sides whatever the partitioning.
 from __future__ import annotations
 
 import hashlib
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chargewise import presets as P
@@ -69,8 +71,7 @@ def training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoding_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every categorical value with its learned index and indicator vector."""
-    cohort = z38_cohort(spark, data_dir)
-    return FT.encoding_dictionary(_fitted(cohort), cohort)
+    return FT.encoding_dictionary(spark, FT.indexer().fit(z38_cohort(spark, data_dir)))
 
 
 def fit_feature_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,15 +229,17 @@ def export_test_libsvm(spark: SparkSession, data_dir: str, path: str | None = No
     return read_libsvm(spark, out, width)
 
 
-def models_per_category(spark: SparkSession, data_dir: str, min_rows: int = 200, models: str | None = None) -> DataFrame:
+def models_per_category(
+    spark: SparkSession, data_dir: str, min_rows: int = 200, models: str | None = None, at_once: int = 4
+) -> DataFrame:
     """One charge model per three-character diagnosis category with at least ``min_rows``
     clean single-code stays: split 70/30, train, save, and report test RMSE and R-squared.
 
     The clean single-code stays are written once to a table in the shared folder,
     partitioned by category, so each category's fit reads only its own partition
     instead of rescanning the records; rows are dealt by category first, so a category has
-    few files. Categories are few (ICD-10 has under 2,000), so
-    the driver loops over them; each fit is a distributed job over that category's rows.
+    few files. Categories are few (ICD-10 has under 2,000); each fit is a distributed job
+    over that category's rows, and ``at_once`` of them run side by side.
     """
     from chargewise.operators.cohort import valid_stays
 
@@ -255,14 +258,17 @@ def models_per_category(spark: SparkSession, data_dir: str, min_rows: int = 200,
     )
     chosen = sizes.filter((F.col("n") >= min_rows) & (F.col("n_train") > 0)).orderBy("category").collect()
     root = models or fresh_path(spark, "models-per-category")
-    results = []
-    for row in chosen:
+
+    def train(row: Row) -> tuple:
         rows = stays.filter(F.col("category") == row["category"])
         model = fit_charge_model(rows.filter(F.col("side") == FT.TRAIN))
         model.write().overwrite().save(f"{root}/{row['category']}")
         m = regression_metrics(model.transform(rows.filter(F.col("side") == FT.TEST))).collect()
         rmse, r2 = (m[0]["rmse"], m[0]["r2"]) if m else (None, None)
-        results.append((row["category"], int(row["n_train"]), int(row["n_test"]), rmse, r2))
+        return row["category"], row["n_train"], row["n_test"], rmse, r2
+
+    with ThreadPool(at_once) as pool:
+        results = pool.map(inheritable_thread_target(spark)(train), chosen)
     return spark.createDataFrame(results, "category string, n_train bigint, n_test bigint, rmse double, r2 double")
 
 
