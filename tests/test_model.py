@@ -1,8 +1,11 @@
 """Encoding, metrics, the boosted model, saving and reloading."""
 
 import math
+import statistics
+from collections import Counter
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -11,6 +14,21 @@ from chargewise.operators import features as FT
 from chargewise.operators.model import fit_charge_model, regression_metrics
 
 
+def _frequency_orders(stays):
+    """Position of every value of each category, most frequent first, ties by value."""
+    counts = {c: Counter(s[c] for s in stays) for c in P.CATEGORICAL_FEATURES}
+    return {c: {v: i for i, v in enumerate(sorted(n, key=lambda v: (-n[v], v)))} for c, n in counts.items()}
+
+
+def _vector(stay, orders):
+    """Length of stay, then one block per category with a 1 at the value's position, if it has one."""
+    return (stay["LOS"], *[float(orders[c].get(stay[c]) == i) for c in P.CATEGORICAL_FEATURES for i in range(len(orders[c]))])
+
+
+def _median_relative_error(pairs):
+    return statistics.median(abs(p - y) / y for y, p in pairs if y > 0)
+
+
 def _codes(spark, values):
     return spark.createDataFrame([(v,) for v in values], "c string")
 
@@ -140,20 +158,23 @@ def test_encoders_fitted_on_training_rows_leave_unseen_values_without_slot(spark
     assert all(r.features.size == width for r in rows)
     assert len(rows) == cohort.count()
     seen = {c: {r[0] for r in train.select(c).distinct().collect()} for c in P.CATEGORICAL_FEATURES}
-    by_key = {r.KEY_NIS: r for r in cohort.collect()}
-    for r in rows:
-        stay = by_key[r.KEY_NIS]
-        slots = r.features.toArray()[1:]
-        expected = sum(1 for c in P.CATEGORICAL_FEATURES if stay[c] in seen[c])
-        assert int(sum(slots)) == expected
+    orders = _frequency_orders(train.collect())
+    stays = cohort.collect()
+    assert any(s[c] not in seen[c] for s in stays for c in P.CATEGORICAL_FEATURES)
+    assert sorted((r.KEY_NIS, tuple(r.features.toArray())) for r in rows) == sorted((s.KEY_NIS, _vector(s, orders)) for s in stays)
 
 
 def test_batch_score_scores_stays_with_invalid_charges_and_unseen_codes(spark, sf001):
-    from chargewise.plans.modeling import batch_score, labelled_cohort
+    from chargewise.plans.modeling import batch_score, scorable_stays
+    from chargewise.plans.records import records
 
-    scored = batch_score(spark, sf001)
-    assert scored.filter(F.col("prediction").isNull()).count() == 0
-    assert scored.count() >= labelled_cohort(spark, sf001).count()
+    scored = batch_score(spark, sf001).collect()
+    stays = scorable_stays(records(spark, sf001)).select("KEY_NIS", "TOTCHG").collect()
+    assert sorted(r.KEY_NIS for r in scored) == sorted(s.KEY_NIS for s in stays)
+    assert all(r.prediction is not None for r in scored)
+    charges = {s.KEY_NIS: float(s.TOTCHG) for s in stays if s.TOTCHG and s.TOTCHG.isdecimal()}
+    assert len(charges) < len({s.KEY_NIS for s in stays})
+    assert _median_relative_error([(charges[r.KEY_NIS], r.prediction) for r in scored if r.KEY_NIS in charges]) <= 0.15
 
 
 def test_hospital_charge_index_against_scored_stays(spark, sf001):
@@ -174,48 +195,54 @@ def test_hospital_charge_index_against_scored_stays(spark, sf001):
     assert math.isclose(sum(r.expected_charge for r in got), sum(r.observed_charge for r in got), rel_tol=0.05)
 
 
-def test_metrics_by_division_sizes_add_up_to_the_test_side(spark, sf001):
-    from chargewise.plans.modeling import evaluate_holdout_model, labelled_cohort, metrics_by_division
+def test_metrics_by_division_add_up_to_the_test_side(spark, sf001):
+    from chargewise.plans.modeling import evaluate_holdout_model, holdout_error_by_round, labelled_cohort, metrics_by_division
 
     by_division = metrics_by_division(spark, sf001).collect()
     overall = evaluate_holdout_model(spark, sf001).first()
     assert sum(r.n for r in by_division) == overall.n_test
     assert overall.n_train + overall.n_test == labelled_cohort(spark, sf001).count()
+    assert math.isclose(sum(r.n * r.mse for r in by_division) / overall.n_test, overall.mse, rel_tol=1e-6)
+    assert math.isclose(sum(r.n * r.mae for r in by_division) / overall.n_test, overall.mae, rel_tol=1e-6)
+    last = holdout_error_by_round(spark, sf001).orderBy("round").collect()[-1]
+    assert math.isclose(last.test_rmse, overall.rmse, rel_tol=1e-6)
 
 
 def test_export_test_libsvm_rows_are_distinct_test_stays(spark, sf001, tmp_path):
-    from chargewise.plans.modeling import export_test_libsvm
+    from chargewise.plans.modeling import export_test_libsvm, labelled_cohort
 
     back = export_test_libsvm(spark, sf001, str(tmp_path / "svm")).collect()
-    assert 0 < len(back) <= 100
-    assert len({(r.label, tuple(r.features.toArray())) for r in back}) <= len(back)
+    test = FT.with_side(labelled_cohort(spark, sf001)).filter(F.col("side") == "test").select("KEY_NIS", "label").collect()
+    assert sorted(r.label for r in back) == sorted(r.label for r in sorted(test)[:100])
 
 
 def test_assembled_vectors_equal_length_of_stay_and_indicator_blocks(spark, sf001):
     """Brute force: rebuild each vector from the frequency order of the cohort's values."""
-    from collections import Counter
-
-    from chargewise.plans.modeling import assemble_features
+    from chargewise.plans.modeling import assemble_features, one_hot_encode, training_frame
     from chargewise.plans.records import z38_cohort
 
     cohort = z38_cohort(spark, sf001).collect()
-    orders = {}
-    for c in P.CATEGORICAL_FEATURES:
-        counts = Counter(r[c] for r in cohort)
-        orders[c] = {v: i for i, (v, _) in enumerate(sorted(counts.items(), key=lambda kv: (-kv[1], kv[0])))}
-    expected = []
-    for r in cohort:
-        vec = [r["LOS"]]
-        for c in P.CATEGORICAL_FEATURES:
-            block = [0.0] * len(orders[c])
-            block[orders[c][r[c]]] = 1.0
-            vec += block
-        expected.append((r["KEY_NIS"], r["TOTCHG"], tuple(vec)))
+    orders = _frequency_orders(cohort)
+    expected = [(r["KEY_NIS"], r["TOTCHG"], _vector(r, orders)) for r in cohort]
     got = [(r.KEY_NIS, r.label, tuple(r.features.toArray())) for r in assemble_features(spark, sf001).collect()]
     assert sorted(got) == sorted(expected)
+    frame = training_frame(spark, sf001)
+    assert frame.columns == ["label", "features"]
+    assert sorted((r.label, tuple(r.features.toArray())) for r in frame.collect()) == sorted(e[1:] for e in expected)
+    blocks = [(r[0], tuple(x for block in r[1:] for x in block.toArray())) for r in one_hot_encode(spark, sf001).collect()]
+    assert sorted(blocks) == sorted((key, vector[1:]) for key, _, vector in expected)
+
 
+def test_boosted_trees_score_every_stay_within_the_quality_floor(spark, sf001):
+    from chargewise.plans.modeling import boosted_regression, labelled_cohort
 
-def test_models_per_category_sizes(spark, data_root):
+    rows = boosted_regression(spark, sf001).collect()
+    stays = labelled_cohort(spark, sf001).select("KEY_NIS", "label").collect()
+    assert sorted((r.KEY_NIS, r.label) for r in rows) == sorted((s.KEY_NIS, s.label) for s in stays)
+    assert _median_relative_error([(r.label, r.prediction) for r in rows]) <= 0.15
+
+
+def test_models_per_category_sizes_and_saved_models(spark, data_root, tmp_path):
     from chargewise.functions.codes import category, single_code
     from chargewise.functions.numeric import all_valid
     from chargewise.plans.modeling import models_per_category
@@ -230,16 +257,14 @@ def test_models_per_category_sizes(spark, data_root):
         .count()
         .collect()
     }
-    out = models_per_category(spark, folder).collect()
+    out = models_per_category(spark, folder, models=str(tmp_path)).collect()
     assert {r.category for r in out} == {c for c, n in sizes.items() if n >= 200}
     for r in out:
         assert r.n_train + r.n_test == sizes[r.category] and r.rmse is not None
+        assert PipelineModel.load(str(tmp_path / r.category)).stages
 
 
 def test_model_error_by_arrival_month_against_brute_force(spark, sf001):
-    import math
-    import statistics
-
     from chargewise.operators.cohort import prepare_cohort
     from chargewise.plans import jobs
     from chargewise.plans.lines import lines
