@@ -257,7 +257,7 @@ def models_per_category(
         F.count_if(F.col("side") == FT.TEST).alias("n_test"),
     )
     chosen = sizes.filter((F.col("n") >= min_rows) & (F.col("n_train") > 0)).orderBy("category").collect()
-    root = models or fresh_path(spark, "models-per-category")
+    root = models or f"{model_root(spark, data_dir)}/by-category"
 
     def train(row: Row) -> tuple:
         rows = stays.filter(F.col("category") == row["category"])
@@ -269,7 +269,40 @@ def models_per_category(
 
     with ThreadPool(at_once) as pool:
         results = pool.map(inheritable_thread_target(spark)(train), chosen)
-    return spark.createDataFrame(results, "category string, n_train bigint, n_test bigint, rmse double, r2 double")
+    trained = spark.createDataFrame(results, "category string, n_train bigint, n_test bigint, rmse double, r2 double")
+    trained.write.mode("overwrite").parquet(f"{root}/trained")
+    return trained
+
+
+def score_by_category_models(spark: SparkSession, data_dir: str, models: str | None = None, at_once: int = 4) -> DataFrame:
+    """Predicted charge of every single-code stay from the saved model of its diagnosis
+    category; NULL where the category has none.
+
+    ``models`` is a folder that :func:`models_per_category` wrote; only without any is it
+    run first. Stays are dealt by category once, so each model reads its own stays alone."""
+    root = models or f"{model_root(spark, data_dir)}/by-category"
+    if not path_exists(spark, f"{root}/trained"):
+        models_per_category(spark, data_dir, models=root)
+    names = [r["category"] for r in spark.read.parquet(f"{root}/trained").select("category").collect()]
+    stays = scorable_stays(records(spark, data_dir), "").select(
+        P.KEY, *P.NUMERIC_FEATURES, *P.CATEGORICAL_FEATURES, category().alias("category")
+    )
+    has_model = F.col("category").isin(names)
+    rest = stays.where(~has_model).select(P.KEY, "category", F.lit(None).cast("double").alias("prediction"))
+    if not names:
+        return rest
+    staged, out = fresh_path(spark, "scorable-by-category"), fresh_path(spark, "scored-by-category")
+    stays.where(has_model).hint("rebalance", "category").write.partitionBy("category").parquet(staged)
+    dealt = spark.read.schema(stays.schema).parquet(staged)
+
+    def score(numbered: tuple[int, str]) -> None:
+        number, name = numbered
+        scored = jobs.load_model(f"{root}/{name}").transform(dealt.where(F.col("category") == name))
+        scored.select(P.KEY, "category", "prediction").write.parquet(f"{out}/model={number}")
+
+    with ThreadPool(at_once) as pool:
+        pool.map(inheritable_thread_target(spark)(score), list(enumerate(names)))
+    return spark.read.parquet(out).select(P.KEY, "category", "prediction").union(rest)
 
 
 def model_error_by_arrival_month(spark: SparkSession, data_dir: str, diagnosis: str = P.DEFAULT_DIAGNOSIS) -> DataFrame:

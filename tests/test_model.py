@@ -245,7 +245,7 @@ def test_boosted_trees_score_every_stay_within_the_quality_floor(spark, sf001):
 def test_models_per_category_sizes_and_saved_models(spark, data_root, tmp_path):
     from chargewise.functions.codes import category, single_code
     from chargewise.functions.numeric import all_valid
-    from chargewise.plans.modeling import models_per_category
+    from chargewise.plans.modeling import models_per_category, scorable_stays, score_by_category_models
     from chargewise.plans.records import records
 
     folder = str(data_root / "sf0.1")
@@ -263,6 +263,15 @@ def test_models_per_category_sizes_and_saved_models(spark, data_root, tmp_path):
         assert r.n_train + r.n_test == sizes[r.category] and r.rmse is not None
         assert PipelineModel.load(str(tmp_path / r.category)).stages
 
+    scored = score_by_category_models(spark, folder, str(tmp_path)).collect()
+    stays = scorable_stays(records(spark, folder), "").select("KEY_NIS", "I10_DX1", "TOTCHG").collect()
+    assert Counter((r.KEY_NIS, r.category) for r in scored) == Counter((s.KEY_NIS, s.I10_DX1[:3]) for s in stays)
+    assert all((r.prediction is not None) == (r.category in {o.category for o in out}) for r in scored)
+    charges = {s.KEY_NIS: float(s.TOTCHG) for s in stays if s.TOTCHG and s.TOTCHG.isdecimal()}
+    known = [(r.category, charges[r.KEY_NIS], r.prediction) for r in scored if r.prediction is not None and r.KEY_NIS in charges]
+    means = {c: statistics.mean(y for k, y, _ in known if k == c) for c in {k for k, _, _ in known}}
+    assert statistics.median(abs(p - y) for _, y, p in known) < statistics.median(abs(means[c] - y) for c, y, _ in known)
+
 
 def test_model_error_by_arrival_month_against_brute_force(spark, sf001):
     from chargewise.operators.cohort import prepare_cohort
