@@ -24,6 +24,7 @@ RULES: dict[str, str] = {
     "duplicate_lines": "2 * n_dup_lines > n_lines",
     "short_words": "word_chars < 2 * n_words",
     "long_words": "word_chars > 20 * n_words",
+    "echoed_words": "5 * n_echoed_words > n_words",
 }
 
 
@@ -89,7 +90,12 @@ def evaluate_rules(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("d"))).alias("_lines"),
         let(
-            split_words(text), lambda w: F.struct(F.size(w).alias("n"), _repeated_words(w).alias("repeated"))
+            split_words(text),
+            lambda w: F.struct(
+                F.size(w).alias("n"),
+                _repeated_words(w).alias("repeated"),
+                F.size(F.filter(w, lambda x, i: x == F.get(w, i - 1))).alias("echoed"),
+            ),
         ).alias("_words"),
         *keep,
     ).select(
@@ -100,6 +106,7 @@ def evaluate_rules(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         (F.col("_lines.n") - F.col("_lines.d")).cast("long").alias("n_dup_lines"),
         F.col("_words.repeated").cast("long").alias("n_repeat_words"),
         F.col("_lines.n").cast("long").alias("n_lines"),
+        F.col("_words.echoed").cast("long").alias("n_echoed_words"),
         *keep,
     )
     bits = [F.when(F.expr(rule), F.lit(1 << i)).otherwise(F.lit(0)) for i, rule in enumerate(RULES.values())]
@@ -141,7 +148,7 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~passes(BASE)).alias("base_failed"),
         passes(STANDARD).alias("kept"),
-        "n_lines", "failed_rules", F.lit(STANDARD.version).alias("policy"),
+        "n_lines", "n_echoed_words", "failed_rules", F.lit(STANDARD.version).alias("policy"),
     )
 
 

@@ -54,8 +54,8 @@ def test_quality_measurements_and_ablation(corpus):
         n = Counter(grams)
         repeated = {i + k for i, g in enumerate(grams) if n[g] > 1 for k in range(5)}
         full = [x for x in (text or "").split("\n") if re.search(WORD, x)]
-        want.append((doc_id, len(words), sum(map(len, words)), len(full) - len(set(full)), len(repeated)))
-    got = [tuple(r) for r in ledger.select("doc_id", "n_words", "word_chars", "n_dup_lines", "n_repeat_words").collect()]
+        want.append((doc_id, len(words), sum(map(len, words)), len(full) - len(set(full)), len(repeated), sum(a == b for a, b in zip(words, words[1:]))))
+    got = [tuple(r) for r in ledger.select("doc_id", "n_words", "word_chars", "n_dup_lines", "n_repeat_words", "n_echoed_words").collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
 
     bits = [r.failed_rules & quality.STANDARD.mask for r in ledger.collect()]
