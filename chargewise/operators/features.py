@@ -98,18 +98,22 @@ def fit_features(
     return feature_pipeline(numeric, categorical, handle_invalid).fit(df)
 
 
-def split_side(df: DataFrame, seed: int = P.SPLIT_SEED, train_fraction: float = P.TRAIN_FRACTION, key: str = P.KEY) -> Column:
-    """``'train'`` or ``'test'`` for each row, from a seeded hash.
+def split_bucket(df: DataFrame, buckets: int, seed: int = P.SPLIT_SEED, key: str = P.KEY) -> Column:
+    """A number from 0 to ``buckets - 1`` for each row, from a seeded hash.
 
-    The hash is of the stay key, so a stay and its corrections fall on the same side
-    and the split does not depend on partitioning or row order. A row without a key is
-    hashed on all its values: identical rows share a side, other rows spread evenly.
+    The hash is of the stay key, so a stay and its corrections fall together and the split
+    does not depend on partitioning or row order. A row without a key is hashed on all its
+    values: identical rows fall together, other rows spread evenly.
     """
     keyed = F.xxhash64(F.lit(seed), F.col(key))
     unkeyed = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
-    h = F.when(F.col(key).isNotNull(), keyed).otherwise(unkeyed)
-    bucket = F.pmod(h, F.lit(_BUCKETS))
-    return F.when(bucket < F.lit(int(round(train_fraction * _BUCKETS))), F.lit(TRAIN)).otherwise(F.lit(TEST))
+    return F.pmod(F.when(F.col(key).isNotNull(), keyed).otherwise(unkeyed), F.lit(buckets))
+
+
+def split_side(df: DataFrame, seed: int = P.SPLIT_SEED, train_fraction: float = P.TRAIN_FRACTION, key: str = P.KEY) -> Column:
+    """``'train'`` or ``'test'`` for each row, see :func:`split_bucket`."""
+    in_training = split_bucket(df, _BUCKETS, seed, key) < F.lit(int(round(train_fraction * _BUCKETS)))
+    return F.when(in_training, F.lit(TRAIN)).otherwise(F.lit(TEST))
 
 
 def with_side(df: DataFrame, seed: int = P.SPLIT_SEED, train_fraction: float = P.TRAIN_FRACTION, key: str = P.KEY) -> DataFrame:

@@ -26,15 +26,17 @@ MAX_DEPTH = 6
 STEP_SIZE = 0.3
 
 
-def charge_regressor(rounds: int = P.BOOSTING_ROUNDS, seed: int = P.SPLIT_SEED) -> GBTRegressor:
+def charge_regressor(
+    rounds: int = P.BOOSTING_ROUNDS, seed: int = P.SPLIT_SEED, max_depth: int = MAX_DEPTH, step_size: float = STEP_SIZE
+) -> GBTRegressor:
     return GBTRegressor(
         featuresCol="features",
         labelCol=P.LABEL,
         predictionCol="prediction",
         maxIter=rounds,
         lossType="squared",
-        maxDepth=MAX_DEPTH,
-        stepSize=STEP_SIZE,
+        maxDepth=max_depth,
+        stepSize=step_size,
         seed=seed,
     )
 
@@ -44,9 +46,11 @@ def charge_pipeline(
     categorical: Sequence[str] = P.CATEGORICAL_FEATURES,
     rounds: int = P.BOOSTING_ROUNDS,
     handle_invalid: str = "keep",
+    **trees: float,
 ) -> Pipeline:
-    """Encoders plus regressor. With ``keep``, values unseen in training set no slot."""
-    return Pipeline(stages=[*feature_stages(numeric, categorical, handle_invalid), charge_regressor(rounds)])
+    """Encoders plus regressor. With ``keep``, values unseen in training set no slot.
+    ``trees`` are settings of :func:`charge_regressor`."""
+    return Pipeline(stages=[*feature_stages(numeric, categorical, handle_invalid), charge_regressor(rounds, **trees)])
 
 
 def training_columns(
@@ -61,8 +65,10 @@ def fit_charge_model(
     categorical: Sequence[str] = P.CATEGORICAL_FEATURES,
     rounds: int = P.BOOSTING_ROUNDS,
     handle_invalid: str = "keep",
+    **trees: float,
 ) -> PipelineModel:
     """Fit encoders and trees on rows holding ``label`` and the feature columns.
+    ``trees`` are settings of :func:`charge_regressor`, such as ``max_depth``.
 
     Raises ``ValueError`` on an empty training set rather than fitting nothing.
     """
@@ -72,7 +78,7 @@ def fit_charge_model(
     try:
         if pruned.isEmpty():
             raise ValueError("the training cohort is empty; check the diagnosis and the input path")
-        return charge_pipeline(numeric, categorical, rounds, handle_invalid).fit(pruned)
+        return charge_pipeline(numeric, categorical, rounds, handle_invalid, **trees).fit(pruned)
     finally:
         pruned.unpersist()
 

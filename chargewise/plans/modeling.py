@@ -8,6 +8,9 @@ same sides whatever the partitioning.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
+from functools import reduce
+from itertools import product
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
@@ -20,7 +23,7 @@ from chargewise import presets as P
 from chargewise.functions.codes import category, contains_code, single_code
 from chargewise.functions.numeric import all_digits, all_valid
 from chargewise.operators import features as FT
-from chargewise.operators.model import error_by_round, fit_charge_model, regression_metrics
+from chargewise.operators.model import error_by_round, fit_charge_model, regression_metrics, training_columns
 from chargewise.plans import jobs
 from chargewise.plans.records import records, z38_cohort
 from chargewise.session import fresh_path, path_exists, work_path
@@ -150,28 +153,12 @@ def _holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PipelineMod
 
 
 def evaluate_holdout_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the 70% side, score the 30% side: sizes and hold-out MSE, RMSE, R-squared, MAE.
-
-    Sizes and errors come from one aggregate over the scored cohort.
-    """
+    """Train on the 70% side, score the 30% side: sizes and hold-out MSE, RMSE, R-squared, MAE."""
     cohort, model = _holdout(spark, data_dir)
-    scored = model.transform(cohort)
-    is_test = F.col("side") == FT.TEST
-    e = F.when(is_test, F.col(P.LABEL) - F.col("prediction"))
-    agg = scored.agg(
-        F.count_if(F.col("side") == FT.TRAIN).alias("n_train"),
-        F.count_if(is_test).alias("n_test"),
-        F.avg(e * e).alias("mse"),
-        F.avg(F.abs(e)).alias("mae"),
-        F.var_pop(F.when(is_test, F.col(P.LABEL))).alias("label_var"),
-    )
-    return agg.select(
-        "n_train",
-        "n_test",
-        "mse",
-        F.sqrt("mse").alias("rmse"),
-        F.when(F.col("label_var") > 0, 1 - F.col("mse") / F.col("label_var")).alias("r2"),
-        "mae",
+    n_train = cohort.filter(F.col("side") == FT.TRAIN).count()
+    test = model.transform(cohort.filter(F.col("side") == FT.TEST))
+    return regression_metrics(test).select(
+        F.lit(n_train).cast("long").alias("n_train"), F.col("n").alias("n_test"), "mse", "rmse", "r2", "mae"
     )
 
 
@@ -191,6 +178,47 @@ def holdout_error_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "round int, train_rmse double, test_rmse double")
 
 
+def tune_charge_model(
+    spark: SparkSession,
+    data_dir: str,
+    models: str | None = None,
+    depths: Sequence[int] = (3, 6),
+    rates: Sequence[float] = (0.1, 0.3),
+    folds: int = 3,
+    at_once: int = 4,
+) -> DataFrame:
+    """Cross-validated error of the charge model for every tree depth and learning rate. The
+    setting with the lowest RMSE is fitted again on the whole cohort and saved below
+    ``models``, in place of an earlier one and apart from the model that scoring jobs load.
+
+    Every stay is predicted by a model, encoders included, that has not seen its fold; the
+    errors are over all stays, not averages of folds. The cohort is written once to the
+    shared folder, and ``at_once`` of the fits, each a distributed job, run side by side.
+    """
+    cohort = labelled_cohort(spark, data_dir)
+    path = fresh_path(spark, "tuning-cohort")
+    cohort.select(*training_columns(), FT.split_bucket(cohort, folds).cast("int").alias("fold")).write.parquet(path)
+    stays = spark.read.parquet(path)
+
+    def predicted(setting: tuple[int, int, float]) -> DataFrame:
+        fold, depth, rate = setting
+        model = fit_charge_model(stays.filter(F.col("fold") != fold), max_depth=depth, step_size=rate)
+        return model.transform(stays.filter(F.col("fold") == fold)).select(
+            F.lit(depth).alias("max_depth"), F.lit(rate).alias("learning_rate"), P.LABEL, "prediction"
+        )
+
+    with ThreadPool(at_once) as pool:
+        scored = pool.map(inheritable_thread_target(spark)(predicted), list(product(range(folds), depths, rates)))
+    errors = regression_metrics(reduce(DataFrame.union, scored), by=["max_depth", "learning_rate"]).collect()
+    best = min(errors, key=lambda r: (r["rmse"], r["max_depth"], r["learning_rate"]))
+    model = fit_charge_model(stays, max_depth=best["max_depth"], step_size=best["learning_rate"])
+    model.write().overwrite().save(jobs.model_path(models or f"{model_root(spark, data_dir)}/tuned", P.DEFAULT_DIAGNOSIS))
+    return spark.createDataFrame(
+        [(r["max_depth"], r["learning_rate"], r["rmse"], r["mae"], r is best) for r in errors],
+        "max_depth int, learning_rate double, rmse double, mae double, best boolean",
+    )
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the fitted model with its encoders, load it back, and score the cohort with both.
 

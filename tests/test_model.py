@@ -302,3 +302,16 @@ def test_model_error_by_arrival_month_against_brute_force(spark, sf001):
         hi = sum(v <= r.median_relative_error for v in rel)
         assert lo - max(1, math.ceil(0.01 * n)) <= 0.5 * n <= hi + max(1, math.ceil(0.01 * n))
         assert statistics.median(rel) >= 0
+
+
+def test_tuning_marks_and_saves_the_setting_with_the_lowest_error(spark, sf001, tmp_path):
+    from chargewise.plans.modeling import labelled_cohort, tune_charge_model
+
+    rows = tune_charge_model(spark, sf001, str(tmp_path)).collect()
+    assert {(r.max_depth, r.learning_rate) for r in rows} == {(3, 0.1), (3, 0.3), (6, 0.1), (6, 0.3)}
+    best = min(rows, key=lambda r: (r.rmse, r.max_depth, r.learning_rate))
+    assert [r for r in rows if r.best] == [best]
+    charges = [r.label for r in labelled_cohort(spark, sf001).collect()]
+    assert best.mae < statistics.mean(abs(y - statistics.mean(charges)) for y in charges)
+    saved = PipelineModel.load(str(tmp_path / "Z38")).stages[-1]
+    assert saved.getMaxDepth() == best.max_depth and saved.getStepSize() == best.learning_rate
