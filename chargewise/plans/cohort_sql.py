@@ -17,8 +17,7 @@ SINGLE = "I10_DX1 IS NOT NULL AND I10_PR1 IS NOT NULL AND I10_DX2 IS NULL AND I1
 Z38 = "contains(I10_DX1, 'Z38')"
 NUMERICS_AS_DOUBLE = ", ".join(
     f"CAST({c} AS DOUBLE) AS {c}"
-    for c in ("AGE", "AGE_NEONATE", "AMONTH", "AWEEKEND", "DIED", "DQTR", "ELECTIVE", "FEMALE",
-              "HCUP_ED", "I10_NDX", "I10_NECAUSE", "I10_NPR", "LOS", "TOTCHG")
+    for c in P.NUMERICS_IN_RECORD_ORDER
 )
 COHORT = (
     f"(SELECT * REPLACE ({', '.join(f'CAST({c} AS DOUBLE) AS {c}' for c in P.VALIDATED_NUMERICS)}) "
@@ -31,8 +30,7 @@ DIAGNOSIS_FILTER_SQL = f"SELECT KEY_NIS, TOTCHG, I10_DX1 FROM discharge_records
 
 NUMERIC_COERCE_SQL = "SELECT KEY_NIS, " + ", ".join(
     f"CASE WHEN {_digits(c)} THEN CAST({c} AS DOUBLE) ELSE -1.0 END AS {c}"
-    for c in ("AGE", "AGE_NEONATE", "AMONTH", "AWEEKEND", "DIED", "DQTR", "ELECTIVE", "FEMALE",
-              "HCUP_ED", "I10_NDX", "I10_NECAUSE", "I10_NPR", "LOS", "TOTCHG")
+    for c in P.NUMERICS_IN_RECORD_ORDER
 ) + " FROM discharge_records"
 
 DROP_INVALID_SQL = f"SELECT KEY_NIS, {NUMERICS_AS_DOUBLE} FROM discharge_records WHERE {VALID}"

@@ -101,13 +101,11 @@ def approx_distinct_stays_by_hospital(spark: SparkSession, data_dir: str, rsd: f
 
 def cohort_from_lines(spark: SparkSession, data_dir: str, diagnosis: str = P.DEFAULT_DIAGNOSIS) -> DataFrame:
     """The clean cohort straight from present raw lines, with no CSV in between."""
-    from chargewise.plans.records import NUMERICS_IN_RECORD_ORDER
-
     layout = read_layout(spark, data_dir)
     needed = (P.KEY, P.FIRST_DIAGNOSIS, P.SECOND_DIAGNOSIS, P.FIRST_PROCEDURE, P.SECOND_PROCEDURE, *P.VALIDATED_NUMERICS)
     parsed = present_lines(lines(spark, data_dir), _cut(layout, *needed))
     cohort = C.prepare_cohort(parsed, diagnosis)
-    return cohort.select(P.KEY, P.FIRST_DIAGNOSIS, P.FIRST_PROCEDURE, *NUMERICS_IN_RECORD_ORDER)
+    return cohort.select(P.KEY, P.FIRST_DIAGNOSIS, P.FIRST_PROCEDURE, *P.NUMERICS_IN_RECORD_ORDER)
 
 
 def upsert_latest_stays(

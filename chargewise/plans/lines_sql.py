@@ -4,6 +4,8 @@ Field positions are looked up in ``layout_fields`` so the statements follow the
 layout table rather than restating it.
 """
 
+from chargewise import presets as P
+
 
 def field_sql(name: str, value: str = "value") -> str:
     start = f"(SELECT start_pos FROM layout_fields WHERE field_name = '{name}')"
@@ -73,18 +75,16 @@ FROM (SELECT {field_sql('KEY_NIS')} AS KEY_NIS, {field_sql('TOTCHG')} AS TOTCHG,
 WHERE KEY_NIS IS NOT NULL GROUP BY KEY_NIS
 """
 
-_NUMERICS = ("AGE", "AGE_NEONATE", "AMONTH", "AWEEKEND", "DIED", "DQTR", "ELECTIVE", "FEMALE",
-             "HCUP_ED", "I10_NDX", "I10_NECAUSE", "I10_NPR", "LOS", "TOTCHG")
 _PARSED = ", ".join(
-    f"{field_sql(c)} AS {c}" for c in ("KEY_NIS", "I10_DX1", "I10_DX2", "I10_PR1", "I10_PR2", *_NUMERICS)
+    f"{field_sql(c)} AS {c}" for c in ("KEY_NIS", "I10_DX1", "I10_DX2", "I10_PR1", "I10_PR2", *P.NUMERICS_IN_RECORD_ORDER)
 )
 
 COHORT_FROM_LINES_SQL = (
     "SELECT KEY_NIS, I10_DX1, I10_PR1, "
-    + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _NUMERICS)
+    + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in P.NUMERICS_IN_RECORD_ORDER)
     + f" FROM (SELECT {_PARSED} FROM {PRESENT}) WHERE I10_DX1 IS NOT NULL AND I10_PR1 IS NOT NULL"
     " AND I10_DX2 IS NULL AND I10_PR2 IS NULL AND contains(I10_DX1, 'Z38') AND "
-    + " AND ".join(f"regexp_full_match(coalesce({c}, ''), '[0-9]+')" for c in _NUMERICS)
+    + " AND ".join(f"regexp_full_match(coalesce({c}, ''), '[0-9]+')" for c in P.NUMERICS_IN_RECORD_ORDER)
 )
 
 INGEST_JOB_SQL = f"""

@@ -18,11 +18,6 @@ from chargewise.operators import profiling as prof
 from chargewise.session import fresh_path
 from chargewise.sources.tables import DISCHARGE_RECORDS, read_table
 
-NUMERICS_IN_RECORD_ORDER = (
-    "AGE", "AGE_NEONATE", "AMONTH", "AWEEKEND", "DIED", "DQTR", "ELECTIVE", "FEMALE",
-    "HCUP_ED", "I10_NDX", "I10_NECAUSE", "I10_NPR", "LOS", "TOTCHG",
-)
-
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, DISCHARGE_RECORDS)
@@ -46,13 +41,13 @@ def diagnosis_filter(spark: SparkSession, data_dir: str, diagnosis: str = P.DEFA
 def numeric_coerce(spark: SparkSession, data_dir: str, lower_limit: int = 0) -> DataFrame:
     """The 14 numerics of every record as doubles, -1 for missing or invalid text."""
     df = C.coerce_numerics(records(spark, data_dir), P.VALIDATED_NUMERICS, lower_limit)
-    return df.select(P.KEY, *NUMERICS_IN_RECORD_ORDER)
+    return df.select(P.KEY, *P.NUMERICS_IN_RECORD_ORDER)
 
 
 def drop_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose 14 numerics are all valid, typed as doubles."""
     df = C.drop_invalid(C.coerce_numerics(records(spark, data_dir)))
-    return df.select(P.KEY, *NUMERICS_IN_RECORD_ORDER)
+    return df.select(P.KEY, *P.NUMERICS_IN_RECORD_ORDER)
 
 
 def threshold_outliers(spark: SparkSession, data_dir: str, threshold: float = 30) -> DataFrame:
@@ -109,7 +104,7 @@ def prepare_cohort(spark: SparkSession, data_dir: str, diagnosis: str = P.DEFAUL
 
     layout = read_layout(spark, data_dir)
     df = C.prepare_cohort(records(spark, data_dir), diagnosis, required=layout.names)
-    return df.select(P.KEY, P.FIRST_DIAGNOSIS, P.FIRST_PROCEDURE, *NUMERICS_IN_RECORD_ORDER)
+    return df.select(P.KEY, P.FIRST_DIAGNOSIS, P.FIRST_PROCEDURE, *P.NUMERICS_IN_RECORD_ORDER)
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,9 @@ FIRST_PROCEDURE, SECOND_PROCEDURE = "I10_PR1", "I10_PR2"
 # Default diagnosis text: ICD-10-CM Z38, liveborn infants by place of birth.
 DEFAULT_DIAGNOSIS = "Z38"
 
+# The same 14 columns in the order in which a record lists them.
+NUMERICS_IN_RECORD_ORDER = (*VALIDATED_NUMERICS[1:], TARGET)
+
 # Length of a clean fixed-width discharge line.
 RECORD_LENGTH = 497
 

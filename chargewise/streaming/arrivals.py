@@ -55,8 +55,6 @@ class BatchOutputs:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        #: Whether a batch of this run has added a line.
-        self.added = False
 
     def write(self, batch_id: int, outputs: Mapping[str, DataFrame]) -> None:
         """Write a batch's outputs; a replayed batch replaces what it wrote before."""
@@ -159,7 +157,6 @@ def run_arrivals(
             taken = out.read("taken", TAKEN_SCHEMA, before=batch_id).join(begun, delivery, "left_semi")
             lines = lines.join(taken, list(LINE_KEY), "left_anti")
         out.write(batch_id, {**handler(lines, batch_id), "taken": lines.select(*LINE_KEY)})
-        out.added = out.added or not spark.read.parquet(f"{out.root}/taken/batch_id={batch_id}").isEmpty()
 
     stream = read_landing_lines(spark, landing, landing_format, files_per_batch)
     run_batches(stream, f"{state}/checkpoint", process)
@@ -373,7 +370,9 @@ def retrain_on_arrival(
     """Ingest newly arrived files, then retrain the charge model on the updated cohort.
 
     Training starts only after ingestion finished: an ingest failure raises before
-    any model is touched. Without a new line the saved model stays. Returns the retrained model's predictions for the cohort.
+    any model is touched. A marker names the number of lines that the last finished
+    training has seen: without a new line the saved model stays, and a training that
+    failed is made up for by the next run. Returns the model's predictions for the cohort.
     """
     from chargewise.operators.cohort import prepare_cohort
     from chargewise.plans.jobs import build_model, load_model, model_path
@@ -382,7 +381,9 @@ def retrain_on_arrival(
     out = run_arrivals(spark, landing, f"{state}/ingest", ingest_handler(layout), files_per_batch, landing_format)
     records = out.read("records", layout.schema())
     path = model_path(model_root, diagnosis)
-    if out.added or not path_exists(spark, f"{path}/metadata"):
+    trained = f"{state}/trained/{diagnosis}/lines={out.read('taken', TAKEN_SCHEMA).count()}"
+    if not (path_exists(spark, trained) and path_exists(spark, f"{path}/metadata")):
         build_model(spark, records, diagnosis, model_root)
+        spark.range(1).write.mode("ignore").parquet(trained)
     cohort = prepare_cohort(records, diagnosis).withColumnRenamed(P.TARGET, P.LABEL)
     return load_model(path).transform(cohort).select(P.KEY, P.LABEL, "prediction")

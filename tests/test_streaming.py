@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from chargewise.sources.fixed_width import Field, Layout, render_line
 from chargewise.streaming import arrivals as A
 
@@ -137,22 +139,28 @@ def test_retraining_needs_new_lines(spark, tmp_path, monkeypatch):
     landing, state, built = str(tmp_path / "landing"), str(tmp_path / "state"), []
     _land(spark, landing, "a", FIRST)
 
+    class Stopped(Exception):
+        pass
+
     def build(spark, records, diagnosis, root):
         built.append(records.count())
+        if built == [3, 5]:
+            raise Stopped
         spark.range(1).write.mode("overwrite").parquet(f"{root}/{diagnosis}/metadata")
 
-    class Stopped(Exception):
-        pass
-
     def load(path):
         raise Stopped
 
     monkeypatch.setattr(jobs, "build_model", build)
     monkeypatch.setattr(jobs, "load_model", load)
     monkeypatch.setattr("chargewise.operators.cohort.prepare_cohort", lambda records, diagnosis: records)
-    for _ in range(2):
-        try:
+
+    def run():
+        with pytest.raises(Stopped):
             A.retrain_on_arrival(spark, landing, state, LAYOUT, str(tmp_path / "models"))
-        except Stopped:
-            pass
-    assert built == [3]
+        return built
+
+    assert run() == [3] and run() == [3]
+    _land(spark, landing, "b", SECOND)
+    assert run() == [3, 5]  # this training fails, so the next run repeats it
+    assert run() == [3, 5, 5] and run() == [3, 5, 5]
