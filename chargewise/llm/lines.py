@@ -3,18 +3,16 @@
 Lines that hold a word become numbers, and prefix doubling ranks the suffixes of every
 document by their first 1, 2, 4, 8 ... lines. Suffixes of equal rank form an interval of the
 suffix array whose longest common prefix has at least that many lines: a repeated run. All
-its copies but the first, in order of document id and line, are deleted. A suffix that is
-alone at some length is sorted for good and leaves the next rounds, so these get smaller."""
+its copies but the first, in order of document id and line, are deleted, however short the
+run is. A suffix that is alone at some length is sorted for good and leaves the next rounds,
+so these get smaller."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chargewise.llm.common import KEY, documents, keyed, save, split_words
-
-#: Runs with fewer words stay, such as headings and list marks.
-MIN_WORDS = 10
+from chargewise.llm.common import KEY, documents, keyed, save
 
 
 def _place() -> Column:
@@ -33,36 +31,32 @@ def _ranked(suffixes: DataFrame, by: list[str]) -> DataFrame:
     return save(suffixes.join(ranks, by).select(*rest, F.col("place").alias("rank"), (F.col("first") < _place()).alias("later")), "suffixes")
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame) -> DataFrame:
     """The row key and ``removed``, the numbers (from 0) of the lines to delete, for every
     document that has any.
 
-    A line goes if it lies in a run of 1, 2, 4, 8 ... lines with at least ``min_words``
-    words in total that also starts at an earlier place. Only lines with a word count, so
-    blank lines neither form nor break a run. Null and empty texts have none."""
+    A line goes if it lies in a run, of any length from one line on, that also starts at an
+    earlier place. Only lines with a word count, so blank lines neither form nor break a
+    run. Null and empty texts have none."""
     lines = F.transform(
         F.split("text", "\n"),
         lambda x, i: F.struct(
-            i.alias("line"), F.xxhash64(x).alias("h1"), F.xxhash64(F.lit(1), x).alias("h2"), F.size(split_words(x)).alias("words")
+            i.alias("line"), F.xxhash64(x).alias("h1"), F.xxhash64(F.lit(1), x).alias("h2"), x.rlike(r"[^\x20\x09-\x0D]").alias("full")
         ),
     )
     suffixes = (
         keyed(docs)
         .where("text is not null")
-        .select(*KEY, F.posexplode(F.filter(lines, lambda x: x["words"] > 0)).alias("pos", "x"))
-        .select(*KEY, "pos", "x.*")
+        .select(*KEY, F.posexplode(F.filter(lines, lambda x: x["full"])).alias("pos", "x"))
+        .select(*KEY, "pos", "x.line", "x.h1", "x.h2")
     )
     level = _ranked(suffixes, ["h1", "h2"])
     repeated = level.select(*KEY, "pos", "line")
     runs, length = [], 1
     while not level.isEmpty():
-        runs.append(
-            level.where(F.col("later") & (F.col("words") >= min_words)).select(*KEY, "pos", (F.col("pos") + length).alias("end"))
-        )
+        runs.append(level.where("later").select(*KEY, "pos", (F.col("pos") + length).alias("end")))
         ahead = Window.partitionBy(*KEY).orderBy("pos").rangeBetween(length, length)
-        doubled = level.select(
-            *KEY, "pos", "rank", F.max("rank").over(ahead).alias("next"), (F.col("words") + F.max("words").over(ahead)).alias("words")
-        )
+        doubled = level.select(*KEY, "pos", "rank", F.max("rank").over(ahead).alias("next"))
         level = _ranked(doubled.where("next is not null"), ["rank", "next"])
         length *= 2
     ends = repeated.select(*KEY, "pos", "line", F.lit(0).alias("end"))
@@ -77,7 +71,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     )
 
 
-def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def delete_repeated_lines(docs: DataFrame) -> DataFrame:
     """Every row of the input in ``row``, with ``n_lines``, ``n_removed`` and the ``text``
     that is left. Null texts stay null; repeated rows are changed alike."""
     kept = F.transform(
@@ -85,7 +79,7 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     )
     return (
         keyed(docs, whole_row=True)
-        .join(repeated_lines(docs, min_words), KEY, "left")
+        .join(repeated_lines(docs), KEY, "left")
         .select("doc_id", "row", "text", "removed", F.split("text", "\n").alias("lines"))
         .select(
             "doc_id",

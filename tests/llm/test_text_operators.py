@@ -76,7 +76,7 @@ def test_repeated_line_runs_keep_their_first_copy(corpus):
             for p in range(len(full[r]) - length + 1):
                 run = tuple(x for _, x in full[r][p : p + length])
                 more |= run in seen
-                if run in seen and len(re.findall(WORD, " ".join(run))) >= lines.MIN_WORDS:
+                if run in seen:
                     gone[r] |= {i for i, _ in full[r][p : p + length]}
                 seen.add(run)
         length *= 2
@@ -90,6 +90,12 @@ def test_repeated_line_runs_keep_their_first_copy(corpus):
             assert r.text == "\n".join(x for i, x in enumerate(r.row["text"].split("\n")) if i not in lost)
 
 
+def test_short_repeated_lines_go_too(spark):
+    rows = [(1, "Menu\n\nfirst text"), (2, "Menu\nsecond text\nMenu"), (3, "third text\n\nMenu")]
+    got = lines.delete_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_removed, r.text) for r in got} == {1: (0, rows[0][1]), 2: (2, "second text"), 3: (1, "third text\n")}
+
+
 def test_repeated_passages_keep_their_first_copy(corpus):
     rows, first = _corpus(), {}
     split = [(i, re.findall(WORD, t or "")) for i, t, *_ in rows]
