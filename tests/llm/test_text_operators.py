@@ -79,7 +79,7 @@ def test_repeated_line_runs_keep_their_first_copy(corpus):
                 if run in seen:
                     gone[r] |= {i for i, _ in full[r][p : p + length]}
                 seen.add(run)
-        length *= 2
+        length += 1
     got = lines.delete_repeated_lines(corpus).collect()
     assert len(got) == len(_corpus()) and any(gone.values())
     for r in got:
@@ -96,6 +96,14 @@ def test_short_repeated_lines_go_too(spark):
     assert {r.doc_id: (r.n_removed, r.text) for r in got} == {1: (0, rows[0][1]), 2: (2, "second text"), 3: (1, "third text\n")}
 
 
+@pytest.mark.parametrize(("length", "words"), [(3, 4), (7, 2), (5, 1)])
+def test_repeated_runs_of_any_length_go_whole(spark, length, words):
+    run = [" ".join(f"w{i}x{k}" for k in range(words)) for i in range(length)]
+    rows = [(1, "\n".join(["one", *run, "two"])), (2, "\n".join(["three", *run, "four"]))]
+    got = lines.delete_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_removed, r.text) for r in got} == {1: (0, rows[0][1]), 2: (length, "three\nfour")}
+
+
 def test_repeated_passages_keep_their_first_copy(corpus):
     rows, first = _corpus(), {}
     split = [(i, re.findall(WORD, t or "")) for i, t, *_ in rows]
