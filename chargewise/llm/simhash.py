@@ -113,12 +113,14 @@ def near_fingerprints(marks: DataFrame, max_bits: int = 3) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """``doc_id``, the row key, ``fingerprint`` and ``component_id``: the smallest id among
-    the documents that a chain of links reaches, the document itself included.
+    """``doc_id``, the row key, ``fingerprint``, ``root``, the fingerprint that names the
+    component, and ``component_id``: the smallest id among the documents that a chain of
+    links reaches, the document itself included.
 
     Equal fingerprints are one node, so thousands of copies cost as much as one. Null and
     empty texts have fingerprint 0 and are linked like any other. A null id is reached like
-    the others but never the smallest; a component of null ids only has a null id."""
+    the others but never the smallest; a component of null ids only has a null id. Only
+    ``root`` tells components apart if ids are null or shared by unrelated documents."""
     rows = save(fingerprints(docs, shingle), "fingerprints")
     groups = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
     roots = connected_components(near_fingerprints(rows, max_bits)).withColumnRenamed("node", "fingerprint")
@@ -126,8 +128,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")
     )
     smallest = linked.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = linked.select("fingerprint", "root").join(smallest, "root").select("fingerprint", "component_id")
-    return rows.join(named, "fingerprint").select("doc_id", *KEY, "fingerprint", "component_id")
+    named = linked.select("fingerprint", "root").join(smallest, "root")
+    return rows.join(named, "fingerprint").select("doc_id", *KEY, "fingerprint", "root", "component_id")
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +143,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -
     """One document of each group, the one with the smallest id, with all its columns.
     Of repeated rows one stays."""
     found = near_duplicates(docs, shingle, max_bits)
-    chosen = found.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), *KEY)).alias("k"))
+    chosen = found.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), *KEY)).alias("k"))
     rows = keyed(docs, whole_row=True).select(*KEY, "row")
     return (
         rows.join(chosen.select("k.row_id", "k.row_hash"), KEY, "left_semi")

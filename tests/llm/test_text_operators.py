@@ -140,6 +140,14 @@ def test_simhash_components_equal_all_pairs(corpus):
     assert kept.columns == corpus.columns and kept.count() == len(set(group.values()))
 
 
+def test_unrelated_documents_with_null_or_equal_ids_all_stay(spark):
+    rng = random.Random(8)
+    texts = [" ".join(str(rng.random()) for _ in range(40)) for _ in range(8)]
+    rows = [*zip([None] * 4 + [7] * 4, texts), (None, texts[0]), (9, texts[5])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+
+
 @pytest.mark.parametrize("max_bits", [0, 1, 3, 5])
 def test_anchors_miss_no_pair(spark, max_bits):
     rng = random.Random(max_bits)
