@@ -166,21 +166,21 @@ def arrival_lag_by_quarter(spark: SparkSession, data_dir: str, accuracy: int = 1
     file at its first delivery: lines, files, and the minimum, median, 90th percentile
     and maximum lag in days. Used to decide when a data year is complete.
 
-    Lines whose YEAR or DQTR is not a valid year and quarter are left out. Quantiles
-    come from fixed-size sketches, so a quarter holding most lines is no hot spot.
+    Lines whose YEAR or DQTR is not a valid year and quarter form one group with null
+    year, quarter and lags, so the counts add up to all lines. Quantiles come from
+    fixed-size sketches, so a quarter holding most lines is no hot spot.
     """
     from chargewise.sources.deliveries import first_arrival_lines
 
     layout = read_layout(spark, data_dir)
     df = first_arrival_lines(lines(spark, data_dir), _cut(layout, "YEAR", "DQTR"))
-    year, qtr = F.col("YEAR").try_cast("int"), F.col("DQTR").try_cast("int")
     valid = F.col("YEAR").rlike(r"\A[0-9]{4}\z") & F.col("DQTR").rlike(r"\A[1-4]\z")
+    year, qtr = (F.when(valid, F.col(c).try_cast("int")) for c in ("YEAR", "DQTR"))
     quarter_end = F.date_sub(F.add_months(F.make_date(year, qtr * 3, F.lit(1)), 1), 1)
     lag = F.datediff(F.to_date("arrived_at"), quarter_end)
     q = F.percentile_approx("lag", [0.5, 0.9], accuracy)
     return (
-        df.filter(F.coalesce(valid, F.lit(False)))
-        .select(year.alias("YEAR"), qtr.alias("DQTR"), "file_name", lag.alias("lag"))
+        df.select(year.alias("YEAR"), qtr.alias("DQTR"), "file_name", lag.alias("lag"))
         .groupBy("YEAR", "DQTR")
         .agg(
             F.count("*").alias("lines"),

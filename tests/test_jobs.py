@@ -104,8 +104,13 @@ def test_arrival_lag_by_quarter_against_brute_force(spark, sf001):
             y, q = int(r.y), int(r.q)
             end = (dt.date(y + (q == 4), 1 if q == 4 else 3 * q + 1, 1) - dt.timedelta(days=1))
             groups.setdefault((y, q), []).append(((r.arrived_at.date() - end).days, r.file_name))
+        else:
+            groups.setdefault((None, None), []).append((None, r.file_name))
     got = {(r.YEAR, r.DQTR): r for r in arrival_lag_by_quarter(spark, sf001).collect()}
-    assert set(got) == set(groups)
+    assert set(got) == set(groups) and sum(r.lines for r in got.values()) == len(rows)
+    invalid, r = groups.pop((None, None)), got[None, None]
+    assert (r.lines, r.files) == (len(invalid), len({f for _, f in invalid}))
+    assert r.min_lag_days is r.p50_lag_days is r.p90_lag_days is r.max_lag_days is None
     for key, items in groups.items():
         lags = sorted(x for x, _ in items)
         r = got[key]
