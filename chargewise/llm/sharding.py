@@ -1,9 +1,11 @@
 """Sharding by vector bin packing: bytes, tokens and rows of the shards are balanced jointly.
 
-Equal texts form a group and stay together. Groups are hashed into a fixed number of bundles,
-so the plan that the driver makes has the same size for any corpus; a group too large for a
-bundle is split by document id. Each bundle, largest first, goes to the shard whose remaining
-capacity has the highest dot product with the bundle's vector."""
+Equal texts form a group and stay together, unless they exceed a whole shard. Groups are hashed
+into a fixed number of bundles, so the plan that the driver makes is bounded for any corpus. A
+group too large for a bundle gets bundles of its own, by document id, so that no task numbers
+all its rows; they are placed as one if they fit into a shard. Each bundle or such group,
+largest first, goes to the shard whose remaining capacity has the highest dot product with its
+vector."""
 
 from __future__ import annotations
 
@@ -16,7 +18,7 @@ from chargewise.llm.common import documents, save, split_words
 
 #: Bundles per shard.
 BUNDLES = 400
-#: A group with more than this share of a shard, in any measure, is split.
+#: A group with more than this share of a shard, in any measure, gets bundles of its own.
 LARGEST = 1 / 100
 
 _SIZES = ["size", "tokens", "rows"]
@@ -61,15 +63,17 @@ def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
     # At most len(_SIZES) * shards / LARGEST groups exceed the share, whatever the corpus.
     parts = F.greatest(*[F.ceil(F.col(c) * shards / (LARGEST * max(1, total[c]))) for c in _SIZES])
     large = rows.groupBy("group").agg(*[F.sum(c).alias(c) for c in _SIZES]).select("group", parts.alias("parts")).where("parts > 1")
-    bundles = shards * BUNDLES
     bundled = rows.join(F.broadcast(large), "group", "left").select(
         *rows.columns,
-        F.when(F.col("parts").isNull(), F.pmod("group", F.lit(bundles)))
-        .otherwise(F.pmod(F.xxhash64("group", F.pmod(F.xxhash64("doc_id"), "parts")), F.lit(bundles)) + bundles)
+        F.when(F.col("parts").isNull(), F.pmod("group", F.lit(shards * BUNDLES)))
+        .otherwise(F.xxhash64("group", F.pmod(F.xxhash64("doc_id"), "parts")))
         .alias("bundle"),
+        F.when(F.col("parts") <= round(1 / LARGEST), F.col("group")).alias("whole"),
     )
-    sums = bundled.groupBy("bundle").agg(*[F.sum(c).alias(c) for c in _SIZES]).orderBy("bundle").toPandas()
-    sums["shard"] = place(sums[_SIZES].to_numpy(float), shards)
+    sizes = [F.sum(c).alias(c) for c in _SIZES]
+    sums = bundled.groupBy("bundle").agg(*sizes, F.coalesce(F.min("whole"), "bundle").alias("unit")).orderBy("bundle").toPandas()
+    units = sums.groupby("unit")[_SIZES].sum()
+    sums["shard"] = sums["unit"].map(dict(zip(units.index, place(units.to_numpy(float), shards))))
     sums["first"] = sums.groupby("shard")["rows"].cumsum() - sums["rows"]
     plan = docs.sparkSession.createDataFrame(sums[["bundle", "shard", "first"]])
     order = Window.partitionBy("bundle").orderBy("doc_id", "text_crc32")
