@@ -28,7 +28,7 @@ from tokenizers.pre_tokenizers import Split
 from chargewise.llm.common import documents, slices
 
 #: Code points whose splitting and lower-casing the pattern below covers: no combining
-#: marks, so that normalization changes nothing. Texts with others go to the library.
+#: marks, so that normalization changes nothing. The library splits texts with others.
 _PLAIN = [*range(0x180), *range(0x2010, 0x2028), *range(0x2030, 0x203B)]
 #: Most words and pairs that a Python worker remembers.
 _REMEMBERED = 500_000
@@ -69,6 +69,9 @@ class WordEncoder:
         size = self.library.get_vocab_size(with_added_tokens=True)
         self.strings = [self.library.id_to_token(i) for i in range(size)]
         self.letters = _byte_letters()
+        self.bytes = {ord(letter): b for b, letter in self.letters.items()}
+        self.added = {t.content: i for i, t in self.library.get_added_tokens_decoder().items()}
+        self.cut = re.compile(f"({'|'.join(map(re.escape, self.added)) or '(?!)'})")
         self.merging = Tokenizer(self.whole)
         self.merging.pre_tokenizer = Split("\n", "removed")
         self.search = ahocorasick.Automaton()
@@ -89,10 +92,11 @@ class WordEncoder:
             yield from ((t, self.ids[t]) for t, ok in zip(tokens, whole.tolist()) if ok)
 
     def _forget(self) -> None:
-        """Start with no words. Word number i has the tokens ``flat[start[i]:start[i + 1]]``."""
-        self.words: dict[str, int] = {}
-        self.start = np.zeros(1, np.int64)
-        self.flat = np.zeros(0, np.uint32)
+        """Start with the added tokens as the only words; no text splits into a word like them.
+        Word number i has the tokens ``flat[start[i]:start[i + 1]]``."""
+        self.words: dict[str, int] = {t: i for i, t in enumerate(self.added)}
+        self.start = np.arange(len(self.added) + 1, dtype=np.int64)
+        self.flat = np.array(list(self.added.values()), np.uint32)
 
     def _holds(self, pair: int) -> bool:
         """Whether two tokens side by side merge to themselves."""
@@ -132,10 +136,22 @@ class WordEncoder:
         self.start = np.r_[self.start, self.start[-1] + np.cumsum(np.bincount(owner, minlength=len(words)))]
         self.flat = np.r_[self.flat, flat.astype(np.uint32)]
 
+    def _split(self, text: str) -> list[str]:
+        """The normalized words of a text, and the added tokens in it."""
+        if "<|" not in text and _OTHER.search(text) is None:
+            return _WORD.findall(text.lower())
+        words = []
+        for part in self.cut.split(text):
+            if part in self.added:
+                words.append(part)
+            elif part:
+                spelled = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(part))
+                words += [w.translate(self.bytes).encode("latin-1").decode() for w, _ in spelled]
+        return words
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text; none for a null or empty one."""
-        odd = [bool(t) and ("<|" in t or _OTHER.search(t) is not None) for t in texts]
-        split = [[] if not t or strange else _WORD.findall(t.lower()) for t, strange in zip(texts, odd)]
+        split = [self._split(t) if t else [] for t in texts]
         words = list(chain.from_iterable(split))
         if len(self.words) > _REMEMBERED:
             self._forget()
@@ -148,10 +164,7 @@ class WordEncoder:
         ends = np.r_[0, np.cumsum(sizes)]
         ids = self.flat[np.arange(ends[-1]) + np.repeat(first - ends[:-1], sizes)].astype("<u4")
         cuts = ends[np.r_[0, np.cumsum([len(w) for w in split])].astype(np.int64)].tolist()
-        return [
-            np.array(self.library.encode(t, add_special_tokens=False).ids, "<u4") if strange else ids[a:b]
-            for t, strange, a, b in zip(texts, odd, cuts, cuts[1:])
-        ]
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids: their strings with a space between, special tokens kept."""

@@ -177,6 +177,13 @@ def test_encoder_equals_the_library():
         assert ours.decode(got) == ours.library.decode(right.ids, skip_special_tokens=False)
 
 
+def test_words_of_any_script_are_encoded_by_speculation():
+    ours = bpe.WordEncoder(bpe.default_vocabulary())
+    text = "Σίσυφος 5€ 中文 Привет<|endoftext|>😀 e\u0301t\u00e9"
+    assert ours.encode([text])[0].tolist() == ours.library.encode(text, add_special_tokens=False).ids
+    assert {"σίσυφος", "€", "中文", "привет", "😀", "été"} <= set(ours.words)
+
+
 def test_packing_uses_each_token_once_without_padding(corpus):
     path = bpe.default_vocabulary()
     pieces = packing.pack_documents(corpus.where("doc_id is not null").dropDuplicates(["doc_id"]), path, window=256).collect()
@@ -216,18 +223,18 @@ def test_shards_are_even_and_slots_have_no_gaps(spark):
     assert all(sorted(s) == list(range(len(s))) for _, s in got.groupby("shard")["slot"])
 
 
-def test_languages_of_held_out_texts(spark):
-    rng = random.Random(4)
-    syllables = {"aa": ["tha", "ing", "the", "ou"], "bb": ["sch", "ung", "ein", "ü"], "cc": ["que", "eau", "oi", "é"]}
-    text = lambda lang: " ".join("".join(rng.choices(syllables[lang], k=rng.randrange(1, 4))) for _ in range(30))
-    rows = [(i, text(lang), lang) for i, lang in enumerate(rng.choices(list(syllables), k=600))]
-
-
 def test_copies_that_fit_into_a_shard_share_one(spark):
     rows = [(i, f"text {i % 90} " * (1 + i % 6)) for i in range(630)] + [(1000 + i, "many copies") for i in range(100)]
     got = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4).toPandas()
     assert len(got) == len(rows) and got.groupby("text_crc32")["shard"].nunique().max() == 1
     assert all(sorted(s) == list(range(len(s))) for _, s in got.groupby("shard")["slot"])
+
+
+def test_languages_of_held_out_texts(spark):
+    rng = random.Random(4)
+    syllables = {"aa": ["tha", "ing", "the", "ou"], "bb": ["sch", "ung", "ein", "ü"], "cc": ["que", "eau", "oi", "é"]}
+    text = lambda lang: " ".join("".join(rng.choices(syllables[lang], k=rng.randrange(1, 4))) for _ in range(30))
+    rows = [(i, text(lang), lang) for i, lang in enumerate(rng.choices(list(syllables), k=600))]
     rows += [(900, None, "aa"), (901, "12 !", "aa"), (None, text("aa"), None), (902, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     filters = language.learn_languages(docs.where(~language.held_out()))
