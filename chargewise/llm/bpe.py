@@ -44,7 +44,7 @@ _WORD = re.compile(
 _OTHER = re.compile("[^\\x00-\u017f\u2010-\u2027\u2030-\u203a]")
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The letter that stands for each byte in the vocabulary: itself if printable."""
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
     hidden = [b for b in range(256) if b not in shown]
@@ -68,7 +68,7 @@ class WordEncoder:
         self.inner = BPE(self.ids, merges)
         size = self.library.get_vocab_size(with_added_tokens=True)
         self.strings = [self.library.id_to_token(i) for i in range(size)]
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         self.bytes = {ord(letter): b for b, letter in self.letters.items()}
         self.added = {t.content: i for i, t in self.library.get_added_tokens_decoder().items()}
         self.cut = re.compile(f"({'|'.join(map(re.escape, self.added)) or '(?!)'})")
