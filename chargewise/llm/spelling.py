@@ -113,7 +113,7 @@ def _near_words(words: DataFrame) -> DataFrame:
         F.max(F.when(~F.col("skips"), own)).over(group).alias("shorter"),
         F.when(F.row_number().over(ranked) == 1, F.lead(F.when(F.col("skips"), own)).over(ranked))
         .otherwise(F.first(own).over(ranked)).alias("best_replaced"),
-    )
+    )
     shorter = F.when(F.col("first"), F.col("shorter"))
     near = seen.select(
         "id",
@@ -152,7 +152,7 @@ def group_variants(words: DataFrame) -> DataFrame:
             F.when(F.col("best.n") >= FACTOR * F.col("n"), -F.col("best.id")).alias("form"),
         ),
         "near-words",
-    )
+    )
     named = lambda column: ordered.select(F.col("id").alias(column), F.col("word").alias(f"{column}_word"), F.col("n").alias(f"{column}_n"))
     changed = near.where("form is not null").select("id", "form")
     changed = changed.join(_last_forms(changed), "id").join(named("form"), "form").join(named("root"), "root")
