@@ -6,42 +6,41 @@ infinities are refused), as many as the model has feature slots. Otherwise the
 reason is the first that applies of ``invalid_json`` (also a NULL body),
 ``no_data`` (no ``data`` member, or not a string), ``bad_value`` and ``wrong_width``.
 Parsing uses Spark's JSON variant functions, so it stays inside the JVM. They stop after
-the first value, so a body is also parsed inside an array and inside an object: text after
-the value breaks one of them or adds an element.
+the first value, so a body is parsed as the first of two array elements; the second, a hash of
+the body, is only found if nothing but one value stands before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 INVALID_JSON, NO_DATA, BAD_VALUE, WRONG_WIDTH = "invalid_json", "no_data", "bad_value", "wrong_width"
 
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
-NUMBER_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-_EDGE_SPACE = r"^\s+|\s+$"
-
-
-def request_fields(body: str | Column, width: int) -> tuple[Column, Column]:
-    """``(values, error)`` for a request body: the numbers as ``array<double>`` when the
-    request is good (else NULL), and the reason it is not (else NULL)."""
-    b = F.col(body) if isinstance(body, str) else body
-    listed = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]")))
-    held = F.try_parse_json(F.concat(F.lit('{"b":'), b, F.lit("}")))
-    one = (F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1) & held.isNotNull()
-    v = F.when(one, F.try_parse_json(b))
-    member = F.variant_get(v, "$.data", "variant")
-    is_string = F.schema_of_variant(member) == F.lit("STRING")
-    data = F.try_variant_get(v, "$.data", "string")
-    parts = F.transform(F.split(data, ",", -1), lambda x: F.regexp_replace(x, _EDGE_SPACE, ""))
-    numbers = F.transform(parts, lambda x: x.try_cast("double"))
-    well_formed = F.forall(parts, lambda x: x.rlike(NUMBER_PATTERN))
-    finite = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
+NUMBER_PATTERN = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
+def check_bodies(requests: DataFrame, width: int) -> DataFrame:
+    """``requests`` without ``body`` but with ``values``, the numbers as ``array<double>`` when the
+    request is good (else NULL), and ``error``, the reason it is not (else NULL).
+
+    Each step is a projection of its own: a result that the next one uses several times is
+    then computed once."""
+    kept = [c for c in requests.columns if c != "body"]
+    end = F.xxhash64("body")
+    parsed = requests.select(*kept, end.alias("_end"), F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), end, F.lit("]"))).alias("_json"))
+    whole = F.coalesce(F.try_variant_get("_json", "$[1]", "long") == F.col("_end"), F.lit(False))
+    member = F.try_variant_get("_json", "$[0].data", "variant")
+    data = F.when(whole & (F.schema_of_variant(member) == "STRING"), member.cast("string"))
+    fields = parsed.select(*kept, whole.alias("_whole"), F.split(data, ",", -1).alias("_parts"))
+    numbers = F.transform("_parts", lambda x: F.when(x.rlike(NUMBER_PATTERN), x.try_cast("double")))
+    typed = fields.select(*kept, "_whole", numbers.alias("_numbers"))
     error = (
-        F.when(v.isNull(), F.lit(INVALID_JSON))
-        .when(~F.coalesce(is_string, F.lit(False)), F.lit(NO_DATA))
-        .when(~(well_formed & finite), F.lit(BAD_VALUE))
-        .when(F.size(numbers) != F.lit(width), F.lit(WRONG_WIDTH))
+        F.when(~F.col("_whole"), F.lit(INVALID_JSON))
+        .when(F.col("_numbers").isNull(), F.lit(NO_DATA))
+        .when(F.exists("_numbers", lambda x: x.isNull() | (F.abs(x) == float("inf"))), F.lit(BAD_VALUE))
+        .when(F.size("_numbers") != width, F.lit(WRONG_WIDTH))
     )
-    values = F.when(error.isNull(), numbers)
-    return values, error
+    checked = typed.select(*kept, "_numbers", error.alias("error"))
+    return checked.select(*kept, F.when(F.col("error").isNull(), F.col("_numbers")).alias("values"), "error")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargewise import presets as P
-from chargewise.functions.requests import request_fields
+from chargewise.functions.requests import check_bodies
 from chargewise.operators.model import trees_of
 from chargewise.plans import jobs
 from chargewise.plans.records import z38_cohort
@@ -70,8 +70,7 @@ def feature_width(cohort: DataFrame) -> int:
 
 def checked_requests(reqs: DataFrame, width: int) -> DataFrame:
     """request_id, received_at, values (the numbers if good) and error (the reason if not)."""
-    values, error = request_fields("body", width)
-    return reqs.select("request_id", "received_at", values.alias("values"), error.alias("error"))
+    return check_bodies(reqs.select("request_id", "received_at", "body"), width)
 
 
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ landing files in arrival order and counts each discharge file once, at its first
 delivery: a later delivery of the same file name, and repeated rows, add nothing.
 
 That rule is kept with a small registry of seen files and their first arrival, joined
-against each micro-batch. A delivery may land in several files and over several runs: the
+against each micro-batch. Line numbers tell which deliveries list a line twice; only theirs
+are shuffled to remove copies. A delivery may land in several files and over several runs: the
 numbers of its lines taken so far tell which of the new ones to add. Each batch writes its
 outputs to folders named for it and replaces them when it is replayed, so stopping and
 restarting at any point, or rerunning with no new files, repeats and loses nothing.
@@ -47,6 +48,7 @@ FILES_SCHEMA = T.StructType(
 Handler = Callable[[DataFrame, int], dict[str, DataFrame]]
 
 TAKEN_SCHEMA = "file_name string, arrived_at timestamp_ntz, line_no bigint"
+DELIVERY_SCHEMA = "file_name string, arrived_at timestamp_ntz, copies boolean"
 
 
 class BatchOutputs:
@@ -61,6 +63,10 @@ class BatchOutputs:
         for name, df in outputs.items():
             df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch_id={batch_id}")
 
+    def read_batch(self, name: str, schema: T.StructType | str, batch_id: int) -> DataFrame:
+        """The rows that one batch has written to an output."""
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/batch_id={batch_id}")
+
     def read(self, name: str, schema: T.StructType | str, before: int | None = None) -> DataFrame:
         """All rows of an output, or those of the batches before one; none if there is no batch."""
         empty = self.spark.createDataFrame([], schema)
@@ -128,12 +134,14 @@ def run_arrivals(
     files_per_batch: int | None = None,
     landing_format: str = "parquet",
     fields: Mapping[str, Column] | None = None,
+    copies_matter: bool = True,
 ) -> BatchOutputs:
     """Feed each batch's first-arrival lines to ``handler`` and write its outputs.
 
     ``handler(lines, batch_id)`` returns named DataFrames to write for the batch.
     With ``fields`` (name -> expression on the line), the handler gets the line key and
     those fields instead of whole lines, which keeps the copy-removing shuffle narrow.
+    Copies are left in where the handler's result is the same with them (``copies_matter``).
     """
     out = BatchOutputs(spark, f"{state}/out")
     delivery = ["file_name", "arrived_at"]
@@ -141,19 +149,23 @@ def run_arrivals(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         seen = out.read("files", FILES_SCHEMA, before=batch_id)
-        arrived = batch.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-        chosen = arrived.join(seen, "file_name", "left_anti")
-        out.write(batch_id, {"files": chosen})
-        # Files whose first delivery began to land in an earlier batch.
-        begun = seen.join(batch.select(*delivery).distinct(), delivery, "left_semi")
-        resumed = numbered and not begun.isEmpty()
+        listed = batch.groupBy(*delivery).agg((F.count("*") > F.count_distinct("line_no")).alias("copies"))
+        new = listed.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at")).join(seen, "file_name", "left_anti")
+        out.write(batch_id, {"files": new})
+        # The registry now has the first delivery of every file, also of those begun in an earlier batch.
+        first = seen.union(out.read_batch("files", FILES_SCHEMA, batch_id))
+        out.write(batch_id, {"deliveries": listed.join(first, delivery, "left_semi")})
+        taking = out.read_batch("deliveries", DELIVERY_SCHEMA, batch_id)
         lines = batch
         if fields is not None:
             lines = lines.select(*LINE_KEY, *[expr.alias(name) for name, expr in fields.items()])
-        lines = lines.join(chosen.union(begun) if resumed else chosen, delivery, "left_semi")
-        if numbered:
-            lines = lines.distinct()
-        if resumed:
+        if numbered and copies_matter and not taking.where("copies").isEmpty():
+            clean = lines.join(taking.where("not copies"), delivery, "left_semi")
+            lines = clean.union(lines.join(taking.where("copies"), delivery, "left_semi").distinct())
+        else:
+            lines = lines.join(taking, delivery, "left_semi")
+        begun = taking.join(seen, delivery, "left_semi")
+        if numbered and not begun.isEmpty():
             taken = out.read("taken", TAKEN_SCHEMA, before=batch_id).join(begun, delivery, "left_semi")
             lines = lines.join(taken, list(LINE_KEY), "left_anti")
         out.write(batch_id, {**handler(lines, batch_id), "taken": lines.select(*LINE_KEY)})
@@ -309,7 +321,8 @@ def stream_upsert_stays(spark: SparkSession, landing: str, state: str, layout: L
     def handle(lines: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         return {"stays": stay_versions(lines, layout)}
 
-    out = run_arrivals(spark, landing, state, handle, files_per_batch)
+    # The latest version of a stay is the same with copies.
+    out = run_arrivals(spark, landing, state, handle, files_per_batch, copies_matter=False)
     return stays_as_of(out.read("stays", VERSION_SCHEMA), layout)
 
 

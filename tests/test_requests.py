@@ -1,12 +1,11 @@
 """Checking and scoring prediction request bodies."""
 
-from chargewise.functions.requests import request_fields
+from chargewise.functions.requests import check_bodies
 
 
 def _check(spark, bodies, width=3):
     df = spark.createDataFrame(list(enumerate(bodies)), "i int, body string")
-    values, error = request_fields("body", width)
-    return [(r.values, r.error) for r in df.select("i", values.alias("values"), error.alias("error")).orderBy("i").collect()]
+    return [(r.values, r.error) for r in check_bodies(df, width).orderBy("i").collect()]
 
 
 def test_text_after_the_json_value_is_invalid(spark):

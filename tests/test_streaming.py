@@ -61,6 +61,20 @@ def test_ingest_on_arrival_appends_each_file_once(spark, tmp_path):
     assert rows == [("1", "100"), ("1", "150"), ("2", "200"), ("3", "300"), ("4", "400")]
 
 
+@pytest.mark.parametrize(("rows", "shuffled"), [(FIRST[1:], False), (FIRST, True)])
+def test_whole_lines_are_shuffled_only_to_remove_copies(spark, tmp_path, rows, shuffled):
+    landing, plans = str(tmp_path / "landing"), []
+    _land(spark, landing, "a", rows)
+
+    def handle(lines, batch_id):
+        assert lines.count() == 3
+        plans.append(lines._jdf.queryExecution().executedPlan().toString())
+        return {}
+
+    A.run_arrivals(spark, landing, str(tmp_path / "state"), handle)
+    assert ["hashpartitioning(" in p and "value" in p.split("hashpartitioning(")[1].split(")")[0] for p in plans] == [shuffled]
+
+
 def test_stream_upsert_does_not_depend_on_batching(spark, tmp_path):
     one = str(tmp_path / "one")
     _land(spark, one, "all", FIRST + SECOND + THIRD)
