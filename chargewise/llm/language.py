@@ -43,8 +43,8 @@ def trigrams(text: str | None) -> np.ndarray:
     if not letter.any():
         return np.zeros(0, np.uint64)
     x = np.where(letter, points, 0)[letter | np.r_[False, letter[:-1]]]
-    x = np.r_[np.zeros(int(letter[0]), np.uint64), x, np.zeros(int(letter[-1]), np.uint64)]
-    return (x[:-2] << np.uint64(42)) | (x[1:-1] << np.uint64(21)) | x[2:] if len(x) > 2 else np.zeros(0, np.uint64)
+    x = np.r_[np.uint64(0), x, np.zeros(int(letter[-1]), np.uint64)]
+    return (x[:-2] << np.uint64(42)) | (x[1:-1] << np.uint64(21)) | x[2:]
 
 
 def _positions(grams: np.ndarray, size: int) -> list[np.ndarray]:

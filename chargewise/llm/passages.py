@@ -11,7 +11,7 @@ that word group, so they travel as one row, a run. The tree is then walked down
 3. only where a group still has several branches are its suffixes told apart one by one.
 
 Groups, branches and suffixes are aggregated before they are shuffled, so a passage that many
-documents share never meets in one task."""
+documents share never meets in one task. Repeated rows share one list of what to remove."""
 
 from __future__ import annotations
 
@@ -139,7 +139,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     forks = branches.groupBy("prefix").agg((F.count("*") > 1).alias("forked"))
     runs = save(runs.join(branches, ["prefix", "branch"]).join(forks, "prefix"), "branches")
 
-    open_runs = runs.where("forked and doc_id = least").groupBy(*KEY).agg(F.collect_list(F.struct("start", "suffixes")).alias("runs"))
+    open_runs = runs.where("forked and doc_id = least").groupBy(*KEY).agg(F.collect_set(F.struct("start", "suffixes")).alias("runs"))
     suffixes = save(texts.join(open_runs, KEY).mapInArrow(lambda b: _suffixes(b, window), _SUFFIX), "suffixes")
     nodes = suffixes.groupBy("prefix", "node").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
     found = suffixes.join(nodes, ["prefix", "node"]).where("doc_id > least").select(*KEY, "start", F.lit(1).alias("suffixes"))
@@ -148,7 +148,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         .select(*KEY, "start", "suffixes")
         .union(found)
         .groupBy(*KEY)
-        .agg(F.collect_list(F.struct("start", "suffixes")).alias("runs"))
+        .agg(F.collect_set(F.struct("start", "suffixes")).alias("runs"))
     )
 
 

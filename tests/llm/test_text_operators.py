@@ -121,6 +121,16 @@ def test_repeated_passages_keep_their_first_copy(corpus):
     assert any(n for _, _, n, _ in want)
 
 
+def test_repeated_rows_share_one_list_of_passages(spark):
+    words = [f"w{i}" for i in range(400)]
+    rows = [(1, " ".join(words)), *[(2, " ".join(["x", *words, "y"]))] * 300]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    runs = passages.repeated_passages(docs).collect()
+    assert len(runs) == 1 and sum(r["suffixes"] for r in runs[0].runs) == 351
+    got = passages.delete_repeated_passages(docs).groupBy("doc_id", "n_removed", "text").count().collect()
+    assert {tuple(r) for r in got} == {(1, 0, rows[0][1], 1), (2, 400, "x y", 300)}
+
+
 def test_simhash_components_equal_all_pairs(corpus):
     got = simhash.near_duplicates(corpus).collect()
     marks = sorted({r.fingerprint for r in got})
@@ -242,6 +252,12 @@ def test_languages_of_held_out_texts(spark):
     assert all(r.lang_pred == (r.lang if r.doc_id < 900 else "und") and 0 <= r.score <= 1 for r in got)
 
 
+def test_one_letter_is_enough_for_a_language():
+    filters = language.LanguageFilters.build([("aa", language.trigrams("the"))])
+    assert language.trigrams("(the)").tolist() == language.trigrams("the").tolist() == language.trigrams("1 the").tolist()
+    assert [filters.predict(t)[0] for t in ("1a1", "(a)", "- I -", "x", "12", "")] == ["aa"] * 4 + ["und"] * 2
+
+
 def test_many_languages_share_one_table():
     members = [(f"l{i}", language.trigrams(f"{chr(0x4E00 + i)}{chr(0x5E00 + i)}{chr(0x6E00 + i)}")) for i in range(150)]
     filters = language.LanguageFilters.build(members)
