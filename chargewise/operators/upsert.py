@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargewise import presets as P
@@ -37,3 +37,27 @@ def stays_as_of(versions: DataFrame, layout: Layout, time: datetime | None = Non
         versions = versions.filter(F.col("arrived_at") <= F.lit(time).cast("timestamp_ntz"))
     latest = versions.groupBy(P.KEY).agg(F.max(F.struct(*_ORDER)).alias("w")).select("w.*")
     return parse_lines(latest, layout, keep=RAW_COLUMNS)
+
+
+def stay_periods(versions: DataFrame, layout: Layout) -> DataFrame:
+    """All parsed fields of every version of a stay, with the time it was valid: ``valid_from``
+    and ``valid_to``, which is NULL for the present one. A delivery that changes no field of a
+    stay starts no new version. A stay has one row per delivery at most before this step, so
+    its versions fit into a window."""
+    fields = parse_lines(versions, layout, keep=("arrived_at",))
+    stay = Window.partitionBy(P.KEY)
+    whole = F.struct(*[F.col(f.name) for f in layout.fields])
+    before = fields.withColumn("_before", F.lag(whole).over(stay.orderBy("arrived_at")))
+    changed = before.where(F.col("_before").isNull() | ~whole.eqNullSafe(F.col("_before"))).withColumnRenamed("arrived_at", "valid_from")
+    return changed.withColumn("valid_to", F.lead("valid_from").over(stay.orderBy("valid_from"))).drop("_before")
+
+
+def charge_changes(versions: DataFrame, layout: Layout) -> DataFrame:
+    """Stays whose charge differs, as text, from that of their delivery before: the key,
+    ``corrected_at``, ``old_charge`` and ``new_charge``. NULL is a charge like others."""
+    latest = versions.groupBy(P.KEY, "arrived_at").agg(F.max(F.struct(*_ORDER[1:])).alias("w"))
+    charges = latest.select(P.KEY, "arrived_at", field_text(layout.field(P.TARGET), "w.value").alias("new_charge"))
+    before = F.lag(F.struct("new_charge")).over(Window.partitionBy(P.KEY).orderBy("arrived_at"))
+    return charges.withColumn("before", before).where(
+        F.col("before").isNotNull() & ~F.col("before.new_charge").eqNullSafe(F.col("new_charge"))
+    ).select(P.KEY, F.col("arrived_at").alias("corrected_at"), F.col("before.new_charge").alias("old_charge"), "new_charge")

@@ -180,3 +180,73 @@ def cohort_drift(spark: SparkSession, data_dir: str, diagnosis: str = P.DEFAULT_
         F.when(F.col("n_b") > 0, F.try_divide("new", "n_a")).alias("new_share"),
         (F.col("apart") / 2).alias("distance"),
     )
+
+
+NATIONAL_MEDIAN_CHARGES_SQL = r"""
+WITH stays AS (
+    SELECT coalesce(substr(I10_DX1, 1, 3), '(none)') AS name, substr(I10_DX1, 1, 3) AS category, NIS_STRATUM AS stratum,
+           HOSP_NIS AS hospital, CAST(DISCWT AS DECIMAL(18, 8)) AS w, CAST(TOTCHG AS DOUBLE) AS charge
+    FROM discharge_records
+    WHERE regexp_full_match(coalesce(DISCWT, ''), '[0-9]+(\.[0-9]+)?') AND CAST(DISCWT AS DOUBLE) > 0
+      AND regexp_full_match(coalesce(TOTCHG, ''), '[0-9]+') AND NIS_STRATUM IS NOT NULL AND HOSP_NIS IS NOT NULL
+), curve AS (
+    SELECT name, charge, sum(sum(w)) OVER (PARTITION BY name ORDER BY charge) AS upto, sum(sum(w)) OVER (PARTITION BY name) AS total
+    FROM stays GROUP BY name, charge
+), middle AS (SELECT name, min(charge) AS median_charge, any_value(total) AS total FROM curve WHERE upto * 2 >= total GROUP BY name),
+hospitals AS (SELECT DISTINCT stratum, hospital FROM stays),
+leaning AS (
+    SELECT name, stratum, hospital, sum(CAST(w AS DOUBLE) / CAST(total AS DOUBLE) * CASE WHEN charge <= median_charge THEN 0.5 ELSE -0.5 END) AS z
+    FROM stays JOIN middle USING (name) GROUP BY ALL
+), spread AS (
+    SELECT m.name, h.stratum, count(*) AS n, var_pop(coalesce(z, 0)) * count(*) AS squares
+    FROM middle m CROSS JOIN hospitals h LEFT JOIN leaning l ON l.name = m.name AND l.stratum = h.stratum AND l.hospital = h.hospital
+    GROUP BY ALL
+), errors AS (SELECT name, sqrt(sum(CASE WHEN n > 1 THEN n / (n - 1) * squares ELSE 0 END)) AS s FROM spread GROUP BY name),
+bounds AS (
+    SELECT name, min(charge) FILTER (WHERE CAST(upto AS DOUBLE) >= greatest(0.5 - 1.96 * s, 0) * CAST(total AS DOUBLE)) AS low,
+           min(charge) FILTER (WHERE CAST(upto AS DOUBLE) >= least(0.5 + 1.96 * s, 1) * CAST(total AS DOUBLE)) AS high
+    FROM curve JOIN errors USING (name) GROUP BY name
+)
+SELECT any_value(category) AS category, count(*) AS stays, any_value(median_charge) AS median_charge,
+       any_value(low) AS low, any_value(high) AS high
+FROM stays JOIN middle USING (name) JOIN bounds USING (name) GROUP BY name
+"""
+
+
+def national_median_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The national median charge per diagnosis category with a 95% confidence interval.
+
+    The interval is where the weighted share of stays up to a charge may be half, given how much
+    that share differs between the hospitals of a stratum; hospitals without the category count.
+    Weights are added up exactly, per distinct charge of a category first, so a frequent category
+    is no longer than its different charges."""
+    weight = F.when(F.col("DISCWT").rlike(r"\A[0-9]+(\.[0-9]+)?\z"), F.col("DISCWT").try_cast("decimal(18,8)"))
+    stays = records(spark, data_dir).where(all_digits(P.TARGET)).select(
+        F.struct(category().alias("name")).alias("category"),  # never NULL, so that joins keep stays without a diagnosis
+        "NIS_STRATUM", P.HOSPITAL, weight.alias("w"), F.col(P.TARGET).try_cast("double").alias("charge"),
+    ).where((F.col("w") > 0) & F.col("NIS_STRATUM").isNotNull() & F.col(P.HOSPITAL).isNotNull())
+    group = Window.partitionBy("category")
+    curve = stays.groupBy("category", "charge").agg(F.count("*").alias("stays"), F.sum("w").alias("w")).select(
+        "category", "charge", "stays",
+        F.sum("w").over(group.orderBy("charge")).cast("decimal(32,8)").alias("upto"),
+        F.sum("w").over(group).cast("decimal(32,8)").alias("total"),
+    )
+    middle = curve.groupBy("category").agg(
+        F.sum("stays").alias("stays"),
+        F.min(F.when(F.col("upto") + F.col("upto") >= F.col("total"), F.col("charge"))).alias("median_charge"),
+        F.first("total").alias("total"),
+    )
+    side = F.when(F.col("charge") <= F.col("median_charge"), 0.5).otherwise(-0.5)
+    leaning = stays.join(middle.drop("stays"), "category").groupBy("category", "NIS_STRATUM", P.HOSPITAL).agg(
+        F.sum(F.col("w").cast("double") / F.col("total").cast("double") * side).alias("z")
+    )
+    strata = stays.groupBy("NIS_STRATUM").agg(F.count_distinct(P.HOSPITAL).alias("n"))
+    by_stratum = leaning.groupBy("category", "NIS_STRATUM").agg(F.sum("z").alias("z"), F.sum(F.col("z") * F.col("z")).alias("zz"))
+    squares = F.col("zz") - F.col("z") * F.col("z") / F.col("n")
+    error = F.when(F.col("n") > 1, F.col("n") / (F.col("n") - 1) * squares).otherwise(0.0)
+    spread = by_stratum.join(strata, "NIS_STRATUM").groupBy("category").agg((1.96 * F.sqrt(F.greatest(F.sum(error), F.lit(0.0)))).alias("s"))
+    reached = lambda share: F.min(F.when(F.col("upto").cast("double") >= share * F.col("total").cast("double"), F.col("charge")))
+    bounds = curve.join(spread, "category").groupBy("category").agg(
+        reached(F.greatest(0.5 - F.col("s"), F.lit(0.0))).alias("low"), reached(F.least(0.5 + F.col("s"), F.lit(1.0))).alias("high")
+    )
+    return middle.join(bounds, "category").select(F.col("category.name").alias("category"), "stays", "median_charge", "low", "high")

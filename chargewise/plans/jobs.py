@@ -110,7 +110,7 @@ def _records_frame(spark: SparkSession, source: str, source_format: str) -> Data
     raise ValueError(f"unknown records format {source_format!r}; use 'parquet' or 'csv'")
 
 
-ANALYSIS_MODULES = ("records", "lines", "approx", "modeling", "requests", "comparisons")
+ANALYSIS_MODULES = ("records", "lines", "approx", "modeling", "requests", "comparisons", "relations", "predictions")
 
 
 def analyses() -> dict:

@@ -201,3 +201,15 @@ __all__ = [
     "fixed_width_parse", "hospital_volume", "ingest_job", "layout_check",
     "parse_quarantine", "stay_corrections", "upsert_latest_stays",
 ]
+
+
+def stay_history(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Every version of each stay with the time it was valid, from all arrived lines. The table
+    written holds all 98 fields, so a model can be trained again on the stays as known at a time:
+    those with ``valid_from`` up to it and ``valid_to`` after it or NULL."""
+    from chargewise.operators.upsert import stay_periods, stay_versions
+
+    layout = read_layout(spark, data_dir)
+    path = table_path or fresh_path(spark, "stay-history")
+    stay_periods(stay_versions(lines(spark, data_dir), layout), layout).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).select(P.KEY, "valid_from", "valid_to", P.TARGET)

@@ -100,3 +100,20 @@ FROM (SELECT {field_sql('KEY_NIS')} AS KEY_NIS, {field_sql('TOTCHG')} AS TOTCHG,
              (arrived_at, line_no, value, file_name) AS w FROM (SELECT DISTINCT * FROM discharge_lines))
 WHERE KEY_NIS IS NOT NULL GROUP BY KEY_NIS HAVING count(DISTINCT TOTCHG) >= 2
 """
+
+STAY_HISTORY_SQL = f"""
+WITH versions AS (
+    SELECT KEY_NIS, arrived_at, arg_max(value, (line_no, value)) AS value
+    FROM (SELECT {field_sql('KEY_NIS')} AS KEY_NIS, arrived_at, line_no, value FROM discharge_lines)
+    WHERE KEY_NIS IS NOT NULL GROUP BY KEY_NIS, arrived_at
+), cut AS (
+    SELECT *, list_transform((SELECT list(struct_pack(a := start_pos, n := width) ORDER BY field_no) FROM layout_fields),
+                             lambda f: coalesce(nullif(trim(substring(value, f.a, f.n), ' '), ''), '')) AS fields
+    FROM versions
+), changed AS (
+    SELECT KEY_NIS, arrived_at AS valid_from, {field_sql('TOTCHG')} AS TOTCHG
+    FROM (SELECT *, lag(fields) OVER (PARTITION BY KEY_NIS ORDER BY arrived_at) AS before FROM cut)
+    WHERE before IS DISTINCT FROM fields
+)
+SELECT KEY_NIS, valid_from, lead(valid_from) OVER (PARTITION BY KEY_NIS ORDER BY valid_from) AS valid_to, TOTCHG FROM changed
+"""

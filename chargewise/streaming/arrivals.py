@@ -326,6 +326,33 @@ def stream_upsert_stays(spark: SparkSession, landing: str, state: str, layout: L
     return stays_as_of(out.read("stays", VERSION_SCHEMA), layout)
 
 
+ALERT_SCHEMA = "KEY_NIS string, corrected_at timestamp_ntz, old_charge string, new_charge string"
+
+
+def charge_correction_alerts(
+    spark: SparkSession, landing: str, state: str, layout: Layout, files_per_batch: int | None = None
+) -> DataFrame:
+    """An alert for every stay whose charge an arriving file changes, however long ago the stay
+    came before; returns all alerts so far.
+
+    Each batch reads the earlier versions of its own stays only and appends the alerts that were
+    not raised yet. Deliveries are expected to land in the order of their arrival."""
+    from chargewise.operators.upsert import VERSION_SCHEMA, charge_changes, stay_versions
+
+    log = BatchOutputs(spark, f"{state}/out")
+
+    def handle(lines: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        log.write(batch_id, {"stays": stay_versions(lines, layout)})
+        new = log.read_batch("stays", VERSION_SCHEMA, batch_id)
+        touched = new.select(P.KEY).distinct()
+        earlier = log.read("stays", VERSION_SCHEMA, before=batch_id).join(touched, P.KEY, "left_semi")
+        raised = log.read("alerts", ALERT_SCHEMA, before=batch_id).join(touched, P.KEY, "left_semi")
+        return {"alerts": charge_changes(earlier.union(new), layout).subtract(raised)}
+
+    run_arrivals(spark, landing, state, handle, files_per_batch, copies_matter=False)
+    return log.read("alerts", ALERT_SCHEMA)
+
+
 def stream_score_stays(
     spark: SparkSession, landing: str, state: str, layout: Layout, model_path: str,
     diagnosis: str = P.DEFAULT_DIAGNOSIS, files_per_batch: int | None = None,

@@ -11,6 +11,7 @@ from chargewise.plans import lines as L
 from chargewise.plans import lines_sql as LS
 from chargewise.plans import modeling as M
 from chargewise.plans import records as R
+from chargewise.plans import relations as RL
 from chargewise.plans import requests as Q
 
 CASES = {
@@ -55,6 +56,9 @@ CASES = {
     "national_estimates": (C.national_estimates, C.NATIONAL_ESTIMATES_SQL),
     "comorbidity_charges": (C.comorbidity_charges, C.COMORBIDITY_CHARGES_SQL),
     "cohort_drift": (C.cohort_drift, C.COHORT_DRIFT_SQL),
+    "national_median_charges": (C.national_median_charges, C.NATIONAL_MEDIAN_CHARGES_SQL),
+    "charge_drivers": (RL.charge_drivers, RL.CHARGE_DRIVERS_SQL),
+    "stay_history": (L.stay_history, LS.STAY_HISTORY_SQL),
     "parse_requests": (Q.parse_requests, Q.PARSE_REQUESTS_SQL),
     "request_error_counts": (Q.request_error_counts, Q.REQUEST_ERROR_COUNTS_SQL),
 }

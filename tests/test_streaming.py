@@ -178,3 +178,20 @@ def test_retraining_needs_new_lines(spark, tmp_path, monkeypatch):
     _land(spark, landing, "b", SECOND)
     assert run() == [3, 5]  # this training fails, so the next run repeats it
     assert run() == [3, 5, 5] and run() == [3, 5, 5]
+
+
+def test_each_changed_charge_raises_one_alert(spark, tmp_path):
+    # Delivered lines below are made up for the test.
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    runs = [
+        FIRST,
+        [("f1", 1, T1, _line("1", "H1", "999")), ("f3", 1, T1, _line("1", "H2", "150")), ("f3", 2, T1, _line("2", "H1", "200"))],
+        [("f4", 1, T2, _line("1", "H1", "")), ("f4", 2, T2, _line("3", "H1", "1")), ("f4", 3, T2, _line("3", "H1", "300"))],
+    ]
+    raised = []
+    for i, rows in enumerate(runs):
+        _land(spark, landing, str(i), rows)
+        for _ in range(2):  # a run without new files repeats nothing
+            got = A.charge_correction_alerts(spark, landing, state, LAYOUT).collect()
+        raised.append(sorted((r.KEY_NIS, r.corrected_at, r.old_charge, r.new_charge) for r in got))
+    assert raised == [[], [("1", T1, "100", "150")], [("1", T1, "100", "150"), ("1", T2, "150", None)]]
