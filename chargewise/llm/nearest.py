@@ -1,103 +1,131 @@
 """Exact top-k search by inner product with a vector-approximation file.
 
-Vectors are dealt into blocks. A block keeps, beside the exact vectors, a cell of a coarse
-grid for each of them. A query first scans the cells, which bound every score from above and
-below; exact vectors are then read in order of their upper bound, until the k-th best score
-found is above all bounds that are left. Queries come in blocks too, so a task holds one
-block of each whatever the number of vectors."""
+Every vector is kept twice: exactly, and as its cell in a grid, one byte per component. Cells
+bound every score from above and below, so the search takes two passes:
+
+1. Blocks of queries scan all cells, a block at a time, and remember for each query the k-th
+   best lower bound so far. What is left in the end are the vectors that may still beat it.
+2. Only these are fetched exactly, and their scores decide.
+
+A task holds one block of queries and one of cells, whatever the number of vectors, and no
+exact vector is sent to all blocks of queries."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chargewise.llm.common import save
 from chargewise.sources.tables import read_table
 
-#: Vectors, and queries, in a block.
-BLOCK = 8192
-#: Cells per dimension, over the range of a block.
-CELLS = 16
-#: Exact vectors read at a time.
-STEP = 64
-
-
-class Approximation:
-    """Grid cells of the vectors of a block."""
-
-    def __init__(self, vectors: np.ndarray):
-        self.vectors = vectors
-        low, high = vectors.min(axis=0), vectors.max(axis=0)
-        self.low, self.width = low, np.maximum((high - low) / (CELLS - 1), 1e-9)
-        self.cells = np.rint((vectors - low) / self.width).astype(np.uint8)
-
-    def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Score of each query with the centre of each cell, and how far a score may be off."""
-        return queries @ (self.low + self.cells * self.width).T, np.abs(queries) @ (self.width * 0.5000001) + 1e-6
-
-    def search(self, query: np.ndarray, centre: np.ndarray, slack: float, ids: np.ndarray, k: int, own: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and scores of the ``k`` best vectors, ties to the smaller id, without ``own``."""
-        n = min(len(centre), k + 1)
-        floor = np.partition(centre, len(centre) - n)[len(centre) - n] - slack
-        near = np.flatnonzero(centre + slack >= floor)
-        near = near[np.argsort(-centre[near], kind="stable")]
-        near = near[ids[near] != own]
-        scores = np.zeros(0)
-        for at in range(0, len(near), STEP):
-            if len(scores) >= k and centre[near[at]] + slack < np.partition(scores, len(scores) - k)[len(scores) - k]:
-                near = near[:at]
-                break
-            scores = np.r_[scores, self.vectors[near[at : at + STEP]] @ query]
-        best = np.lexsort((ids[near], -scores))[:k]
-        return near[best], scores[best]
-
-
-def _vectors(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    column = table.column("vector").combine_chunks()
-    return table.column("vec_id").to_numpy(), column.flatten().to_numpy().reshape(len(column), -1)
-
-
-def _compare(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
-    asked, q = _vectors(queries) if queries.num_rows else (np.zeros(0, np.int64), None)
-    found: list[tuple] = []
-    if queries.num_rows and vectors.num_rows:
-        ids, v = _vectors(vectors)
-        block = Approximation(v)
-        for at in range(0, len(asked), 256):
-            centres, slack = block.bounds(q[at : at + 256])
-            for i, own in enumerate(asked[at : at + 256]):
-                places, scores = block.search(q[at + i], centres[i], slack[i], ids, k, own)
-                found.append((np.full(len(places), own), ids[places], scores.astype(np.int64)))
-    columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
-    return pa.table(dict(zip(["query_id", "vec_id", "score"], columns)))
-
-
-def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
+#: Vectors whose cells form a block, and queries in a block.
+VECTORS, QUERIES = 8192, 512
+#: Cells per component, over the range of a block.
+CELLS = 256
+#: Candidates that a block of queries holds before it drops those that are beaten.
+HELD = 2_000_000
+
+
+def _arrays(table: pa.Table) -> tuple[bytes, np.ndarray]:
+    vectors = table.column("vector").combine_chunks()
+    return table.column("vec_id").to_numpy().tobytes(), vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _row(table: pa.Table, keys: list[str], **values: bytes) -> pa.Table:
+    """One row for a whole block."""
+    return pa.table({k: table.column(k).slice(0, 1) for k in keys} | {k: pa.array([v], pa.binary()) for k, v in values.items()})
+
+
+def _cells(table: pa.Table) -> pa.Table:
+    """A block of vectors as grid cells."""
+    ids, vectors = _arrays(table)
+    low, high = vectors.min(axis=0), vectors.max(axis=0)
+    step = np.maximum((high - low) / (CELLS - 1), 1e-9)
+    cells = np.rint((vectors - low) / step).astype(np.uint8)
+    return _row(table, ["width"], ids=ids, low=low.tobytes(), step=step.tobytes(), cells=cells.tobytes())
+
+
+def _asked(table: pa.Table) -> pa.Table:
+    ids, vectors = _arrays(table)
+    return _row(table, ["width", "q"], asked=ids, queries=vectors.tobytes())
+
+
+def _scan(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The pairs of a block of queries and all vectors that may be among the ``k`` best."""
+    floor, found, held = None, [], 0
+
+    def near() -> list[tuple[np.ndarray, ...]]:
+        query, vec_id, upper = (np.concatenate(c) for c in zip(*found))
+        keep = upper >= floor[query, 0]
+        return [(query[keep], vec_id[keep], upper[keep])]
+
+    for batch in batches:
+        for row in batch.to_pylist():
+            own, ids = np.frombuffer(row["asked"], np.int64), np.frombuffer(row["ids"], np.int64)
+            queries = np.frombuffer(row["queries"]).reshape(len(own), -1)
+            low, step = np.frombuffer(row["low"]), np.frombuffer(row["step"])
+            vectors = low + np.frombuffer(row["cells"], np.uint8).reshape(len(ids), -1) * step
+            middle = queries @ vectors.T
+            # Half a cell to either side, and what rounding may add.
+            slack = np.abs(queries) @ (step / 2 + 1e-12 * np.abs(vectors).max(axis=0)) + 1e-6
+            middle[own[:, None] == ids[None, :]] = -np.inf
+            if floor is None:
+                floor = np.full((len(own), k), -np.inf)
+            n = min(k, len(ids))
+            best = np.partition(middle, len(ids) - n, axis=1)[:, len(ids) - n :] - slack[:, None]
+            floor = np.partition(np.hstack([floor, best]), n, axis=1)[:, n:]  # the k best, the least of them first
+            query, at = np.nonzero(middle + slack[:, None] >= np.maximum(floor[:, :1], -1e300))
+            found.append((query, ids[at], middle[query, at] + slack[query]))
+            held += len(query)
+            if held > HELD:
+                found = near()
+                held = len(found[0][0])
+    if found:
+        query, vec_id, _ = near()[0]
+        yield pa.RecordBatch.from_arrays([pa.array(own[query]), pa.array(vec_id)], ["query_id", "vec_id"])
+
+
+def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, block: int = VECTORS, query_block: int = QUERIES) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the ``k`` vectors with the
     highest inner product with each query, except for those with its own id; ties go to the
     smaller id. Both tables have ``vec_id`` and ``vector``, whole numbers as doubles.
 
     Only vectors of equal length are compared. Rows with a null id or vector, or an empty one,
-    take no part; repeated rows count once. Scores are exact below 2^53."""
+    take no part; repeated rows count once. An id with several vectors stands for all of them,
+    as a query too. Scores are exact below 2^53."""
+    usable = lambda df: df.select("vec_id", "vector", F.size("vector").alias("width")).where("vec_id is not null and width > 0").distinct()
+    # Of equal vectors, those with the smallest ids come first for every query, its own left out.
+    copies = Window.partitionBy("vector").orderBy("vec_id")
+    vectors = save(usable(vectors).withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy"), "vectors")
+    queries = save(usable(queries), "queries")
+    v, q = (max(1, -(-df.count() // size)) for df, size in ((vectors, block), (queries, query_block)))
+    dealt = lambda df, name, n: df.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(n)))
+    cells = save(
+        dealt(vectors, "v", v).groupBy("width", "v").applyInArrow(_cells, "width int, ids binary, low binary, step binary, cells binary"), "cells"
+    )
+    asked = dealt(queries, "q", q).groupBy("width", "q").applyInArrow(_asked, "width int, q long, asked binary, queries binary")
 
-    def dealt(df: DataFrame, own: str, other: str, others: int) -> DataFrame:
-        return df.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(sizes[own]))).withColumn(
-            other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
-        )
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _scan(batches, k)
 
-    usable = lambda df: df.select("vec_id", "vector", F.size("vector").alias("width")).where("vec_id is not null and width > 0").distinct()
-    vectors, queries = usable(vectors), usable(queries)
-    sizes = {"v": -(-vectors.count() // BLOCK) or 1, "q": -(-queries.count() // BLOCK) or 1}
-    by = ["width", "q", "v"]
-    found = (
-        dealt(queries, "q", "v", sizes["v"])
-        .groupBy(*by)
-        .cogroup(dealt(vectors, "v", "q", sizes["q"]).groupBy(*by))
-        .applyInArrow(lambda a, b: _compare(a, b, k), "query_id long, vec_id long, score long")
+    pairs = cells.withColumn("q", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(q - 1).cast("long")))).join(asked, ["width", "q"])
+    near = save(pairs.groupBy("width", "q").applyInArrow(scan, "query_id long, vec_id long"), "near-cells").distinct()
+    exact = near.join(vectors, "vec_id").join(
+        queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), "width"), ["query_id", "width"]
     )
+    score = F.aggregate(F.zip_with("query", "vector", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return (
+        exact.select("query_id", "vec_id", score.cast("long").alias("score"))
+        .distinct()
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select("query_id", "rank", "vec_id", "score")
+    )
 
 
 def whole_vectors(embeddings: DataFrame) -> DataFrame:

@@ -282,18 +282,22 @@ def test_license_phrases_and_changed_notices(spark):
     )
 
 
-def test_top_k_equals_brute_force(spark):
+@pytest.mark.parametrize(("block", "query_block"), [(8192, 512), (40, 7)])
+def test_top_k_equals_brute_force(spark, block, query_block):
     rng = np.random.default_rng(1)
     vectors = rng.normal(0, 0.2, (500, 8)).round(1)
+    vectors[rng.random(500) < 0.3] = vectors[0]  # many copies of one vector
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(3, vectors[3].tolist()), (600, None), (601, [None] * 8), (602, [float("nan")] * 8), (603, [])]
+    rows += [(1000 + i, [float(i), 1.0]) for i in range(5)]
     table = nearest.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
-    got = nearest.top_k(table, table.where("vec_id % 20 = 0"), 7).collect()
+    got = nearest.top_k(table, table.where("vec_id % 20 = 0"), 7, block, query_block).collect()
     whole = np.floor(vectors * 64)
     want = [
         (q, r + 1, int(i), int(whole[q] @ whole[i]))
         for q in range(0, 500, 20)
         for r, i in enumerate([i for i in np.lexsort((np.arange(500), -(whole @ whole[q]))) if i != q][:7])
     ]
+    want += [(1000, r + 1, 1000 + i, 64 * 64) for r, i in enumerate(range(1, 5))]
     assert sorted(map(tuple, got)) == want
 
 
