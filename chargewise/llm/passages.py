@@ -1,17 +1,19 @@
-"""Removal of passages that repeat across documents, found on prefix-partitioned suffixes.
+"""Removal of passages that repeat across documents, with prefix-partitioned suffix trees.
 
-A suffix is a document from some word on; a repeat of ``window`` words is an inner node of
-the suffix tree at least that deep, and only its depth-``window`` ancestor matters. Suffixes
-are split into groups by prefixes whose length the text itself sets: the prefix ends with the
-word group of least hash among the first ``window`` words. Neighbouring suffixes mostly share
-that word group, so they travel as one row, a run. The tree is then walked down by size:
+A suffix is a document from some word on. A passage of ``window`` words repeats where the
+suffix tree has an inner node at least that deep. No machine could hold the tree of a large
+corpus, so prefixes split it into subtrees:
 
-1. groups that only one document has hold no repeat and are dropped;
-2. equal runs are one branch, kept once with its smallest document id;
-3. only where a group still has several branches are its suffixes told apart one by one.
+1. The prefix of a suffix is the ``PREFIX``-word group of least hash among its first ``window``
+   words. Equal passages have equal prefixes, and neighbouring suffixes mostly share theirs, so
+   they travel as one row, a run. Prefixes that only one document has hold no repeat and go.
+2. Equal runs are one branch, kept once with its smallest document id, so a passage that many
+   documents share never meets in one task.
+3. Prefixes with several branches are packed into groups that fit into memory. A task sorts the
+   suffixes of its group and reads the repeats from the nodes at least ``window`` words deep.
+   A prefix with too many branches for a group is doubled in length first, which splits it.
 
-Groups, branches and suffixes are aggregated before they are shuffled, so a passage that many
-documents share never meets in one task. Repeated rows share one list of what to remove."""
+Runs and branches are aggregated before they are shuffled."""
 
 from __future__ import annotations
 
@@ -27,11 +29,16 @@ from chargewise.llm.common import KEY, documents, keyed, save, slices, split_wor
 
 #: Words of a passage.
 WINDOW = 50
-#: Words of the group whose hash picks the end of a prefix.
-GROUP = 8
+#: Words of the shortest prefixes.
+PREFIX = 8
+#: Most branches of a prefix, and about as many as a group of subtrees has.
+GROUP = 10_000
+#: Bytes of text for which a group is planned.
+GROUP_BYTES = 16_000_000
 
 _RUN = "doc_id long, row_id long, row_hash long, prefix long, branch long, start int, suffixes int"
-_SUFFIX = "doc_id long, row_id long, row_hash long, prefix long, node long, start int"
+_BRANCH = "doc_id long, row_id long, row_hash long, branches long, text binary"
+_FOUND = "row_id long, row_hash long, start int, suffixes int"
 
 
 def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -49,28 +56,21 @@ def _over(values: np.ndarray, n: int, join: Callable) -> np.ndarray:
     return join(values[: len(values) - (n - size)], values[n - size :]) if n > size else values
 
 
-def _nodes(text: bytes | None, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each suffix with ``window`` words: hash of its prefix group and of these words."""
+def _nodes(text: bytes | None, window: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each suffix with ``window`` words: hash of its prefix, ``length`` words, and of all these words."""
     words = (text or b"").split()
     if len(words) < window:
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    group = min(GROUP, window)
-    return _over(_over(hashes, group, _joined), window - group + 1, np.minimum), _over(hashes, window, _joined)
+    return _over(_over(hashes, length, _joined), window - length + 1, np.minimum), _over(hashes, window, _joined)
 
 
-def _table(batch: pa.RecordBatch, rows: list[int], parts: list[list[np.ndarray]], names: list[str]) -> pa.RecordBatch:
-    """Rows of a batch, repeated for the entries that each has given."""
-    repeat = pa.array(np.repeat(np.array(rows, np.int64), [len(p[0]) for p in parts]))
-    found = [pa.array(np.concatenate([p[i] for p in parts])) for i in range(len(parts[0]))]
-    return pa.RecordBatch.from_arrays([*[batch.column(c).take(repeat) for c in ("doc_id", *KEY)], *found], ["doc_id", *KEY, *names])
-
-
-def _runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _runs(batches: Iterator[pa.RecordBatch], window: int, length: int) -> Iterator[pa.RecordBatch]:
+    """Neighbouring suffixes with one prefix, at most ``window`` of them in a row."""
     for batch in slices(batches, "text"):
         rows, parts = [], []
         for row, text in enumerate(batch.column("text").to_pylist()):
-            prefix, node = _nodes(text, window)
+            prefix, node = _nodes(text, window, length)
             if not len(prefix):
                 continue
             new = np.r_[True, prefix[1:] != prefix[:-1]]
@@ -83,20 +83,70 @@ def _runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordB
             rows.append(row)
             parts.append([prefix[start].view(np.int64), branch.view(np.int64), start.astype(np.int32), size])
         if rows:
-            yield _table(batch, rows, parts, ["prefix", "branch", "start", "suffixes"])
+            repeat = pa.array(np.repeat(np.array(rows, np.int64), [len(p[0]) for p in parts]))
+            found = [pa.array(np.concatenate(column)) for column in zip(*parts)]
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(c).take(repeat) for c in ("doc_id", *KEY)], *found], ["doc_id", *KEY, "prefix", "branch", "start", "suffixes"]
+            )
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Single suffixes of the runs listed in ``runs``."""
+def _branches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The words of the runs listed in ``runs``, one row per run, keyed by prefix and branch."""
     for batch in slices(batches, "text"):
-        rows, parts = [], []
-        for row, (text, runs) in enumerate(zip(batch.column("text").to_pylist(), batch.column("runs").to_pylist())):
-            prefix, node = _nodes(text, window)
-            at = np.concatenate([np.arange(r["start"], r["start"] + r["suffixes"]) for r in runs])
-            rows.append(row)
-            parts.append([prefix[at].view(np.int64), node[at].view(np.int64), at.astype(np.int32)])
-        if rows:
-            yield _table(batch, rows, parts, ["prefix", "node", "start"])
+        found = []
+        for doc_id, text, runs in zip(*[batch.column(c).to_pylist() for c in ("doc_id", "text", "runs")]):
+            words = text.split()
+            for r in runs:
+                piece = b" ".join(words[r["start"] : r["start"] + r["suffixes"] + window - 1])
+                found.append((doc_id, r["prefix"], r["branch"], r["branches"], piece))
+        kinds = [pa.int64()] * 4 + [pa.binary()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)], ["doc_id", *KEY, "branches", "text"])
+
+
+def _ranks(words: np.ndarray, window: int) -> dict[int, np.ndarray]:
+    """Ranks of all positions by their first 1, 2, 4 ... words, up to ``window``."""
+    ranks, size = {1: words.astype(np.int64)}, 1
+    while 2 * size <= window:
+        last = ranks[size]
+        pairs = last[:-size] * (last.max() + 1) + last[size:]
+        size *= 2
+        ranks[size] = np.unique(pairs, return_inverse=True)[1]
+    return ranks
+
+
+def _subtrees(group: pa.Table, window: int) -> pa.Table:
+    """Suffixes of a group's branches that share a node, ``window`` words deep or deeper, with
+    a smaller document. The tree is held as sorted suffixes and the lengths of the prefixes
+    that neighbours have in common; a node is a stretch where these don't fall below its depth."""
+    texts = [t.split() for t in group.column("text").to_pylist()]
+    sizes = np.array([len(t) for t in texts])
+    words = pa.array([w for t in texts for w in t], pa.binary()).dictionary_encode().indices.to_numpy()
+    ranks = _ranks(np.r_[words, np.zeros(2 * window, words.dtype)], window)
+    branch = np.repeat(np.arange(len(texts)), sizes - window + 1)
+    first = np.cumsum(sizes) - sizes
+    start = np.arange(len(branch)) - np.repeat(np.cumsum(sizes - window + 1) - (sizes - window + 1), sizes - window + 1)
+    at = first[branch] + start
+
+    top = max(ranks)
+    order = np.lexsort((ranks[top][at + window - top], ranks[top][at]))
+    one, two = at[order[:-1]], at[order[1:]]
+    common = np.zeros(len(one), np.int64)
+    for size in sorted(ranks, reverse=True):
+        common += size * (ranks[size][one + common] == ranks[size][two + common])
+    opens = np.r_[True, common < window]
+    doc_id = group.column("doc_id").to_numpy()[branch]
+    least = np.minimum.reduceat(doc_id[order], np.flatnonzero(opens))
+    found = np.sort(order[doc_id[order] > least[np.cumsum(opens) - 1]])
+
+    new = np.flatnonzero(np.r_[True, (np.diff(found) > 1) | (np.diff(branch[found]) > 0)][: len(found)])
+    key = pa.array(branch[found[new]])
+    return pa.table(
+        {
+            **{c: group.column(c).take(key) for c in KEY},
+            "start": pa.array(start[found[new]].astype(np.int32)),
+            "suffixes": pa.array(np.diff(np.r_[new, len(found)]).astype(np.int32)),
+        }
+    )
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -125,31 +175,48 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
         )
 
 
-def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def _repeats(texts: DataFrame, window: int, length: int, group: int) -> DataFrame:
+    """Suffixes, as row key, start and number, whose first ``window`` words also stand in a
+    text with a smaller id; found with prefixes of ``length`` words or more."""
+    runs = save(texts.mapInArrow(lambda b: _runs(b, window, length), _RUN), "suffix-runs")
+    shared = runs.groupBy("prefix").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    runs = save(runs.join(shared.select("prefix"), "prefix"), "shared-runs")
+    branches = runs.groupBy("prefix", "branch").agg(F.min("doc_id").alias("least"))
+    sizes = branches.groupBy("prefix").agg(F.count("*").alias("branches"))
+    runs = save(runs.join(branches, ["prefix", "branch"]).join(sizes, "prefix"), "branches")
+
+    # Later copies of a whole branch go. Its first document is compared with the other branches.
+    copies = runs.where("doc_id > least").select(*KEY, "start", "suffixes")
+    firsts = runs.where("branches > 1 and doc_id = least")
+    listed = firsts.dropDuplicates(["prefix", "branch"]).groupBy(*KEY)
+    listed = listed.agg(F.collect_list(F.struct("prefix", "branch", "branches", "start", "suffixes")).alias("runs"))
+    words = save(texts.dropDuplicates(KEY).join(listed, KEY).mapInArrow(lambda b: _branches(b, window), _BRANCH), "branch-words")
+    held = words.agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes"), F.max("branches").alias("most")).first()
+    if not held["n"]:
+        return copies
+    split = length < window and held["most"] > group
+    groups = 1 + max(held["n"] // group, held["bytes"] // GROUP_BYTES)
+    found = (
+        words.where(F.col("branches") <= group if split else F.lit(True))
+        .groupBy(F.pmod(F.xxhash64("row_id"), F.lit(groups)).alias("group"))
+        .applyInArrow(lambda t: _subtrees(t, window), _FOUND)
+    )
+    if split:
+        found = found.union(_repeats(words.where(F.col("branches") > group).drop("branches"), window, min(2 * length, window), group))
+    found = found.toDF("prefix", "branch", "shift", "n")
+    return copies.union(firsts.join(found, ["prefix", "branch"]).select(*KEY, F.col("start") + F.col("shift"), "n"))
+
+
+def repeated_passages(docs: DataFrame, window: int = WINDOW, group: int = GROUP) -> DataFrame:
     """The row key and ``runs``, an array of (start, suffixes): the suffixes of each document
     whose first ``window`` words also stand in a document with a smaller id.
 
     A null id is neither smaller nor larger than another; rows that share an id are one
-    document. Texts with fewer words take no part."""
+    document. Texts with fewer words take no part. ``group`` bounds the branches of a prefix
+    that one task compares; it does not change the result."""
     texts = keyed(docs).select("doc_id", *KEY, F.col("text").cast("binary").alias("text"))
-    runs = save(texts.mapInArrow(lambda b: _runs(b, window), _RUN), "suffix-runs")
-    shared = runs.groupBy("prefix").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    runs = save(runs.join(shared.select("prefix"), "prefix"), "shared-runs")
-    branches = runs.groupBy("prefix", "branch").agg(F.min("doc_id").alias("least"))
-    forks = branches.groupBy("prefix").agg((F.count("*") > 1).alias("forked"))
-    runs = save(runs.join(branches, ["prefix", "branch"]).join(forks, "prefix"), "branches")
-
-    open_runs = runs.where("forked and doc_id = least").groupBy(*KEY).agg(F.collect_set(F.struct("start", "suffixes")).alias("runs"))
-    suffixes = save(texts.join(open_runs, KEY).mapInArrow(lambda b: _suffixes(b, window), _SUFFIX), "suffixes")
-    nodes = suffixes.groupBy("prefix", "node").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    found = suffixes.join(nodes, ["prefix", "node"]).where("doc_id > least").select(*KEY, "start", F.lit(1).alias("suffixes"))
-    return (
-        runs.where("doc_id > least")
-        .select(*KEY, "start", "suffixes")
-        .union(found)
-        .groupBy(*KEY)
-        .agg(F.collect_set(F.struct("start", "suffixes")).alias("runs"))
-    )
+    found = _repeats(texts, window, min(PREFIX, window), group)
+    return found.groupBy(*KEY).agg(F.collect_set(F.struct("start", "suffixes")).alias("runs"))
 
 
 def delete_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:

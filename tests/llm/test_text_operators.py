@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chargewise.llm import bpe, language, licenses, lines, nearest, packing, passages, quality, sharding, simhash
+from chargewise.llm.common import keyed
 from chargewise.llm.components import connected_components
 
 WORD = "[^\x20\x09-\x0d]+"
@@ -121,6 +122,29 @@ def test_repeated_passages_keep_their_first_copy(corpus):
     assert any(n for _, _, n, _ in want)
 
 
+@pytest.mark.parametrize("window, group", [(5, 10_000), (20, 10_000), (20, 3), (50, 1)])
+def test_passages_found_do_not_depend_on_how_the_tree_is_split(spark, window, group):
+    """Few different words give deep trees, with many branches below each prefix."""
+    rng = random.Random(window)
+    phrases = [" ".join(rng.choices("abc", k=rng.randrange(3, 2 * window))) for _ in range(12)]
+    rows = [(i // 2, " ".join(rng.choices(phrases, k=rng.randrange(1, 9)))) for i in range(60)]
+    first, want = {}, {}
+    for i, text in rows:
+        words = text.split()
+        for p in range(len(words) - window + 1):
+            first.setdefault(tuple(words[p : p + window]), i)
+    for i, text in rows:
+        words = text.split()
+        starts = {p for p in range(len(words) - window + 1) if first[tuple(words[p : p + window])] < i}
+        if starts:
+            want[i, text] = starts
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    keys = {(r.row_id, r.row_hash): (r.doc_id, r.text) for r in keyed(docs).collect()}
+    got = passages.repeated_passages(docs, window, group).collect()
+    assert {keys[r.row_id, r.row_hash]: {p for x in r.runs for p in range(x.start, x.start + x.suffixes)} for r in got} == want
+    assert len(want) > 20
+
+
 def test_repeated_rows_share_one_list_of_passages(spark):
     words = [f"w{i}" for i in range(400)]
     rows = [(1, " ".join(words)), *[(2, " ".join(["x", *words, "y"]))] * 300]
