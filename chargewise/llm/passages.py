@@ -179,11 +179,13 @@ def _repeats(texts: DataFrame, window: int, length: int, group: int) -> DataFram
     """Suffixes, as row key, start and number, whose first ``window`` words also stand in a
     text with a smaller id; found with prefixes of ``length`` words or more."""
     runs = save(texts.mapInArrow(lambda b: _runs(b, window, length), _RUN), "suffix-runs")
+    # Each join reads a table on both sides, so that Spark can split the rows of a frequent key.
     shared = runs.groupBy("prefix").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    runs = save(runs.join(shared.select("prefix"), "prefix"), "shared-runs")
-    branches = runs.groupBy("prefix", "branch").agg(F.min("doc_id").alias("least"))
-    sizes = branches.groupBy("prefix").agg(F.count("*").alias("branches"))
-    runs = save(runs.join(branches, ["prefix", "branch"]).join(sizes, "prefix"), "branches")
+    runs = save(runs.join(save(shared.select("prefix"), "shared-prefixes"), "prefix"), "shared-runs")
+    branches = save(runs.groupBy("prefix", "branch").agg(F.min("doc_id").alias("least")), "branches")
+    sizes = save(branches.groupBy("prefix").agg(F.count("*").alias("branches")), "prefix-sizes")
+    branches = save(branches.join(sizes, "prefix"), "sized-branches")
+    runs = save(runs.join(branches, ["prefix", "branch"]), "placed-runs")
 
     # Later copies of a whole branch go. Its first document is compared with the other branches.
     copies = runs.where("doc_id > least").select(*KEY, "start", "suffixes")
