@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 from chargewise import presets as P
 from chargewise.functions.codes import category, contains_code, single_code
 from chargewise.functions.numeric import all_valid
+from chargewise.operators.cohort import valid_stays
+from chargewise.operators.outliers import joint_outliers
 from chargewise.plans.cohort_sql import SINGLE, VALID, Z38
 from chargewise.plans.records import records, z38_cohort
 
 #: All diagnosis slots of a record.
 DIAGNOSES = tuple(f"I10_DX{i}" for i in range(1, 31))
 
+#: What a stay is measured by when unusual ones are looked for: charge, days, diagnoses, procedures.
+STAY_MEASURES = ("TOTCHG", "LOS", "I10_NDX", "I10_NPR")
+
 
 def chi_square_tail(value: float, degrees: int) -> float:
     """The chance that a chi-square variable reaches ``value``: a regularised incomplete gamma
@@ -50,6 +55,17 @@ def chi_square_tail(value: float, degrees: int) -> float:
     return scale * fraction
 
 
+def chi_square_limit(chance: float, degrees: int) -> float:
+    """The value that a chi-square variable exceeds with the given chance, by bisection."""
+    low, high = 0.0, 1.0
+    while chi_square_tail(high, degrees) > chance:
+        high *= 2
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if chi_square_tail(middle, degrees) > chance else (low, middle)
+    return high
+
+
 def associations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Chi-square test of independence and Cramér's V for every pair of columns, NULL being a
     value. Where a column has one value only, nothing but the degrees of freedom is defined.
@@ -182,3 +198,11 @@ def diagnosis_groups(spark: SparkSession, data_dir: str, least_percent: int = 1)
     categories = F.array_distinct(F.array_compact(F.array(*map(category, DIAGNOSES))))
     stays = records(spark, data_dir).select(categories.alias("items")).where(F.size("items") > 0)
     return frequent_groups(stays, least_percent).select(F.col("items").alias("categories"), F.col("rows").alias("stays"), "lift")
+
+
+def unusual_stays(spark: SparkSession, data_dir: str, chance: float = 0.001) -> DataFrame:
+    """Stays whose charge, length and numbers of diagnoses and procedures are unusual together,
+    to be reviewed before training. About ``chance`` of ordinary stays would be that far off.
+    Only stays with valid measures are compared."""
+    stays = valid_stays(records(spark, data_dir).select(P.KEY, P.FIRST_DIAGNOSIS, *STAY_MEASURES), STAY_MEASURES)
+    return joint_outliers(stays, STAY_MEASURES, chi_square_limit(chance, len(STAY_MEASURES)))
