@@ -71,6 +71,7 @@ def test_repeated_line_runs_keep_their_first_copy(corpus):
     rows = sorted({(_order(i), t) for i, t, *_ in _corpus() if t is not None}, key=lambda x: x[0])
     full = {r: [(i, x) for i, x in enumerate(r[1].split("\n")) if re.search(WORD, x)] for r in rows}
     gone, length, more = {r: set() for r in rows}, 1, True
+    before = {r: [0] * len(full[r]) for r in rows}
     while more:
         seen, more = set(), False
         for r in rows:
@@ -78,6 +79,7 @@ def test_repeated_line_runs_keep_their_first_copy(corpus):
                 run = tuple(x for _, x in full[r][p : p + length])
                 more |= run in seen
                 if run in seen:
+                    before[r][p] = length
                     gone[r] |= {i for i, _ in full[r][p : p + length]}
                 seen.add(run)
         length += 1
@@ -87,7 +89,9 @@ def test_repeated_line_runs_keep_their_first_copy(corpus):
         if r.row["text"] is None:
             assert r.text is None and r.n_removed == 0
         elif r.doc_id is not None:
-            lost = gone[(r.doc_id, r.row["text"])]
+            lost, longest = gone[(r.doc_id, r.row["text"])], before[(r.doc_id, r.row["text"])]
+            maximal = [n for n, last in zip(longest, [0, *longest]) if n > max(last - 1, 0)]
+            assert (r.n_removed, r.n_runs, r.longest_run) == (len(lost), len(maximal), max(maximal, default=0))
             assert r.text == "\n".join(x for i, x in enumerate(r.row["text"].split("\n")) if i not in lost)
 
 
@@ -105,6 +109,27 @@ def test_repeated_runs_of_any_length_go_whole(spark, length, words):
     assert {r.doc_id: (r.n_removed, r.text) for r in got} == {1: (0, rows[0][1]), 2: (length, "three\nfour")}
 
 
+def test_maximal_line_runs_match_brute_force(spark):
+    rng = random.Random(17)
+    rows = [(i, "\n".join(rng.choices("abc", weights=(6, 2, 1), k=rng.randrange(0, 40)))) for i in range(60)]
+    rows += [(60, rows[3][1]), (61, rows[3][1] + "\nz\n" + rows[9][1]), (62, "a\n" * 50), (62, "a\n" * 50), (63, rows[7][1])]
+    seen, want = set(), {}
+    for i, text in sorted(set(rows)):
+        found, here = [], [x for x in text.split("\n") if x]
+        for p in range(len(here)):
+            n = 0
+            for end in range(p + 1, len(here) + 1):
+                if tuple(here[p:end]) in seen:
+                    n = end - p
+                seen.add((tuple(here[p:end])))
+            found.append(n)
+        maximal = [n for n, last in zip(found, [0, *found]) if n > max(last - 1, 0)]
+        want[i] = (sum(n > 0 for n in found), len(maximal), max(maximal, default=0))
+    got = lines.delete_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows) and {r.doc_id: (r.n_removed, r.n_runs, r.longest_run) for r in got} == want
+    assert max(n for *_, n in want.values()) > 32
+
+
 def test_repeated_passages_keep_their_first_copy(corpus):
     rows, first = _corpus(), {}
     split = [(i, re.findall(WORD, t or "")) for i, t, *_ in rows]
