@@ -3,7 +3,7 @@
 All runs of three words of every text are hashed and joined with the runs of the license
 templates. A hit votes for its diagonal, the place in the document where the template would
 start. Neighbouring diagonals are merged, since an inserted or dropped word shifts the rest
-of a notice, and a span counts once enough of the template's runs stand in it in place."""
+of a notice, and a span counts once enough of the template's runs stand in it in order."""
 
 from __future__ import annotations
 
@@ -28,16 +28,36 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Opening or characteristic sentences of license notices.
+#: Opening or characteristic sentences of license notices, as they are written.
 NOTICES = {
-    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
-    "licensed under the apache license version 2 0 the license": "apache-2",
-    "this work is licensed under the gnu general public license version 3": "gpl-3",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "this source code form is subject to the terms of the mozilla public license": "mpl",
-    "licensed under a creative commons attribution noncommercial": "cc-by-nc",
-    "all rights reserved": "all-rights-reserved",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+    "files (the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, "
+    "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software": "mit",
+    "Licensed under the Apache License, Version 2.0 (the License)": "apache-2",
+    "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the "
+    "License. You may obtain a copy of the License at": "apache-2",
+    "This work is licensed under the GNU General Public License, version 3": "gpl-3",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License": "gpl",
+    "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License": "lgpl",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License": "agpl",
+    "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met": "bsd",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    "This is free and unencumbered software released into the public domain": "unlicense",
+    "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for "
+    "any damages arising from the use of this software": "zlib",
+    "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+    "accompanying documentation covered by this license": "bsl",
+    "This Source Code Form is subject to the terms of the Mozilla Public License": "mpl",
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License": "epl",
+    "Licensed under a Creative Commons Attribution license": "cc-by",
+    "Licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+    "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+    "Licensed under a Creative Commons Attribution-NonCommercial": "cc-by-nc",
+    "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+    "All rights reserved": "all-rights-reserved",
 }
 
 
@@ -54,19 +74,19 @@ def _runs(words: Column) -> Column:
 
 
 def _templates(spark: SparkSession) -> DataFrame:
-    rows = [(t, label, exact, t.split(" ")) for known, exact in ((PHRASES, True), (NOTICES, False)) for t, label in known.items()]
-    table = spark.createDataFrame(
-        [(i, label, exact, len(words), words) for i, (_, label, exact, words) in enumerate(rows)],
-        "template int, label string, exact boolean, length int, words array<string>",
-    )
-    return table.select("template", "label", "exact", "length", F.posexplode(_runs(F.col("words"))).alias("at", "run")).select(
+    rows = [(t, label, exact) for known, exact in ((PHRASES, True), (NOTICES, False)) for t, label in known.items()]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "template int, text string, label string, exact boolean")
+    words = table.select("template", "label", "exact", split_words(F.lower("text"), SEPARATORS).alias("words"))
+    return words.select("template", "label", "exact", F.size("words").alias("length"), F.posexplode(_runs(F.col("words"))).alias("at", "run")).select(
         "template", "label", "exact", "length", "at", "run.*"
     )
 
 
 def license_spans(docs: DataFrame) -> DataFrame:
     """One row per notice found: the row key, ``label``, ``exact`` (a phrase, word for word),
-    ``first_word`` and ``coverage``, the share of the template that was found."""
+    ``first_word``, ``last_word`` and ``coverage``, the share of the template that was found in
+    its order. Many licenses share sentences: of notices that overlap, the one counts that has
+    the most of its template's runs, less those it misses. Exact phrases always count."""
     words = split_words(F.lower("text"), SEPARATORS)
     runs = keyed(docs).select(*KEY, words.alias("words")).select(*KEY, F.posexplode(_runs(F.col("words"))).alias("place", "run"))
     votes = (
@@ -77,14 +97,26 @@ def license_spans(docs: DataFrame) -> DataFrame:
     )
     order = Window.partitionBy(*KEY, "template").orderBy("diagonal", "at")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > F.when(F.col("exact"), 0).otherwise(DRIFT), F.lit(True))
-    return (
+    read = Window.partitionBy(*KEY, "template", "notice").orderBy("place", "at").rowsBetween(Window.unboundedPreceding, -1)
+    spans = (
         votes.withColumn("new", apart.cast("int"))
         .withColumn("notice", F.sum("new").over(order))
+        .withColumn("in_order", F.coalesce(F.col("at") > F.max("at").over(read), F.lit(True)))
+        .where("in_order")
         .groupBy(*KEY, "template", "label", "exact", "length", "notice")
-        .agg(F.count_distinct("at").alias("found"), F.min("place").alias("first_word"))
+        .agg(F.count("*").alias("found"), F.min("place").alias("first_word"), (F.max("place") + (RUN - 1)).alias("last_word"))
         .withColumn("coverage", F.col("found") / (F.col("length") - (RUN - 1)))
         .where((F.col("coverage") == 1) | (~F.col("exact") & (F.col("coverage") >= ENOUGH)))
-        .select(*KEY, "label", "exact", "first_word", "coverage")
+    )
+    before = Window.partitionBy(*KEY, "exact").orderBy("first_word", "last_word", "template").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy(*KEY, "exact").orderBy("first_word", "last_word", "template")
+    best = Window.partitionBy(*KEY, "exact", "place").orderBy(F.desc(2 * F.col("found") - F.col("length")), F.desc("coverage"), "template")
+    return (
+        spans.withColumn("new", F.coalesce(F.col("exact") | (F.col("first_word") > F.max("last_word").over(before)), F.lit(True)).cast("int"))
+        .withColumn("place", F.sum("new").over(upto))
+        .withColumn("n", F.row_number().over(best))
+        .where("n = 1")
+        .select(*KEY, "label", "exact", "first_word", "last_word", "coverage")
     )
 
 
