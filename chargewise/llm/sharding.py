@@ -5,7 +5,7 @@ into a fixed number of bundles, so the plan that the driver makes is bounded for
 group too large for a bundle gets bundles of its own, by document id, so that no task numbers
 all its rows; they are placed as one if they fit into a shard. Each bundle or such group,
 largest first, goes to the shard whose remaining capacity has the highest dot product with its
-vector."""
+vector. Exchanges of single bundles then even out the bytes."""
 
 from __future__ import annotations
 
@@ -20,6 +20,10 @@ from chargewise.llm.common import documents, save, split_words
 BUNDLES = 400
 #: A group with more than this share of a shard, in any measure, gets bundles of its own.
 LARGEST = 1 / 100
+#: Exchanges per shard, at most, that even out the bytes after all bundles are placed.
+SWAPS = 10
+#: What an uneven share of bytes, tokens and rows costs in an exchange.
+WEIGHTS = np.array([100.0, 1.0, 1.0])
 
 _SIZES = ["size", "tokens", "rows"]
 
@@ -27,16 +31,35 @@ _SIZES = ["size", "tokens", "rows"]
 def place(bundles: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each bundle, given one row of sizes per bundle.
 
-    Sizes and capacities are shares of the total. Only shards with room for the bundle in
-    its main measure compete; if none has any, the emptiest one takes it."""
+    Sizes and capacities are shares of the total. The bundle with the largest share in any
+    measure comes first. Only shards with room for it in all measures compete; if none has
+    any, the one that it overfills least takes it."""
     share = bundles / np.maximum(bundles.sum(axis=0), 1)
     left = np.full((shards, bundles.shape[1]), 1 / shards)
     chosen = np.zeros(len(bundles), np.int64)
-    for i in np.lexsort((np.arange(len(bundles)), -share[:, 0])):
-        fits = left[:, 0] >= share[i, 0]
-        score = np.where(fits, left @ share[i], -np.inf) if fits.any() else left[:, 0]
-        chosen[i] = int(np.argmax(score))
+    for i in np.lexsort((np.arange(len(bundles)), -share.max(axis=1))):
+        room = (left - share[i]).min(axis=1)
+        chosen[i] = int(np.argmax(np.where(room >= 0, left @ share[i], -np.inf) if room.max() >= 0 else room))
         left[chosen[i]] -= share[i]
+    return _even_out(share, left, chosen)
+
+
+def _even_out(share: np.ndarray, left: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Exchange single bundles between the fullest and the emptiest shard in bytes, as long
+    as that makes these two more even. Bytes weigh most, so rows and tokens hardly move."""
+    for _ in range(SWAPS * len(left)):
+        full, empty = int(np.argmin(left[:, 0])), int(np.argmax(left[:, 0]))
+        ours, theirs = np.flatnonzero(chosen == full), np.flatnonzero(chosen == empty)
+        if not len(ours) or not len(theirs):
+            break
+        moved = share[ours][:, None] - share[theirs][None]
+        uneven = ((left[full] + moved) ** 2 + (left[empty] - moved) ** 2) @ WEIGHTS
+        i, j = np.unravel_index(np.argmin(uneven), uneven.shape)
+        if uneven[i, j] >= (left[full] ** 2 + left[empty] ** 2) @ WEIGHTS * (1 - 1e-9):
+            break
+        chosen[ours[i]], chosen[theirs[j]] = empty, full
+        left[full] += moved[i, j]
+        left[empty] -= moved[i, j]
     return chosen
 
 

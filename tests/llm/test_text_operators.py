@@ -282,6 +282,17 @@ def test_shards_are_even_and_slots_have_no_gaps(spark):
     assert all(sorted(s) == list(range(len(s))) for _, s in got.groupby("shard")["slot"])
 
 
+def test_shards_balance_bytes_tokens_and_rows(spark):
+    rng = random.Random(8)
+    texts = ["i " * rng.randrange(60) if rng.random() < 0.4 else "internationalization " * rng.randrange(1, 30) for _ in range(8000)]
+    rows = [(i, "tiny" if i % 20 == 0 else f"{i} {t}") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sharding.shard_documents(docs, 8).toPandas()
+    got["tokens"] = got["doc_id"].map({i: len(t.split()) for i, t in rows})
+    sums = got.groupby("shard").agg(size=("size", "sum"), tokens=("tokens", "sum"), rows=("doc_id", "count"))
+    assert (sums["size"].max() < 1.02 * sums["size"].mean()) and (sums.max() < 1.1 * sums.mean()).all()
+
+
 def test_copies_that_fit_into_a_shard_share_one(spark):
     rows = [(i, f"text {i % 90} " * (1 + i % 6)) for i in range(630)] + [(1000 + i, "many copies") for i in range(100)]
     got = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4).toPandas()
@@ -331,6 +342,25 @@ def test_license_phrases_and_changed_notices(spark):
     )
 
 
+def test_every_license_is_found_in_edited_notices(spark):
+    texts = list(licenses.NOTICES.items())
+    rows = [(i, f"some words before {t} and others after") for i, (t, _) in enumerate(texts)]
+    for i, (t, _) in enumerate(texts):
+        words = t.split(" ")
+        if len(words) > 4:
+            words.insert(2 * len(words) // 3, "hereby")
+        rows.append((100 + i, "Header\n" + " ".join(words).upper()))
+    rows.append((200, "The MIT License, the GNU General Public License and Creative Commons are popular; the Apache License is free software's other choice."))
+    backwards = " ".join(reversed(texts[0][0].split(" ")))
+    rows.append((201, backwards))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    notices = licenses.license_spans(docs).where("not exact").collect()
+    assert {r.row_id: r.label for r in notices} == {i + more: label for i, (_, label) in enumerate(texts) for more in (0, 100)}
+    ends = {r.row_id: (r.first_word, r.last_word) for r in notices if r.row_id < 100}
+    count = lambda t: len(re.findall("[0-9a-z]+", t.lower()))
+    assert ends == {i: (3, 2 + count(t)) for i, (t, _) in enumerate(texts)} and len(notices) == 2 * len(texts)
+
+
 @pytest.mark.parametrize(("block", "query_block"), [(8192, 512), (40, 7)])
 def test_top_k_equals_brute_force(spark, block, query_block):
     rng = np.random.default_rng(1)
