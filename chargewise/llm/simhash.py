@@ -104,8 +104,10 @@ def near_fingerprints(marks: DataFrame, max_bits: int = 3) -> DataFrame:
     )
     home = spots.where("at_home").select("part", "anchor", F.col("fingerprint").alias("a"))
     visiting = spots.select("part", "anchor", F.col("fingerprint").alias("b"))
+    # Spark takes the points for as few as the fingerprints they come from, and would send them
+    # all through the driver to every executor.
     return (
-        home.join(visiting, ["part", "anchor"])
+        home.join(visiting.hint("merge"), ["part", "anchor"])
         .where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
         .select("a", "b")
         .distinct()

@@ -218,6 +218,12 @@ def test_anchors_miss_no_pair(spark, max_bits):
     assert {tuple(r) for r in found.collect()} == want
 
 
+def test_meeting_points_are_not_sent_to_every_executor(spark):
+    pairs = simhash.near_fingerprints(spark.createDataFrame([(1,), (3,)], "fingerprint long"))
+    assert [tuple(r) for r in pairs.collect()] == [(1, 3)]
+    assert "BroadcastExchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 30)] + [(3, 3), (None, 4), (50, 51), (51, 50)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
