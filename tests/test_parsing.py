@@ -103,3 +103,19 @@ def test_parse_keeps_only_needed_fields_in_the_plan(spark, sf001, capsys):
     cohort_from_lines(spark, sf001).explain(mode="formatted")
     plan = capsys.readouterr().out
     assert "I10_DX30" not in plan and "PRDAY15" not in plan
+
+
+def test_lines_are_cut_into_parts_before_fields(spark):
+    layout = Layout(tuple(Field(i + 1, f"f{i}", 3 * i + 1, 3) for i in range(98)))
+    text = "".join(f"{i:>3}" if i % 7 else "é  " for i in range(98))
+    want = [str(i) if i % 7 else "é" for i in range(98)]
+    lines = spark.createDataFrame([(text,), (text[:100],)], "value string")
+    wide = parse_lines(lines, layout)
+    short = [*want[:33], text[99], *[None] * 64]
+    short[33] = short[33].strip() or None
+    assert [list(r) for r in wide.collect()] == [want, short]
+    long = [r["value"] for r in parse_long(lines, layout).collect()]
+    assert long == want + short
+    # Whole lines are repeated once for each part, not searched once for each field.
+    plan = parse_long(lines, layout)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate inline") == 2
