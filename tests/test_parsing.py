@@ -119,3 +119,6 @@ def test_lines_are_cut_into_parts_before_fields(spark):
     # Whole lines are repeated once for each part, not searched once for each field.
     plan = parse_long(lines, layout)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Generate inline") == 2
+    # The same holds for named columns.
+    plan = wide._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("substring(value") <= 10
