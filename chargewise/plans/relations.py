@@ -18,6 +18,7 @@ from chargewise.operators.cohort import valid_stays
 from chargewise.operators.outliers import joint_outliers
 from chargewise.plans.cohort_sql import SINGLE, VALID, Z38
 from chargewise.plans.records import records, z38_cohort
+from chargewise.session import fresh_path
 
 #: All diagnosis slots of a record.
 DIAGNOSES = tuple(f"I10_DX{i}" for i in range(1, 31))
@@ -174,14 +175,24 @@ def charge_drivers(spark: SparkSession, data_dir: str, diagnosis: str = P.DEFAUL
     return drivers(cohort.withColumn(P.TARGET, F.col(P.TARGET).try_cast("double")), P.TARGET)
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def frequent_groups(baskets: DataFrame, least_percent: int = 1) -> DataFrame:
     """Sets of two or more of a row's ``items`` (distinct, not NULL) that at least
     ``least_percent`` of the rows have together: ``items`` in order, ``rows`` and ``lift``, how many
-    times as frequent the set is as independent items would make it."""
+    times as frequent the set is as independent items would make it.
+
+    The search passes over the rows several times and its result is read twice, so both are
+    written once to the shared folder."""
+    baskets = _written(baskets.select("items"), "baskets")
     n = baskets.count()
     # The threshold is tested in whole numbers afterwards; the search's own one is rounded up.
     search = FPGrowth(itemsCol="items", minSupport=least_percent / 100 * (1 - 1e-9), minConfidence=1.0)
-    found = search.fit(baskets).freqItemsets.where(F.col("freq") * 100 >= n * least_percent)
+    found = _written(search.fit(baskets).freqItemsets.where(F.col("freq") * 100 >= n * least_percent), "frequent-sets")
     single = found.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), (F.col("freq") / n).alias("share"))
     sets = found.where(F.size("items") > 1).select(F.sort_array("items").alias("items"), "freq")
     return (

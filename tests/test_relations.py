@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from chargewise.plans import relations as R
 
@@ -60,3 +61,15 @@ def test_diagnosis_groups_of_records(spark, sf001):
     got = {tuple(r.categories): r.stays for r in R.diagnosis_groups(spark, sf001).collect()}
     assert {s: k for s, k in got.items() if len(s) == 2} == want
     assert all(got[part] >= k for s, k in got.items() if len(s) > 2 for part in combinations(s, len(s) - 1))
+
+
+def test_frequent_groups_read_their_input_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def items(i):
+        read.add(1)
+        return ["a", "b"] if i % 2 else ["c"]
+
+    assert R.frequent_groups(spark.range(100).select(items("id").alias("items")), 7).count() == 1
+    assert read.value == 100
