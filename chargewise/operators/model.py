@@ -76,9 +76,12 @@ def fit_charge_model(
     shared_root(train.sparkSession)
     pruned = train.select(*training_columns(numeric, categorical)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if pruned.isEmpty():
+        if not pruned.count():
             raise ValueError("the training cohort is empty; check the diagnosis and the input path")
-        return charge_pipeline(numeric, categorical, rounds, handle_invalid, **trees).fit(pruned)
+        # Boosting makes hundreds of passes, and a cohort is a small part of each piece of a large
+        # table: with one partition for each core, few tasks have to start for a pass.
+        cores = train.sparkSession.sparkContext.defaultParallelism
+        return charge_pipeline(numeric, categorical, rounds, handle_invalid, **trees).fit(pruned.coalesce(cores))
     finally:
         pruned.unpersist()
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chargewise import presets as P
 from chargewise.operators import features as FT
+from chargewise.operators import model as MD
 from chargewise.operators.model import fit_charge_model, regression_metrics
 
 
@@ -315,3 +316,15 @@ def test_tuning_marks_and_saves_the_setting_with_the_lowest_error(spark, sf001,
     assert best.mae < statistics.mean(abs(y - statistics.mean(charges)) for y in charges)
     saved = PipelineModel.load(str(tmp_path / "Z38")).stages[-1]
     assert saved.getMaxDepth() == best.max_depth and saved.getStepSize() == best.learning_rate
+
+
+def test_training_passes_have_one_partition_for_each_core(spark, monkeypatch):
+    class Partitions:
+        def fit(self, df):
+            return df.rdd.getNumPartitions(), df.count()
+
+    monkeypatch.setattr(MD, "charge_pipeline", lambda *a, **k: Partitions())
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(1000, numPartitions=5 * cores).select(F.col("id").alias(P.LABEL), F.lit(1.0).alias("LOS"))
+    assert fit_charge_model(rows, categorical=[]) == (cores, 1000)
+    assert fit_charge_model(rows.coalesce(1), categorical=[]) == (1, 1000)
