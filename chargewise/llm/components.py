@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargewise.llm.common import save
+from chargewise.llm.common import merge_join, save
 
 
 def _signature(links: DataFrame) -> tuple:
@@ -28,9 +28,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while before[0]:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        larger = merge_join(both.where("b > a"), least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
-        smaller = larger.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        smaller = merge_join(larger, least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         links = save(smaller.union(least.select("a", F.col("m").alias("b"))).distinct(), "links")
         after = _signature(links)
         if after == before:

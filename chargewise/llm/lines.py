@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chargewise.llm.common import KEY, documents, keyed, save
+from chargewise.llm.common import KEY, documents, keyed, merge_join, save
 
 #: A line that holds a word.
 _FULL = r"[^\x20\x09-\x0D]"
@@ -31,7 +31,7 @@ def _ranked(suffixes: DataFrame, by: list[str]) -> DataFrame:
         groups.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("place", F.monotonically_increasing_id()),
         "ranks",
     )
-    return suffixes.select(*KEY, "pos", *by).join(ranks, by).select(*KEY, "pos", F.col("place").alias("rank"), "first")
+    return merge_join(suffixes.select(*KEY, "pos", *by), ranks, by).select(*KEY, "pos", F.col("place").alias("rank"), "first")
 
 
 def _levels(docs: DataFrame) -> list[DataFrame]:
@@ -59,12 +59,13 @@ def _split(members: DataFrame, level: DataFrame, length: int) -> DataFrame:
     suffixes, however often an interval is split."""
     following = level.select(*KEY, F.col("pos").alias("after"), F.col("rank").alias("next"))
     by = ["first", "length", "next"]
-    looked = save(members.withColumn("after", F.col("pos") + F.col("length")).join(following, [*KEY, "after"], "left").drop("after"), "intervals")
+    members = members.withColumn("after", F.col("pos") + F.col("length"))
+    looked = save(merge_join(members, following, [*KEY, "after"], "left").drop("after"), "intervals")
     deeper = looked.where("next is not null").groupBy(*by).agg(F.count("*").alias("n"), F.min(_place()).alias("head")).where("n > 1").drop("n")
     stays = F.when(F.col("head").isNull() | (F.col("head") == _place()), F.struct("first", "length"))
     moves = F.when(F.col("head").isNotNull(), F.struct(F.col("head").alias("first"), (F.col("length") + length).alias("length")))
     return (
-        looked.join(deeper, by, "left")
+        merge_join(looked, deeper, by, "left")
         .select(*KEY, "pos", F.explode(F.array_compact(F.array(stays, moves))).alias("x"))
         .select(*KEY, "pos", "x.*")
     )
@@ -81,7 +82,7 @@ def earlier_runs(docs: DataFrame) -> DataFrame:
         if members is not None:
             members = _split(members, levels[k], 2**k)
             longer = levels[k + 1].where(F.col("first") != _place())
-            entering = entering.join(longer, [*KEY, "pos"], "left_anti")
+            entering = merge_join(entering, longer, [*KEY, "pos"], "left_anti")
         entering = entering.select(*KEY, "pos", "first", F.lit(2**k).alias("length"))
         members = entering if members is None else members.unionByName(entering)
     if members is None:
@@ -122,8 +123,7 @@ def delete_repeated_lines(docs: DataFrame) -> DataFrame:
     kept = F.transform(F.array_except(numbers, "removed"), lambda i: F.get("lines", i))
     count = lambda c: F.coalesce(c, F.lit(0)).cast("long")
     return (
-        keyed(docs, whole_row=True)
-        .join(repeated_runs(docs), KEY, "left")
+        merge_join(keyed(docs, whole_row=True), repeated_runs(docs), KEY, "left")
         .withColumn("lines", F.split("text", "\n"))
         .withColumn("full", F.when(F.col("runs").isNotNull(), full))
         .withColumn("removed", removed)

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargewise.llm.common import KEY, documents, keyed, save, slices, split_words
+from chargewise.llm.common import KEY, documents, keyed, merge_join, save, slices, split_words
 
 #: Words of a passage.
 WINDOW = 50
@@ -181,18 +181,18 @@ def _repeats(texts: DataFrame, window: int, length: int, group: int) -> DataFram
     runs = save(texts.mapInArrow(lambda b: _runs(b, window, length), _RUN), "suffix-runs")
     # Each join reads a table on both sides, so that Spark can split the rows of a frequent key.
     shared = runs.groupBy("prefix").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    runs = save(runs.join(save(shared.select("prefix"), "shared-prefixes"), "prefix"), "shared-runs")
+    runs = save(merge_join(runs, save(shared.select("prefix"), "shared-prefixes"), "prefix"), "shared-runs")
     branches = save(runs.groupBy("prefix", "branch").agg(F.min("doc_id").alias("least")), "branches")
     sizes = save(branches.groupBy("prefix").agg(F.count("*").alias("branches")), "prefix-sizes")
-    branches = save(branches.join(sizes, "prefix"), "sized-branches")
-    runs = save(runs.join(branches, ["prefix", "branch"]), "placed-runs")
+    branches = save(merge_join(branches, sizes, "prefix"), "sized-branches")
+    runs = save(merge_join(runs, branches, ["prefix", "branch"]), "placed-runs")
 
     # Later copies of a whole branch go. Its first document is compared with the other branches.
     copies = runs.where("doc_id > least").select(*KEY, "start", "suffixes")
     firsts = runs.where("branches > 1 and doc_id = least")
     listed = firsts.dropDuplicates(["prefix", "branch"]).groupBy(*KEY)
     listed = listed.agg(F.collect_list(F.struct("prefix", "branch", "branches", "start", "suffixes")).alias("runs"))
-    words = save(texts.dropDuplicates(KEY).join(listed, KEY).mapInArrow(lambda b: _branches(b, window), _BRANCH), "branch-words")
+    words = save(merge_join(texts.dropDuplicates(KEY), listed, KEY).mapInArrow(lambda b: _branches(b, window), _BRANCH), "branch-words")
     held = words.agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes"), F.max("branches").alias("most")).first()
     if not held["n"]:
         return copies
@@ -206,7 +206,7 @@ def _repeats(texts: DataFrame, window: int, length: int, group: int) -> DataFram
     if split:
         found = found.union(_repeats(words.where(F.col("branches") > group).drop("branches"), window, min(2 * length, window), group))
     found = found.toDF("prefix", "branch", "shift", "n")
-    return copies.union(firsts.join(found, ["prefix", "branch"]).select(*KEY, F.col("start") + F.col("shift"), "n"))
+    return copies.union(merge_join(firsts, found, ["prefix", "branch"]).select(*KEY, F.col("start") + F.col("shift"), "n"))
 
 
 def repeated_passages(docs: DataFrame, window: int = WINDOW, group: int = GROUP) -> DataFrame:
@@ -227,7 +227,7 @@ def delete_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     rows = keyed(docs, whole_row=True).select("doc_id", *KEY, "row", F.col("text").cast("binary").alias("text"))
     kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
     return (
-        rows.join(repeated_passages(docs, window), KEY, "left")
+        merge_join(rows, repeated_passages(docs, window), KEY, "left")
         .drop(*KEY)
         .mapInArrow(lambda b: _cut(b, window), f"doc_id long, row {kinds['row']}, text binary, n_words long, n_removed long")
         .withColumn("text", F.col("text").cast("string"))

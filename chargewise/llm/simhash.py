@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargewise.llm.common import KEY, documents, keyed, save, slices
+from chargewise.llm.common import KEY, documents, keyed, merge_join, save, slices
 from chargewise.llm.components import connected_components
 
 _hash = partial(xxhash.xxh64_intdigest, seed=42)
@@ -104,10 +104,8 @@ def near_fingerprints(marks: DataFrame, max_bits: int = 3) -> DataFrame:
     )
     home = spots.where("at_home").select("part", "anchor", F.col("fingerprint").alias("a"))
     visiting = spots.select("part", "anchor", F.col("fingerprint").alias("b"))
-    # Spark takes the points for as few as the fingerprints they come from, and would send them
-    # all through the driver to every executor.
     return (
-        home.join(visiting.hint("merge"), ["part", "anchor"])
+        merge_join(home, visiting, ["part", "anchor"])
         .where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
         .select("a", "b")
         .distinct()
@@ -126,12 +124,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     rows = save(fingerprints(docs, shingle), "fingerprints")
     groups = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
     roots = connected_components(near_fingerprints(rows, max_bits)).withColumnRenamed("node", "fingerprint")
-    linked = groups.join(roots, "fingerprint", "left").select(
+    linked = merge_join(groups, roots, "fingerprint", "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")
     )
     smallest = linked.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = linked.select("fingerprint", "root").join(smallest, "root")
-    return rows.join(named, "fingerprint").select("doc_id", *KEY, "fingerprint", "root", "component_id")
+    named = merge_join(linked.select("fingerprint", "root"), smallest, "root")
+    return merge_join(rows, named, "fingerprint").select("doc_id", *KEY, "fingerprint", "root", "component_id")
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +146,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -
     chosen = found.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), *KEY)).alias("k"))
     rows = keyed(docs, whole_row=True).select(*KEY, "row")
     return (
-        rows.join(chosen.select("k.row_id", "k.row_hash"), KEY, "left_semi")
+        merge_join(rows, chosen.select("k.row_id", "k.row_hash"), KEY, "left_semi")
         .dropDuplicates(KEY)
         .select("row.*")
     )

@@ -224,6 +224,18 @@ def test_meeting_points_are_not_sent_to_every_executor(spark):
     assert "BroadcastExchange" not in pairs._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize(
+    "step", [lines.delete_repeated_lines, simhash.drop_near_duplicates, passages.delete_repeated_passages]
+)
+def test_tables_that_grow_with_the_documents_are_not_collected_in_the_driver(spark, step):
+    """Small tables too: Spark would take the compressed size of a large one for a small one."""
+    texts = ["a b c\nd e f", "a b c\ng h i", " ".join(map(str, range(60)))]
+    found = step(spark.createDataFrame(list(enumerate([*texts, texts[2]])), "doc_id long, text string"))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 30)] + [(3, 3), (None, 4), (50, 51), (51, 50)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
