@@ -258,7 +258,7 @@ def export_test_libsvm(spark: SparkSession, data_dir: str, path: str | None = No
 
 
 def models_per_category(
-    spark: SparkSession, data_dir: str, min_rows: int = 200, models: str | None = None, at_once: int = 4
+    spark: SparkSession, data_dir: str, min_rows: int = 200, models: str | None = None, at_once: int | None = None
 ) -> DataFrame:
     """One charge model per three-character diagnosis category with at least ``min_rows``
     clean single-code stays: split 70/30, train, save, and report test RMSE and R-squared.
@@ -267,7 +267,8 @@ def models_per_category(
     partitioned by category, so each category's fit reads only its own partition
     instead of rescanning the records; rows are dealt by category first, so a category has
     few files. Categories are few (ICD-10 has under 2,000); each fit is a distributed job
-    over that category's rows, and ``at_once`` of them run side by side.
+    over that category's rows, and ``at_once`` of them, by default one for each core, run
+    side by side, the largest first.
     """
     from chargewise.operators.cohort import valid_stays
 
@@ -284,7 +285,7 @@ def models_per_category(
         F.count_if(F.col("side") == FT.TRAIN).alias("n_train"),
         F.count_if(F.col("side") == FT.TEST).alias("n_test"),
     )
-    chosen = sizes.filter((F.col("n") >= min_rows) & (F.col("n_train") > 0)).orderBy("category").collect()
+    chosen = sizes.filter((F.col("n") >= min_rows) & (F.col("n_train") > 0)).orderBy(F.desc("n"), "category").collect()
     root = models or f"{model_root(spark, data_dir)}/by-category"
 
     def train(row: Row) -> tuple:
@@ -295,8 +296,9 @@ def models_per_category(
         rmse, r2 = (m[0]["rmse"], m[0]["r2"]) if m else (None, None)
         return row["category"], row["n_train"], row["n_test"], rmse, r2
 
-    with ThreadPool(at_once) as pool:
-        results = pool.map(inheritable_thread_target(spark)(train), chosen)
+    # A fit mostly waits for its next small stage to start, so fewer fits than cores leave cores idle.
+    with ThreadPool(at_once or spark.sparkContext.defaultParallelism) as pool:
+        results = sorted(pool.map(inheritable_thread_target(spark)(train), chosen, chunksize=1))
     trained = spark.createDataFrame(results, "category string, n_train bigint, n_test bigint, rmse double, r2 double")
     trained.write.mode("overwrite").parquet(f"{root}/trained")
     return trained

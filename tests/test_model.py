@@ -3,9 +3,12 @@
 import math
 import statistics
 from collections import Counter
+from threading import Barrier
 
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -274,6 +277,34 @@ def test_models_per_category_sizes_and_saved_models(spark, data_root, tmp_path):
     assert statistics.median(abs(p - y) for _, y, p in known) < statistics.median(abs(means[c] - y) for c, y, _ in known)
 
 
+def test_category_models_are_fitted_on_all_cores_at_once_and_largest_first(spark, tmp_path, monkeypatch):
+    from chargewise.plans import modeling
+
+    # Stays below are made up for the test.
+    sizes = {"A01": 20, "B02": 30, "C03": 40, "D04": 50, "E05": 60, "F06": 70}
+    stays = spark.createDataFrame([(f"{c}-{i}", f"{c}0") for c, n in sizes.items() for i in range(n)], "KEY_NIS string, I10_DX1 string")
+    columns = {"I10_PR1": "p", "I10_DX2": None, "I10_PR2": None, "HOSP_DIVISION": "1", **dict.fromkeys(P.VALIDATED_NUMERICS, "1")}
+    stays.select("*", *[F.lit(v).cast("string").alias(c) for c, v in columns.items()]).write.parquet(f"{tmp_path}/discharge_records.parquet")
+    constant = PipelineModel([SQLTransformer(statement="SELECT *, 1D AS prediction FROM __THIS__")])
+    all_started, order = Barrier(len(sizes), timeout=60), []
+
+    def fit_together(train):
+        all_started.wait()
+        return constant
+
+    def fit_in_turn(train):
+        order.append(train.first()["I10_DX1"][:3])
+        return constant
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", len(sizes))
+    monkeypatch.setattr(modeling, "fit_charge_model", fit_together)
+    rows = modeling.models_per_category(spark, str(tmp_path), min_rows=1, models=f"{tmp_path}/models").collect()
+    assert {r.category: r.n_train + r.n_test for r in rows} == sizes
+    monkeypatch.setattr(modeling, "fit_charge_model", fit_in_turn)
+    modeling.models_per_category(spark, str(tmp_path), min_rows=1, models=f"{tmp_path}/models", at_once=1)
+    assert order == sorted(sizes, reverse=True)
+
+
 def test_model_error_by_arrival_month_against_brute_force(spark, sf001):
     from chargewise.operators.cohort import prepare_cohort
     from chargewise.plans import jobs
