@@ -7,7 +7,6 @@ import math
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -181,23 +180,46 @@ def _written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _longer(sets: DataFrame) -> DataFrame:
+    """Each set of ``items`` that a row has, longer by one item of ``rest``: what the row has after it."""
+    added = sets.select("items", "rest", F.posexplode("rest").alias("place", "item"))
+    return added.select(
+        F.concat("items", F.array("item")).alias("items"), F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest")
+    )
+
+
 def frequent_groups(baskets: DataFrame, least_percent: int = 1) -> DataFrame:
     """Sets of two or more of a row's ``items`` (distinct, not NULL) that at least
     ``least_percent`` of the rows have together: ``items`` in order, ``rows`` and ``lift``, how many
     times as frequent the set is as independent items would make it.
 
-    The search passes over the rows several times and its result is read twice, so both are
-    written once to the shared folder."""
+    A set can only be frequent if it is without its last item, so each pass over the rows makes the
+    frequent sets found before longer by one item. Rows stay where they are and only the counts of
+    sets are shuffled; how many sets can be frequent does not depend on the number of rows. The
+    rows are written once to the shared folder, as every pass reads them."""
     baskets = _written(baskets.select("items"), "baskets")
     n = baskets.count()
-    # The threshold is tested in whole numbers afterwards; the search's own one is rounded up.
-    search = FPGrowth(itemsCol="items", minSupport=least_percent / 100 * (1 - 1e-9), minConfidence=1.0)
-    found = _written(search.fit(baskets).freqItemsets.where(F.col("freq") * 100 >= n * least_percent), "frequent-sets")
-    single = found.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), (F.col("freq") / n).alias("share"))
-    sets = found.where(F.size("items") > 1).select(F.sort_array("items").alias("items"), "freq")
+
+    def frequent(sets: DataFrame) -> DataFrame:
+        counts = sets.groupBy("items").agg(F.count("*").alias("freq"))
+        return _written(counts.where(F.col("freq") * 100 >= n * least_percent), "frequent-sets")
+
+    single = frequent(baskets.select(F.explode("items").alias("item")).select(F.array("item").alias("items")))
+    common = [row["items"][0] for row in single.collect()]
+    rest = F.sort_array(F.filter("items", lambda item: item.isin(common)))
+    held = _longer(baskets.select(F.array().cast("array<string>").alias("items"), rest.alias("rest")))
+    sets = single
+    while True:
+        longer = _longer(held)
+        found = frequent(longer)
+        if found.isEmpty():
+            break
+        sets = sets.union(found)
+        held = longer.join(found, "items", "left_semi")
     return (
-        sets.select("*", F.explode("items").alias("item"))
-        .join(single, "item")
+        sets.where(F.size("items") > 1)
+        .select("*", F.explode("items").alias("item"))
+        .join(single.select(F.col("items")[0].alias("item"), (F.col("freq") / n).alias("share")), "item")
         .groupBy("items", "freq")
         .agg(F.product("share").alias("expected"))
         .select("items", F.col("freq").alias("rows"), (F.col("freq") / n / F.col("expected")).alias("lift"))

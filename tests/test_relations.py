@@ -73,3 +73,26 @@ def test_frequent_groups_read_their_input_once(spark):
 
     assert R.frequent_groups(spark.range(100).select(items("id").alias("items")), 7).count() == 1
     assert read.value == 100
+
+
+def test_frequent_groups_shuffle_counts_not_rows(spark, monkeypatch):
+    plans, written = [], R._written
+
+    def write(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return written(df, name)
+
+    monkeypatch.setattr(R, "_written", write)
+    baskets = spark.createDataFrame([(["a", "b", "c"],)] * 20, "items array<string>")
+    assert R.frequent_groups(baskets, 7).count() == 4
+    rows, *searches = plans
+    assert "Exchange hashpartitioning" not in rows
+    assert len(searches) == 4 and all(p.count("Exchange hashpartitioning") == p.count("partial_count") == 1 for p in searches)
+
+
+def test_frequent_groups_count_rows_without_items(spark):
+    rows = [(None,), ([],), (["b", "a"],), (["a", "b"],), (["c"],)]
+    found = R.frequent_groups(spark.createDataFrame(rows, "items array<string>"), 40).collect()
+    assert [tuple(r) for r in found] == [(["a", "b"], 2, pytest.approx(2.5))]
+    assert R.frequent_groups(spark.createDataFrame(rows, "items array<string>"), 41).count() == 0
+    assert R.frequent_groups(spark.createDataFrame([], "items array<string>")).count() == 0
