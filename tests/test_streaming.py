@@ -75,6 +75,31 @@ def test_whole_lines_are_shuffled_only_to_remove_copies(spark, tmp_path, rows, s
     assert ["hashpartitioning(" in p and "value" in p.split("hashpartitioning(")[1].split(")")[0] for p in plans] == [shuffled]
 
 
+def test_copies_are_removed_from_whole_lines_once_per_batch(spark, tmp_path, monkeypatch):
+    landing, plans, write = str(tmp_path / "landing"), {}, A.BatchOutputs.write
+    _land(spark, landing, "a", FIRST)
+
+    def noted(self, batch_id, outputs):
+        plans.update({name: df._jdf.queryExecution().executedPlan().toString() for name, df in outputs.items()})
+        write(self, batch_id, outputs)
+
+    monkeypatch.setattr(A.BatchOutputs, "write", noted)
+    assert A.ingest_on_arrival(spark, landing, str(tmp_path / "state"), LAYOUT).count() == 3
+    shuffled = {name: [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "value#" in line] for name, plan in plans.items()}
+    assert [name for name, lines in shuffled.items() if lines] == ["records"]
+    assert not any("line_no" in plans[name] for name in ("files", "deliveries"))  # these come from the list of deliveries
+
+
+def test_lines_without_number_file_or_arrival(spark, tmp_path):
+    # Delivered lines below are made up for the test.
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    a, b, c, d = (_line(str(i), "H1", "100") for i in range(1, 5))
+    _land(spark, landing, "a", [("f1", None, T0, a), ("f1", None, T0, a), (None, 1, T0, b), ("f1", 1, None, b), ("f1", 2, T0, c)])
+    assert sorted(r.KEY_NIS for r in A.ingest_on_arrival(spark, landing, state, LAYOUT).collect()) == ["1", "3"]
+    _land(spark, landing, "b", [("f1", 2, T0, c), ("f1", 3, T0, d), ("f1", None, T0, a)])
+    assert sorted(r.KEY_NIS for r in A.ingest_on_arrival(spark, landing, state, LAYOUT).collect()) == ["1", "1", "3", "4"]
+
+
 def test_stream_upsert_does_not_depend_on_batching(spark, tmp_path):
     one = str(tmp_path / "one")
     _land(spark, one, "all", FIRST + SECOND + THIRD)
