stay_history: shuffle whole lines and cut them into fields afterwards

Symptom: The query shuffled about nine times the size of the lines it reads.
Evidence: Of 602 MB, 468 were the versions of the stays already cut into 98 fields. They were shuffled and sorted by stay in that form, which is several times as large as the line they come from.
Fix: The lines are brought together and sorted by stay first and cut into fields only then. The copies of a line are still removed before, so a stay with many lines costs no more in one task than it did.
Effect: at 1 GB of input CPU 1242 -> 1290 s, shuffle 6.08 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.78 GB, longest task 33 -> 57 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 6355 -> 6734 s, shuffle 36.57 -> 16.03 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 4.75 GB, longest task 24 -> 38 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1244 -> 1274 s, shuffle 6.08 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.78 GB, longest task 33 -> 56 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -44,12 +44,14 @@ def stay_periods(versions: DataFrame, layout: Layout) -> DataFrame:
     and ``valid_to``, which is NULL for the present one. A delivery that changes no field of a
     stay starts no new version. A stay has one row per delivery at most before this step, so
     its versions fit into a window."""
-    fields = parse_lines(versions, layout, keep=("arrived_at",))
-    stay = Window.partitionBy(P.KEY)
+    # Lines are shuffled and sorted whole and cut afterwards: as fields they take several times the room.
+    lines = versions.select(F.col(P.KEY).alias("_stay"), "arrived_at", "value").repartition("_stay")
+    fields = parse_lines(lines.sortWithinPartitions("_stay", "arrived_at"), layout, keep=("_stay", "arrived_at"))
+    stay = Window.partitionBy("_stay")
     whole = F.struct(*[F.col(f.name) for f in layout.fields])
     before = fields.withColumn("_before", F.lag(whole).over(stay.orderBy("arrived_at")))
     changed = before.where(F.col("_before").isNull() | ~whole.eqNullSafe(F.col("_before"))).withColumnRenamed("arrived_at", "valid_from")
-    return changed.withColumn("valid_to", F.lead("valid_from").over(stay.orderBy("valid_from"))).drop("_before")
+    return changed.withColumn("valid_to", F.lead("valid_from").over(stay.orderBy("valid_from"))).drop("_stay", "_before")
 
 
 def charge_changes(versions: DataFrame, layout: Layout) -> DataFrame:

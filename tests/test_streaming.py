@@ -220,3 +220,34 @@ def test_each_changed_charge_raises_one_alert(spark, tmp_path):
             got = A.charge_correction_alerts(spark, landing, state, LAYOUT).collect()
         raised.append(sorted((r.KEY_NIS, r.corrected_at, r.old_charge, r.new_charge) for r in got))
     assert raised == [[], [("1", T1, "100", "150")], [("1", T1, "100", "150"), ("1", T2, "150", None)]]
+
+
+def test_stay_periods_shuffle_and_sort_whole_lines(spark):
+    from chargewise.operators.upsert import stay_periods, stay_versions
+
+    lines = spark.createDataFrame(FIRST + SECOND, A.LINE_SCHEMA)
+    plan = stay_periods(stay_versions(lines, LAYOUT), LAYOUT)._jdf.queryExecution().executedPlan().toString()
+    cutting, moving = plan.split("Exchange", 1)[0], plan.split("Exchange", 1)[1]
+    assert "HOSP_NIS" in cutting and "HOSP_NIS" not in moving
+    assert cutting.count("+- Sort [") == 1 and cutting.index("+- Sort [") > cutting.rindex("HOSP_NIS")
+
+
+def test_stay_periods_of_repeated_and_changed_lines(spark):
+    from chargewise.operators.upsert import stay_periods, stay_versions
+
+    # Delivered lines below are made up for the test.
+    rows = [
+        *[("f1", 1, T0, _line("1", "H1", "100"))] * 2,
+        ("f1", 2, T0, _line("1", "H1", "")),
+        ("f2", 1, T1, _line("1", "H1", "") + "text after the fields"),
+        ("f3", 1, T2, _line("1", "", "")),
+        ("f3", 2, T2, _line("", "H1", "5")),
+        ("f3", 3, T2, None),
+        ("f3", None, T2, _line("2", "H1", "7")),
+        ("f4", 1, None, _line("2", "H1", "8")),
+    ]
+    periods = stay_periods(stay_versions(spark.createDataFrame(rows, A.LINE_SCHEMA), LAYOUT), LAYOUT)
+    assert set(periods.columns) == {"valid_from", "valid_to", *LAYOUT.names}
+    got = {(r.KEY_NIS, r.valid_from, r.valid_to, r.HOSP_NIS, r.TOTCHG) for r in periods.collect()}
+    assert got == {("1", T0, T2, "H1", None), ("1", T2, None, None, None), ("2", None, T2, "H1", "8"), ("2", T2, None, "H1", "7")}
+    assert periods.count() == 4
